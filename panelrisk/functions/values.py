@@ -58,3 +58,71 @@ def clip_between(col: Column, low: Column, high: Column) -> Column:
 def code_level(col: Column) -> Column:
     """Numeric code written with one decimal ('1.0'); null becomes 'nan'."""
     return F.coalesce(F.format_string("%.1f", col), F.lit("nan"))
+
+
+# ---------------------------------------------------------------- SQL text
+#
+# Wide projections (hundreds of expressions) are written as SQL text and
+# submitted in one ``spark.sql`` call: building them from Column objects
+# costs one driver-to-JVM round trip per operator, which dominates planning
+# time for a 287-column export.
+
+PLAIN_DECIMAL_SQL = "r'^\\s*([+-]?[0-9]+(\\.[0-9]+)?)\\s*$'"
+
+
+def q(name: str) -> str:
+    """Quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def dlit(x: float) -> str:
+    """Double literal in SQL text."""
+    if x != x:
+        return "double('NaN')"
+    if x in (float("inf"), float("-inf")):
+        return "double('Infinity')" if x > 0 else "double('-Infinity')"
+    return f"{float(x)!r}D"
+
+
+def parse_decimal_sql(expr: str) -> str:
+    return f"try_cast(regexp_extract({expr}, {PLAIN_DECIMAL_SQL}, 1) AS DOUBLE)"
+
+
+def as_double_sql(name: str, dtype: T.DataType) -> str:
+    if isinstance(dtype, T.StringType):
+        return parse_decimal_sql(q(name))
+    if isinstance(dtype, T.DoubleType):
+        return q(name)
+    return f"try_cast({q(name)} AS DOUBLE)"
+
+
+def guarded_sql(den: str, default: float = 1.0) -> str:
+    return f"(CASE WHEN ({den}) IS NULL OR ({den}) = 0 THEN {dlit(default)} ELSE ({den}) END)"
+
+
+def flag_sql(cond: str, null_as_zero: bool = True) -> str:
+    value = f"CAST(({cond}) AS DOUBLE)"
+    return f"coalesce({value}, 0D)" if null_as_zero else value
+
+
+def z_sql(expr: str) -> str:
+    return f"coalesce({expr}, 0D)"
+
+
+def sql_on(df, statement: str) -> "DataFrame":
+    """Run ``statement`` with ``{t}`` bound to ``df`` (a temporary view), as one SQL call."""
+    import uuid
+
+    name = f"_panelrisk_{uuid.uuid4().hex}"
+    df.createOrReplaceTempView(name)
+    spark = df.sparkSession
+    try:
+        return spark.sql(statement.format(t=name))
+    finally:
+        spark.catalog.dropTempView(name)
+
+
+def select_sql(df, exprs) -> "DataFrame":
+    """``SELECT exprs FROM df`` submitted as one SQL statement."""
+    body = ", ".join(exprs).replace("{", "{{").replace("}", "}}")
+    return sql_on(df, f"SELECT {body} FROM {{t}}")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrisk import spec
-from panelrisk.functions.values import code_level
+from panelrisk.functions.values import code_level, dlit, q, select_sql
 from panelrisk.operators import visits as vi
 from panelrisk.operators.metrics import youden_threshold
 from panelrisk.operators.ranks import average_rank, row_positions
@@ -53,27 +53,26 @@ def check_row_count(before: DataFrame, after: DataFrame) -> None:
         raise ValueError(f"join changed the row count from {nb} to {na}")
 
 
-def _band(value, bands) -> F.Column:
+def _band(value: str, bands) -> str:
     """Right-closed bands with the lowest edge included; outside or null -> 'nan'."""
-    expr = None
+    whens = []
     for i, (lo, hi, label) in enumerate(bands):
-        cond = (value >= lo) & (value <= hi) if i == 0 else (value > lo) & (value <= hi)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(spec.MISSING_LEVEL))
+        low = f"{value} >= {dlit(lo)}" if i == 0 else f"{value} > {dlit(lo)}"
+        whens.append(f"WHEN {low} AND {value} <= {dlit(hi)} THEN '{label}'")
+    return f"CASE {' '.join(whens)} ELSE '{spec.MISSING_LEVEL}' END"
 
 
 def bands(train: DataFrame) -> DataFrame:
     """Age (last observed), BMI (visit mean) and visit-coverage (observed ages) bands per row."""
     panel = VisitPanel(train, bases=[spec.AGE_BASE, "BMI"])
-    age = panel.last(spec.AGE_BASE)
-    bmi = panel.mean("BMI")
-    cov = panel.count(spec.AGE_BASE)
-    return train.select(
-        spec.ID_COLUMN,
-        _band(age, spec.AGE_BANDS).alias("age_band"),
-        _band(bmi, spec.BMI_BANDS).alias("bmi_band"),
-        _band(cov, spec.COVERAGE_BANDS).alias("visit_coverage_band"),
-    )
+    base = select_sql(train, [q(spec.ID_COLUMN), f"{panel.last(spec.AGE_BASE)} AS _age",
+                              f"{panel.mean('BMI')} AS _bmi", f"{panel.count(spec.AGE_BASE)} AS _cov"])
+    return select_sql(base, [
+        q(spec.ID_COLUMN),
+        f"{_band('_age', spec.AGE_BANDS)} AS age_band",
+        f"{_band('_bmi', spec.BMI_BANDS)} AS bmi_band",
+        f"{_band('_cov', spec.COVERAGE_BANDS)} AS visit_coverage_band",
+    ])
 
 
 def analysis_rows(master: DataFrame) -> DataFrame:
@@ -194,10 +193,10 @@ def subgroup_summary(buckets: DataFrame, levels: DataFrame) -> DataFrame:
 def context_frame(train: DataFrame) -> tuple[DataFrame, list[str]]:
     """Visit context features of clean patients and their names."""
     clean = clean_patients(train)
-    levels, widths = vi.visit_levels(clean, keep=[spec.ID_COLUMN, *spec.STATIC_CODES])
+    keep = [spec.ID_COLUMN, *spec.STATIC_CODES]
+    levels, widths = vi.visit_levels(clean, keep=keep)
     feats = vi.visit_context(widths)
-    frame = levels.select(spec.ID_COLUMN, *spec.STATIC_CODES, *[c.alias(n) for n, c in feats.items()])
-    return frame, list(feats)
+    return vi.apply_family(levels, feats, keep), list(feats)
 
 
 def top_features(importance: DataFrame, available, spark) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk import spec
-from panelrisk.functions.values import as_double
+from panelrisk.functions.values import as_double_sql, q, select_sql
 from panelrisk.operators.ranks import row_positions
 from panelrisk.sources.cohort import VisitPanel, clean_patients, outcome_frame
 
@@ -18,14 +18,17 @@ def event_time(train: DataFrame) -> DataFrame:
     0.0; null labels are kept.  One narrow projection and a two-way stack.
     """
     panel = VisitPanel(train, bases=[spec.AGE_BASE])
-    base = train.select(spec.ID_COLUMN, *spec.OUTCOME_COLUMNS, panel.last(spec.AGE_BASE).alias("last_age"))
     parts = []
     for o in spec.OUTCOMES:
-        label = F.col(o.label).cast("int")
-        time = F.coalesce(F.when(label == 1, F.col(o.event_age)).otherwise(F.col("last_age")), F.lit(0.0))
-        parts.append(base.select(spec.ID_COLUMN, F.lit(o.name).alias("target"), label.alias("label"),
-                                 "last_age", time.alias("event_time")))
-    return parts[0].unionByName(parts[1])
+        label = f"CAST({q(o.label)} AS INT)"
+        parts.append(
+            f"named_struct('target', '{o.name}', 'label', {label}, 'event_time', "
+            f"coalesce(CASE WHEN {label} = 1 THEN {q(o.event_age)} ELSE _last END, 0D))"
+        )
+    base = select_sql(train, [q(spec.ID_COLUMN), *[q(c) for c in spec.OUTCOME_COLUMNS],
+                              f"{panel.last(spec.AGE_BASE)} AS _last"])
+    return select_sql(base, [q(spec.ID_COLUMN), "_last", f"inline(array({', '.join(parts)}))"]).select(
+        spec.ID_COLUMN, "target", "label", F.col("_last").alias("last_age"), "event_time")
 
 
 def feature_columns(train: DataFrame) -> list[str]:
@@ -41,15 +44,14 @@ def training_frame(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     clean = clean_patients(train)
     types = {f.name: f.dataType for f in clean.schema.fields}
-    feats = F.array(*[as_double(c, types[c]) for c in feature_columns(clean)])
+    feats = f"array({', '.join(as_double_sql(c, types[c]) for c in feature_columns(clean))})"
     panel = VisitPanel(clean, bases=[spec.AGE_BASE])
-    base = clean.select(spec.ID_COLUMN, *spec.OUTCOME_COLUMNS, panel.last(spec.AGE_BASE).alias("last_age"),
-                        feats.alias("features"))
+    base = select_sql(clean, [q(spec.ID_COLUMN), *[q(c) for c in spec.OUTCOME_COLUMNS],
+                              f"{panel.last(spec.AGE_BASE)} AS last_age", f"{feats} AS features"])
     frames, excluded = [], []
     for o in spec.OUTCOMES:
-        f = outcome_frame(base, o, drop_null_labels=False).join(
-            base.select(spec.ID_COLUMN, "features"), spec.ID_COLUMN)
-        frames.append(f)
+        frames.append(outcome_frame(base, o, drop_null_labels=False).join(
+            base.select(spec.ID_COLUMN, "features"), spec.ID_COLUMN))
         excluded.append(base.agg(F.count_if(F.col(o.label).isNull()).alias("excluded")).select(
             F.lit(o.name).alias("target"), "excluded"))
     rows = frames[0].unionByName(frames[1])

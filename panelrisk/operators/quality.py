@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelrisk import spec
-from panelrisk.functions.values import parse_decimal
+from panelrisk.functions.values import parse_decimal_sql, q, select_sql
 from panelrisk.sources.cohort import visit_groups
 
 
@@ -79,13 +79,12 @@ def semantic_profile(train: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     cells = []
     for i, f in enumerate(train.schema.fields):
-        col = F.col(f"`{f.name}`")
-        numeric = parse_decimal(col).isNotNull() if isinstance(f.dataType, T.StringType) else col.isNotNull()
-        cells.append(F.struct(
-            F.lit(i).alias("pos"), F.lit(f.name).alias("raw_name"),
-            col.cast("string").alias("value"), numeric.alias("numeric"),
-        ))
-    long = train.select(F.inline(F.array(*cells)))
+        col = q(f.name)
+        numeric = f"{parse_decimal_sql(col)} IS NOT NULL" if isinstance(f.dataType, T.StringType) else f"{col} IS NOT NULL"
+        name = f.name.replace("'", "\\'")
+        cells.append(f"named_struct('pos', {i}, 'raw_name', '{name}', 'value', CAST({col} AS STRING), "
+                     f"'numeric', {numeric})")
+    long = select_sql(train, [f"inline(array({', '.join(cells)}))"])
     per_value = long.groupBy("pos", "raw_name", "value").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("numeric").alias("n_numeric")
     )

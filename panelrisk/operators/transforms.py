@@ -12,12 +12,11 @@ from __future__ import annotations
 import math
 from collections import OrderedDict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk import spec
-from panelrisk.functions.values import clip_between
-from panelrisk.operators.clinical import c, level
+from panelrisk.functions.values import dlit, q, select_sql, sql_on
 from panelrisk.operators.ranks import average_rank
 
 # Rank accuracy of the approximate percentile sketches: a cut point lies
@@ -25,24 +24,29 @@ from panelrisk.operators.ranks import average_rank
 APPROX_ACCURACY = 10000
 
 
-def _percentiles(col: Column, probs, exact: bool) -> Column:
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    if exact:
-        return F.percentile(col, arr)
-    return F.percentile_approx(col, arr, APPROX_ACCURACY)
+def source(name: str) -> str:
+    """A measure's visit-mean level, or any other named numeric column."""
+    return q(f"{name}_visit_mean") if name in spec.VISIT_BASES else q(name)
 
 
-def fit_cut_points(levels: DataFrame, bases, probs, exact: bool = True, min_values: int = 1) -> dict:
-    """Learn percentiles of each measure's level in one aggregation job.
+def source_name(name: str) -> str:
+    return f"{name}_visit_mean" if name in spec.VISIT_BASES else name
 
-    Returns ``{base: [cut, ...]}`` for measures with at least ``min_values``
-    non-null levels; percentiles interpolate linearly at (n - 1) p when exact.
+
+def fit_cut_points(levels: DataFrame, names, probs, exact: bool = True, min_values: int = 1) -> dict:
+    """Learn percentiles of each level in one aggregation job.
+
+    Returns ``{name: [cut, ...]}`` for levels with at least ``min_values``
+    non-null values; exact percentiles interpolate linearly at (n - 1) p.
     """
+    arr = f"array({', '.join(dlit(p) for p in probs)})"
     aggs = []
-    for b in bases:
-        aggs += [F.count(level(b)).alias(f"n_{b}"), _percentiles(level(b), probs, exact).alias(f"q_{b}")]
-    row = levels.agg(*aggs).collect()[0]
-    return {b: [float(x) for x in row[f"q_{b}"]] for b in bases if row[f"n_{b}"] >= max(min_values, 1)}
+    for i, b in enumerate(names):
+        fn = f"percentile({source(b)}, {arr})" if exact else f"percentile_approx({source(b)}, {arr}, {APPROX_ACCURACY})"
+        aggs += [f"count({source(b)}) AS n{i}", f"{fn} AS q{i}"]
+    row = sql_on(levels, f"SELECT {', '.join(aggs)} FROM {{t}}").collect()[0]
+    return {b: [float(x) for x in row[f"q{i}"]] for i, b in enumerate(names)
+            if row[f"n{i}"] >= max(min_values, 1)}
 
 
 def winsorize_fit(levels: DataFrame, bases=spec.LOG_WINSOR_BASES, exact: bool = True) -> dict:
@@ -50,32 +54,32 @@ def winsorize_fit(levels: DataFrame, bases=spec.LOG_WINSOR_BASES, exact: bool =
     return fit_cut_points(levels, bases, (0.01, 0.99), exact)
 
 
-def winsorize_transform(model: dict) -> "OrderedDict[str, Column]":
-    return OrderedDict(
-        (f"wins_{b}", clip_between(level(b), F.lit(lo), F.lit(hi))) for b, (lo, hi) in model.items()
-    )
+def winsorize_transform(model: dict) -> "OrderedDict[str, str]":
+    out = OrderedDict()
+    for b, (lo, hi) in model.items():
+        x = source(b)
+        out[f"wins_{b}"] = f"CASE WHEN {x} < {dlit(lo)} THEN {dlit(lo)} WHEN {x} > {dlit(hi)} THEN {dlit(hi)} ELSE {x} END"
+    return out
 
 
-def quantile_bins_fit(levels: DataFrame, bases=spec.QBIN_BASES, exact: bool = True) -> dict:
-    """20/40/60/80th percentiles; measures with fewer than five levels get no bins."""
-    return fit_cut_points(levels, bases, (0.2, 0.4, 0.6, 0.8), exact, spec.MIN_VALUES_FOR_CUTS)
+def quantile_bins_fit(levels: DataFrame, names=spec.QBIN_BASES, exact: bool = True) -> dict:
+    """20/40/60/80th percentiles; levels with fewer than five values get no bins."""
+    return fit_cut_points(levels, names, (0.2, 0.4, 0.6, 0.8), exact, spec.MIN_VALUES_FOR_CUTS)
 
 
-def quantile_bins_transform(model: dict, name="{b}_visit_mean_qbin5") -> "OrderedDict[str, Column]":
+def quantile_bins_transform(model: dict) -> "OrderedDict[str, str]":
     """Bin 1..5, right-closed (value <= cut), null level in bin 5."""
     out = OrderedDict()
     for b, cuts in model.items():
-        m = level(b)
-        expr = F.when(m <= cuts[0], 1.0)
-        for i, q in enumerate(cuts[1:], start=2):
-            expr = expr.when(m <= q, float(i))
-        out[name.format(b=b)] = expr.otherwise(5.0)
+        x = source(b)
+        whens = " ".join(f"WHEN {x} <= {dlit(v)} THEN {float(i)}D" for i, v in enumerate(cuts, start=1))
+        out[f"{source_name(b)}_qbin5"] = f"CASE {whens} ELSE 5D END"
     return out
 
 
-def robust_scale_fit(levels: DataFrame, bases=spec.ROBUST_BASES) -> dict:
+def robust_scale_fit(levels: DataFrame, names=spec.ROBUST_BASES) -> dict:
     """Median and interquartile range (0 becomes 1) of levels with at least five values."""
-    cuts = fit_cut_points(levels, bases, (0.25, 0.5, 0.75), True, spec.MIN_VALUES_FOR_CUTS)
+    cuts = fit_cut_points(levels, names, (0.25, 0.5, 0.75), True, spec.MIN_VALUES_FOR_CUTS)
     out = {}
     for b, (q1, med, q3) in cuts.items():
         iqr = q3 - q1
@@ -83,9 +87,9 @@ def robust_scale_fit(levels: DataFrame, bases=spec.ROBUST_BASES) -> dict:
     return out
 
 
-def robust_scale_transform(model: dict) -> "OrderedDict[str, Column]":
+def robust_scale_transform(model: dict) -> "OrderedDict[str, str]":
     return OrderedDict(
-        (f"{b}_visit_mean_robust", (level(b) - F.lit(med)) / F.lit(iqr)) for b, (med, iqr) in model.items()
+        (f"{source_name(b)}_robust", f"({source(b)} - {dlit(med)}) / {dlit(iqr)}") for b, (med, iqr) in model.items()
     )
 
 
@@ -96,29 +100,30 @@ def group_zscore_fit(levels: DataFrame, group_col="gender", bases=spec.GROUP_Z_B
     One grouped aggregation over the listed codes; the result has one row per code.
     """
     aggs = []
-    for b in bases:
-        aggs += [F.count(level(b)).alias(f"n_{b}"), F.avg(level(b)).alias(f"mu_{b}"),
-                 F.stddev_pop(level(b)).alias(f"sd_{b}")]
-    rows = levels.filter(c(group_col).isin(list(groups))).groupBy(group_col).agg(*aggs).collect()
+    for i, b in enumerate(bases):
+        x = source(b)
+        aggs += [f"count({x}) AS n{i}", f"avg({x}) AS mu{i}", f"stddev_pop({x}) AS sd{i}"]
+    codes = ", ".join(dlit(g) for g in groups)
+    rows = sql_on(levels, f"SELECT {q(group_col)} AS g, {', '.join(aggs)} FROM {{t}} "
+                          f"WHERE {q(group_col)} IN ({codes}) GROUP BY {q(group_col)}").collect()
     model = {}
     for r in rows:
-        g = r[group_col]
-        for b in bases:
-            if r[f"n_{b}"] >= min_values:
-                sd = r[f"sd_{b}"]
-                model[(b, g)] = (r[f"mu_{b}"], sd if sd not in (None, 0.0) and not math.isnan(sd) else 1.0)
+        for i, b in enumerate(bases):
+            if r[f"n{i}"] >= min_values:
+                sd = r[f"sd{i}"]
+                model[(b, r["g"])] = (r[f"mu{i}"], sd if sd not in (None, 0.0) and not math.isnan(sd) else 1.0)
     return model
 
 
 def group_zscore_transform(model: dict, group_col="gender", bases=spec.GROUP_Z_BASES,
-                           groups=spec.GROUP_Z_CODES) -> "OrderedDict[str, Column]":
+                           groups=spec.GROUP_Z_CODES) -> "OrderedDict[str, str]":
     out = OrderedDict()
     for b in bases:
         for g in groups:
             if (b, g) in model:
                 mu, sd = model[(b, g)]
-                z = (level(b) - F.lit(mu)) / F.lit(sd)
-                out[f"{b}_visit_mean_sex{int(g)}_zscore"] = F.when(c(group_col) == F.lit(g), z)
+                out[f"{source_name(b)}_sex{int(g)}_zscore"] = (
+                    f"CASE WHEN {q(group_col)} = {dlit(g)} THEN ({source(b)} - {dlit(mu)}) / {dlit(sd)} END")
     return out
 
 
@@ -130,42 +135,35 @@ def age_band_zscore(levels: DataFrame, bases=spec.AGE_BAND_Z_BASES, keep=(spec.I
     group.  The band table has one row per distinct band, so Spark's runtime
     size check normally broadcasts it.
     """
-    band = F.floor(level("Age") / 10).cast("int")
-    banded = levels.select(*[c(k) for k in keep], band.alias("band"), *[level(b) for b in bases])
-    long = banded.select(
-        *[c(k) for k in keep], "band",
-        F.inline(F.array(*[F.struct(F.lit(b).alias("measure"), level(b).alias("m")) for b in bases])),
-    )
+    pieces = ", ".join(f"named_struct('measure', '{b}', 'm', {source(b)})" for b in bases)
+    long = select_sql(levels, [*[q(k) for k in keep], f"CAST(floor({source('Age')} / 10) AS INT) AS band",
+                               f"inline(array({pieces}))"])
     stats = long.groupBy("band", "measure").agg(
-        F.coalesce(F.avg("m"), F.lit(0.0)).alias("mu"),
-        F.stddev_samp("m").alias("sd"),
-    )
-    sd = F.when(F.col("sd").isNull() | (F.col("sd") == 0) | F.isnan("sd"), F.lit(1.0)).otherwise(F.col("sd"))
-    joined = long.join(
-        stats.withColumnRenamed("band", "s_band").withColumnRenamed("measure", "s_measure"),
-        (F.col("band").eqNullSafe(F.col("s_band"))) & (F.col("measure") == F.col("s_measure")),
-        "left",
-    )
-    z = F.when(F.col("band").isNotNull(), (F.col("m") - F.col("mu")) / sd)
-    return joined.select(*[c(k) for k in keep], "measure", "band", z.alias("zscore"))
+        F.coalesce(F.avg("m"), F.lit(0.0)).alias("mu"), F.stddev_samp("m").alias("sd"))
+    stats = stats.withColumnRenamed("band", "s_band").withColumnRenamed("measure", "s_measure")
+    joined = long.join(stats, (F.col("band").eqNullSafe(F.col("s_band"))) & (F.col("measure") == F.col("s_measure")),
+                       "left")
+    return select_sql(joined, [
+        *[q(k) for k in keep], "measure", "band",
+        "CASE WHEN band IS NOT NULL THEN (m - mu) / "
+        "(CASE WHEN sd IS NULL OR sd = 0 OR isnan(sd) THEN 1D ELSE sd END) END AS zscore",
+    ])
 
 
 def percentile_rank(levels: DataFrame, bases=spec.PCT_RANK_BASES, key=spec.ID_COLUMN) -> DataFrame:
     """Average rank of each level among non-null levels, divided by the count of ALL rows.
 
     Ranks come from ``average_rank`` (bucketed prefix counts, no single-task
-    window); each measure's ranks are joined back on (row id, value).
+    window) per measure; each row's ranks are attached by joining on
+    (measure, value), so a repeated value is ranked once.
     """
     n_rows = levels.count()
     rid = levels.withColumn("_rid", F.monotonically_increasing_id())
-    long = rid.select(
-        "_rid",
-        F.inline(F.array(*[F.struct(F.lit(b).alias("measure"), level(b).alias("value")) for b in bases])),
-    ).filter(F.col("value").isNotNull())
+    pieces = ", ".join(f"named_struct('measure', '{b}', 'value', {source(b)})" for b in bases)
+    long = select_sql(rid, ["_rid", f"inline(array({pieces}))"]).filter("value IS NOT NULL")
     ranks = average_rank(long, ["measure"], "value")
     ranked = long.join(ranks, ["measure", "value"], "inner")
     wide = ranked.groupBy("_rid").pivot("measure", list(bases)).agg(F.first("avg_rank"))
     out = rid.select("_rid", key).join(wide, "_rid", "left")
-    return out.select(
-        key, *[(F.col(b) / F.lit(float(n_rows))).alias(f"{b}_visit_mean_pct_rank") for b in bases]
-    )
+    return select_sql(out, [q(key)] + [f"{q(b)} / {dlit(float(n_rows))} AS {q(source_name(b) + '_pct_rank')}"
+                                       for b in bases])

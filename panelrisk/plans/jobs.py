@@ -131,13 +131,13 @@ def _levels(spark, d, bases):
 
 def log_transform(spark: SparkSession, d: str) -> DataFrame:
     levels = _levels(spark, d, spec.LOG_WINSOR_BASES)
-    return levels.select(ID, *[c.alias(n) for n, c in cl.log_transform().items()])
+    return vi.apply_family(levels, cl.log_transform(), [ID])
 
 
 def _winsorize(spark, d, exact):
     levels = _levels(spark, d, spec.LOG_WINSOR_BASES)
     model = tr.winsorize_fit(levels, exact=exact)
-    return levels.select(ID, *[c.alias(n) for n, c in tr.winsorize_transform(model).items()])
+    return vi.apply_family(levels, tr.winsorize_transform(model), [ID])
 
 
 def winsorize(spark: SparkSession, d: str) -> DataFrame:
@@ -151,7 +151,7 @@ def winsorize_approx(spark: SparkSession, d: str) -> DataFrame:
 def _qbins(spark, d, exact):
     levels = _levels(spark, d, spec.QBIN_BASES)
     model = tr.quantile_bins_fit(levels, exact=exact)
-    return levels.select(ID, *[c.alias(n) for n, c in tr.quantile_bins_transform(model).items()])
+    return vi.apply_family(levels, tr.quantile_bins_transform(model), [ID])
 
 
 def quantile_bins(spark: SparkSession, d: str) -> DataFrame:
@@ -165,7 +165,7 @@ def quantile_bins_approx(spark: SparkSession, d: str) -> DataFrame:
 def group_zscore(spark: SparkSession, d: str) -> DataFrame:
     levels = _levels(spark, d, spec.GROUP_Z_BASES)
     model = tr.group_zscore_fit(levels)
-    return levels.select(ID, *[c.alias(n) for n, c in tr.group_zscore_transform(model).items()])
+    return vi.apply_family(levels, tr.group_zscore_transform(model), [ID])
 
 
 def age_band_zscore(spark: SparkSession, d: str) -> DataFrame:
@@ -181,7 +181,7 @@ def percentile_rank(spark: SparkSession, d: str) -> DataFrame:
 def robust_scale(spark: SparkSession, d: str) -> DataFrame:
     levels = _levels(spark, d, spec.ROBUST_BASES)
     model = tr.robust_scale_fit(levels)
-    return levels.select(ID, *[c.alias(n) for n, c in tr.robust_scale_transform(model).items()])
+    return vi.apply_family(levels, tr.robust_scale_transform(model), [ID])
 
 
 # ------------------------------------------------------------ stacks

@@ -15,12 +15,12 @@ from collections import OrderedDict
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelrisk import spec
 from panelrisk.operators import clinical as cl
 from panelrisk.operators import transforms as tr
 from panelrisk.operators import visits as vi
+from panelrisk.functions.values import dlit, q, select_sql, sql_on
 
 
 @dataclass(frozen=True)
@@ -150,11 +150,8 @@ def _learned(name: str, frame: DataFrame, model: FeatureModel, fit: bool) -> "Or
         return out
     if name == "quantile_bins":
         if fit:
-            cols = list(spec.QBIN_BASES)
-            model.fitted[name] = tr.fit_cut_points(
-                _as_levels(frame, ["fib4_proxy", "total_burden_score"]), cols + ["fib4_proxy", "total_burden_score"],
-                (0.2, 0.4, 0.6, 0.8), True, spec.MIN_VALUES_FOR_CUTS)
-        return _qbins(model.fitted[name])
+            model.fitted[name] = tr.quantile_bins_fit(frame, QBIN_SOURCES)
+        return tr.quantile_bins_transform(model.fitted[name])
     if name == "group_zscore":
         if fit:
             model.fitted[name] = tr.group_zscore_fit(frame)
@@ -163,67 +160,42 @@ def _learned(name: str, frame: DataFrame, model: FeatureModel, fit: bool) -> "Or
         if fit:
             model.fitted[name] = _age_band_fit(frame)
         return _age_band_wide(model.fitted[name])
-    if name == "percentile_rank":
-        return OrderedDict()
     if name == "robust_scale":
         if fit:
-            model.fitted[name] = tr.robust_scale_fit(
-                _as_levels(frame, ["fib4_proxy"]), list(spec.ROBUST_BASES) + ["fib4_proxy"])
-        return OrderedDict(
-            (f"{_src_name(b)}_robust", (_src(b) - F.lit(med)) / F.lit(iqr))
-            for b, (med, iqr) in model.fitted[name].items()
-        )
+            model.fitted[name] = tr.robust_scale_fit(frame, ROBUST_SOURCES)
+        return tr.robust_scale_transform(model.fitted[name])
     raise KeyError(name)
 
 
-def _src(b: str):
-    """A visit measure's level, or a named engineered feature."""
-    return cl.level(b) if b in spec.VISIT_BASES else F.col(b)
-
-
-def _src_name(b: str) -> str:
-    return f"{b}_visit_mean" if b in spec.VISIT_BASES else b
-
-
-def _as_levels(frame: DataFrame, extra) -> DataFrame:
-    """Expose non-visit features under the ``<name>_visit_mean`` naming the fitters read."""
-    return frame.select("*", *[F.col(e).alias(f"{e}_visit_mean") for e in extra])
-
-
-def _qbins(cuts: dict) -> "OrderedDict":
-    out = OrderedDict()
-    for b, qs in cuts.items():
-        src = _src(b)
-        name = f"{_src_name(b)}_qbin5"
-        expr = F.when(src <= qs[0], 1.0)
-        for i, q in enumerate(qs[1:], start=2):
-            expr = expr.when(src <= q, float(i))
-        out[name] = expr.otherwise(5.0)
-    return out
+# Columns binned and robust-scaled in the full stack.
+QBIN_SOURCES = (*spec.QBIN_BASES, "fib4_proxy", "total_burden_score")
+ROBUST_SOURCES = (*spec.ROBUST_BASES, "fib4_proxy")
 
 
 def _age_band_fit(frame: DataFrame) -> dict:
-    band = F.floor(cl.level("Age") / 10).cast("int")
+    """Per ten-year band of mean age: mean (0 if none) and sample deviation (null or 0 -> 1)."""
     aggs = []
-    for b in spec.AGE_BAND_Z_BASES:
-        aggs += [F.avg(cl.level(b)).alias(f"mu_{b}"), F.stddev_samp(cl.level(b)).alias(f"sd_{b}")]
-    rows = frame.groupBy(band.alias("band")).agg(*aggs).collect()
+    for i, b in enumerate(spec.AGE_BAND_Z_BASES):
+        aggs += [f"avg({cl.level(b)}) AS mu{i}", f"stddev_samp({cl.level(b)}) AS sd{i}"]
+    band = f"CAST(floor({cl.level('Age')} / 10) AS INT)"
+    rows = sql_on(frame, f"SELECT {band} AS band, {', '.join(aggs)} FROM {{t}} GROUP BY {band}").collect()
     out = {}
     for r in rows:
-        for b in spec.AGE_BAND_Z_BASES:
-            sd = r[f"sd_{b}"]
-            out[(b, r["band"])] = (r[f"mu_{b}"] if r[f"mu_{b}"] is not None else 0.0,
-                                   sd if sd not in (None, 0.0) and sd == sd else 1.0)
+        for i, b in enumerate(spec.AGE_BAND_Z_BASES):
+            sd = r[f"sd{i}"]
+            mu = r[f"mu{i}"]
+            out[(b, r["band"])] = (mu if mu is not None else 0.0, sd if sd not in (None, 0.0) and sd == sd else 1.0)
     return out
 
 
 def _age_band_wide(fitted: dict) -> "OrderedDict":
-    band = F.floor(cl.level("Age") / 10).cast("int")
+    band = f"CAST(floor({cl.level('Age')} / 10) AS INT)"
     out = OrderedDict()
     for b in spec.AGE_BAND_Z_BASES:
         for k in AGE_BANDS_WIDE:
             mu, sd = fitted.get((b, k), (0.0, 1.0))
-            out[f"{b}_age_band{k}_zscore"] = F.when(band == k, (cl.level(b) - F.lit(mu)) / F.lit(sd))
+            out[f"{b}_age_band{k}_zscore"] = (
+                f"CASE WHEN {band} = {k} THEN ({cl.level(b)} - {dlit(mu)}) / {dlit(sd)} END")
     return out
 
 
@@ -245,7 +217,7 @@ def build_features(train: DataFrame, families, keep=None, model: FeatureModel |
     Returns ``(frame, feature_names, model)``.  ``feature_names`` lists the
     engineered columns in family order; ``keep`` defaults to every raw column
     (visit columns parsed to double).  Families are applied one dependency
-    level per projection, so even the full stack is a handful of ``select``s.
+    level per projection, so even the full stack is a handful of selects.
     With ``materialize`` the per-measure statistics are checkpointed to the
     shared checkpoint folder first, so the fit jobs and the final projection
     read them instead of re-parsing the export.  Pass a fitted ``model`` to
@@ -258,9 +230,9 @@ def build_features(train: DataFrame, families, keep=None, model: FeatureModel |
     frame, widths = vi.visit_levels(train, keep=keep)
     if materialize:
         frame = frame.checkpoint(eager=True)
-    features: "OrderedDict[str, object]" = OrderedDict()
+    features: "OrderedDict[str, str]" = OrderedDict()
     for group in dependency_levels(order):
-        new: "OrderedDict[str, object]" = OrderedDict()
+        new: "OrderedDict[str, str]" = OrderedDict()
         for name in group:
             fam = FAMILIES[name]
             if fam.kind == "visit":
@@ -275,8 +247,7 @@ def build_features(train: DataFrame, families, keep=None, model: FeatureModel |
                 if k not in features and k not in new:
                     new[k] = v
         present = [c for c in frame.columns if c not in new]
-        frame = frame.select(*[F.col(f"`{c}`") for c in present], *[v.alias(k) for k, v in new.items()])
+        frame = select_sql(frame, [q(c) for c in present] + [f"{v} AS {q(k)}" for k, v in new.items()])
         features.update(new)
     names = [n for n in features if n not in keep]
-    frame = frame.select(*[F.col(f"`{c}`") for c in keep + names])
-    return frame, names, model
+    return select_sql(frame, [q(c) for c in keep + names]), names, model

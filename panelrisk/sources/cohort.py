@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import re
 from collections import OrderedDict
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk import spec
-from panelrisk.functions.values import as_double
+from panelrisk.functions.values import as_double_sql, q, select_sql, sql_on
 
 
 def visit_groups(columns) -> "OrderedDict[str, list[tuple[int, str]]]":
@@ -36,15 +35,13 @@ def visit_groups(columns) -> "OrderedDict[str, list[tuple[int, str]]]":
     return groups
 
 
-def _sum(cols):
-    return reduce(lambda a, b: a + b, cols)
-
-
 class VisitPanel:
-    """Column expressions over the visit groups of a wide frame.
+    """SQL expressions over the visit groups of a wide frame.
 
-    Values are parsed once per cell: strings must be plain decimals with a
-    point (anything else is missing), numbers are taken as they are.
+    Values are parsed per cell: strings must be plain decimals with a point
+    (anything else is missing), numbers are taken as they are.  Methods
+    return SQL text, so a projection of hundreds of expressions is submitted
+    to Spark in a single statement.
     """
 
     def __init__(self, df: DataFrame, bases=None):
@@ -55,7 +52,7 @@ class VisitPanel:
             groups = OrderedDict((b, groups[b]) for b in bases if b in groups)
         self.groups = groups
         self._values = {
-            base: [as_double(name, types[name]) for _, name in cols] for base, cols in groups.items()
+            base: [as_double_sql(name, types[name]) for _, name in cols] for base, cols in groups.items()
         }
         self._visits = {base: [k for k, _ in cols] for base, cols in groups.items()}
 
@@ -63,75 +60,31 @@ class VisitPanel:
     def bases(self):
         return list(self.groups)
 
-    def has(self, base: str) -> bool:
-        return base in self.groups
-
     def width(self, base: str) -> int:
         """Number of visit columns K of a base (from the schema, not the data)."""
         return len(self.groups[base])
 
-    def values(self, base: str) -> list[Column]:
+    def values(self, base: str) -> list[str]:
         return list(self._values[base])
 
-    def parsed_frame(self, keep=()) -> DataFrame:
-        """Frame of ``keep`` columns plus every visit column as double.
-
-        Projecting the parsed values once lets later projections reuse them
-        instead of re-parsing strings in every feature expression.
-        """
-        parsed = {}
-        for base, names in self.groups.items():
-            parsed.update({n: v.alias(n) for v, (_, n) in zip(self._values[base], names)})
-        cols = [parsed.pop(c) if c in parsed else F.col(f"`{c}`") for c in keep]
-        return self.df.select(*cols, *parsed.values())
-
-    # per-row statistics -------------------------------------------------
-
-    def count(self, base: str, visits=None) -> Column:
-        vals = self._select(base, visits)
-        return _sum([v.isNotNull().cast("int") for v in vals]) if vals else F.lit(0)
-
-    def total(self, base: str) -> Column:
-        return _sum([F.coalesce(v, F.lit(0.0)) for v in self._values[base]])
+    def visits(self, base: str) -> list[int]:
+        return list(self._visits[base])
 
-    def mean(self, base: str) -> Column:
-        n = self.count(base)
-        return F.when(n > 0, self.total(base) / n)
+    def array(self, base: str) -> str:
+        return f"array({', '.join(self._values[base])})"
 
-    def std(self, base: str) -> Column:
-        """Sample standard deviation (divisor n - 1), null under two values."""
-        n = self.count(base)
-        mu = self.total(base) / n
-        ss = _sum([F.coalesce((v - mu) * (v - mu), F.lit(0.0)) for v in self._values[base]])
-        return F.when(n > 1, F.sqrt(ss / (n - 1)))
+    def count(self, base: str) -> str:
+        return f"size(filter({self.array(base)}, x -> x IS NOT NULL))"
 
-    def minimum(self, base: str) -> Column:
-        return F.least(*self._values[base]) if self.width(base) > 1 else self._values[base][0]
+    def mean(self, base: str) -> str:
+        obs = f"filter({self.array(base)}, x -> x IS NOT NULL)"
+        return f"try_divide(aggregate({obs}, 0D, (a, x) -> a + x), size({obs}))"
 
-    def maximum(self, base: str) -> Column:
-        return F.greatest(*self._values[base]) if self.width(base) > 1 else self._values[base][0]
+    def first(self, base: str) -> str:
+        return f"coalesce({', '.join(self._values[base])})"
 
-    def first(self, base: str) -> Column:
-        return F.coalesce(*self._values[base])
-
-    def last(self, base: str) -> Column:
-        return F.coalesce(*reversed(self._values[base]))
-
-    def first_visit(self, base: str) -> Column:
-        """Lowest visit number with a value, 0 when none."""
-        whens = [F.when(v.isNotNull(), F.lit(k)) for v, k in zip(self._values[base], self._visits[base])]
-        return F.coalesce(*whens, F.lit(0))
-
-    def last_visit(self, base: str) -> Column:
-        pairs = list(zip(self._values[base], self._visits[base]))[::-1]
-        whens = [F.when(v.isNotNull(), F.lit(k)) for v, k in pairs]
-        return F.coalesce(*whens, F.lit(0))
-
-    def _select(self, base, visits):
-        if visits is None:
-            return self._values[base]
-        lo, hi = visits
-        return [v for v, k in zip(self._values[base], self._visits[base]) if lo <= k <= hi]
+    def last(self, base: str) -> str:
+        return f"coalesce({', '.join(reversed(self._values[base]))})"
 
 
 def clean_patients(train: DataFrame, columns=None) -> DataFrame:
@@ -145,18 +98,18 @@ def clean_patients(train: DataFrame, columns=None) -> DataFrame:
     """
     key = spec.ID_COLUMN
     columns = list(train.columns if columns is None else columns)
-    cells = [F.col(f"`{c}`") for c in train.columns]
-    row_hash = F.xxhash64(*cells, F.array(*[c.isNull() for c in cells]))
+    cells = [q(c) for c in train.columns]
+    mask = f"array({', '.join(f'{c} IS NULL' for c in cells)})"
     payload = [c for c in columns if c != key] or [key]
-    row = F.struct(*[F.col(f"`{c}`") for c in payload])
-    clean = (
-        train.select(key, row_hash.alias("_h"), row.alias("_row"))
-        .groupBy(key)
-        .agg((F.min("_h") == F.max("_h")).alias("_same"), F.first("_row").alias("_row"))
-        .filter("_same")
+    hashed = select_sql(train, [
+        q(key), f"xxhash64({', '.join(cells)}, {mask}) AS _h",
+        f"struct({', '.join(q(c) for c in payload)}) AS _row",
+    ])
+    grouped = sql_on(
+        hashed, f"SELECT {q(key)}, first(_row) AS _row FROM {{t}} GROUP BY {q(key)} HAVING min(_h) = max(_h)"
     )
-    fields = {c: F.col("_row").getField(c).alias(c) for c in payload if c != key}
-    return clean.select(*[F.col(key) if c == key else fields[c] for c in columns])
+    out = [q(key) if c == key else f"_row.{q(c)} AS {q(c)}" for c in columns]
+    return select_sql(grouped, out)
 
 
 def clean_outcomes(train: DataFrame) -> DataFrame:
@@ -165,11 +118,8 @@ def clean_outcomes(train: DataFrame) -> DataFrame:
     age_cols = [n for _, n in panel.groups[spec.AGE_BASE]]
     cleaned = clean_patients(train, [spec.ID_COLUMN, *age_cols, *spec.OUTCOME_COLUMNS])
     panel = VisitPanel(cleaned, bases=[spec.AGE_BASE])
-    return cleaned.select(
-        spec.ID_COLUMN,
-        *spec.OUTCOME_COLUMNS,
-        panel.last(spec.AGE_BASE).alias("last_age"),
-    )
+    return select_sql(cleaned, [q(spec.ID_COLUMN), *[q(c) for c in spec.OUTCOME_COLUMNS],
+                                f"{panel.last(spec.AGE_BASE)} AS last_age"])
 
 
 def outcome_frame(outcomes: DataFrame, outcome: spec.Outcome, drop_null_labels: bool = True) -> DataFrame:
