@@ -141,7 +141,9 @@ def concordance(df: DataFrame, keys, time="event_time", score="score", label="la
     keys = list(keys)
     rows = df.select(*keys, F.col(time).alias("t"), F.col(score).alias("s"), F.col(label).cast("long").alias("ev"))
     cells = rows.groupBy(*keys, "t", "s").agg(F.count(F.lit(1)).alias("n"), F.sum("ev").alias("e"))
-    cells = cells.withColumn("c", F.col("n") - F.col("e"))
+    # The (group, time, score) cells feed six sub-plans; materialising them once
+    # keeps the upstream scan, merge and joins from running six times.
+    cells = cells.withColumn("c", F.col("n") - F.col("e")).checkpoint(eager=True)
 
     totals = cells.groupBy(*keys).agg(
         F.sum("n").alias("n_patients"), F.sum("e").alias("n_events")
