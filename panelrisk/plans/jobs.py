@@ -457,3 +457,59 @@ def ea_summary(spark: SparkSession, d: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, d: str) -> DataFrame:
     return ea.score_histogram(ErrorAnalysis(spark, d).rows)
+
+
+# ------------------------------------------------------------ site feed
+
+def visit_feed_ingest(spark: SparkSession, d: str, table_path: str | None = None) -> DataFrame:
+    """Stream ``visit_records`` into the long visit table and return its current state.
+
+    The table (append-only log plus checkpoint) goes to ``table_path`` or a
+    fresh folder under ``spark.checkpoint.dir``; re-running with the same
+    path resumes from the checkpoint instead of reading the feed again.
+    """
+    from panelrisk.sources.tables import shared_folder
+    from panelrisk.streaming.feed_ingest import read_visit_table, start_ingest
+
+    base = table_path or shared_folder(spark, "visit-feed")
+    query = start_ingest(spark, d, f"{base}/table", f"{base}/checkpoint", file_pattern="visit_records.parquet")
+    query.awaitTermination()
+    return read_visit_table(spark, f"{base}/table")
+
+
+def visit_feed_summary(spark: SparkSession, d: str) -> DataFrame:
+    from panelrisk.operators.feed_summary import feed_summary
+    from panelrisk.sources.feed import clean_feed
+
+    feed = read_table(spark, d, "visit_records")
+    patients = feed.select(ID).unionByName(_train(spark, d).select(ID))
+    return feed_summary(clean_feed(feed), patients)
+
+
+# ------------------------------------------------------------ submission
+
+class SubmissionGaps(ValueError):
+    """Template ids without a score for some outcome; ``ids`` holds up to ``shown`` of them."""
+
+    def __init__(self, ids, total):
+        self.ids = ids
+        self.total = total
+        super().__init__(f"{total} template id(s) lack a score: {ids}")
+
+
+def submission_build(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN,
+                     out_path: str | None = None, shown: int = 1000) -> DataFrame:
+    """Template ids with the run's hepatic and death test scores.
+
+    Fails with :class:`SubmissionGaps` (and writes nothing) when a template
+    id lacks a non-NaN score for either outcome.  With ``out_path`` the
+    submission is written as one CSV file with a header; its size is that
+    of the template, the scoring set.
+    """
+    sub, gaps = submission_frame(spark, d, run_id)
+    missing = gaps.orderBy(spec.TEST_ID_COLUMN).limit(shown).collect()
+    if missing:
+        raise SubmissionGaps([r[0] for r in missing], gaps.count())
+    if out_path:
+        sub.orderBy(spec.TEST_ID_COLUMN).coalesce(1).write.mode("overwrite").option("header", True).csv(out_path)
+    return sub
