@@ -513,3 +513,25 @@ def submission_build(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN
     if out_path:
         sub.orderBy(spec.TEST_ID_COLUMN).coalesce(1).write.mode("overwrite").option("header", True).csv(out_path)
     return sub
+
+
+# ------------------------------------------------------------ calibration
+
+def _calibration_rows(spark, d, run_id):
+    oof = oof_scores(_store(spark, d), [run_id])
+    return oof.join(_labels(spark, d).select("target", ID, "label"), ["target", ID])
+
+
+def isotonic_calibration(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN) -> DataFrame:
+    from panelrisk.operators.calibration import isotonic_calibration as fit
+    return fit(_calibration_rows(spark, d, run_id))
+
+
+def isotonic_calibration_report(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN) -> DataFrame:
+    from panelrisk.operators.calibration import calibration_report
+    return calibration_report(isotonic_calibration(spark, d, run_id))
+
+
+def isotonic_cross_fit(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN) -> DataFrame:
+    from panelrisk.operators.calibration import isotonic_cross_fit as fit
+    return fit(_calibration_rows(spark, d, run_id))

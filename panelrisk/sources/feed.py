@@ -63,6 +63,13 @@ def clean_rows(feed: DataFrame) -> DataFrame:
     )
 
 
+# Version order of one record: the latest ingestion wins, then the greatest
+# text; the remaining columns only make exact ties deterministic (a filled
+# value beats a missing one).
+VERSION_ORDER = ("ingested_at", "value_text", "visit", "recorded_at", "measure", "unit", "site_code",
+                 "patient_id_anon")
+
+
 def latest_version(rows: DataFrame) -> DataFrame:
     """One row per ``record_id``: latest ``ingested_at``, then greatest ``value_text``.
 
@@ -70,7 +77,7 @@ def latest_version(rows: DataFrame) -> DataFrame:
     resends before the shuffle on ``record_id``.
     """
     others = [c for c in CLEAN_COLUMNS if c != "record_id"]
-    best = F.max_by(F.struct(*others), F.struct("ingested_at", "value_text"))
+    best = F.max_by(F.struct(*others), F.struct(*VERSION_ORDER))
     merged = rows.groupBy("record_id").agg(best.alias("_v"))
     return merged.select("record_id", *[F.col(f"_v.{c}").alias(c) for c in others])
 
