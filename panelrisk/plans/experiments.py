@@ -183,3 +183,179 @@ def feature_family_run(spark: SparkSession, d: str, family: str = "burden_total"
     _, base_metrics = score_stack(Stack(train, test, upto[:-1]), learner, store, run_id + "_parent")
     _submission_write(spark, d, preds, store.part(f"submission/run_id={run_id}"))
     return _summary(spark, run_id, family, learner.name, len(stack.names), metrics, base_metrics)
+
+
+def curated_stack_run(spark: SparkSession, d: str, learner: mo.Learner = mo.BOOSTED,
+                      run_id: str = "curated_run", store_path: str | None = None) -> DataFrame:
+    """The eight-family curated stack against its parent, the cumulative chain up to the ratios."""
+    train, test = _inputs(spark, d)
+    store = Store(spark, store_path)
+    stack = Stack(train, test, stacks.CORE_FAMILIES)
+    preds, metrics = score_stack(stack, learner, store, run_id)
+    order = list(stacks.FAMILIES)
+    parent = order[: order.index("ratio_features") + 1]
+    _, base_metrics = score_stack(Stack(train, test, parent), learner, store, run_id + "_parent")
+    _submission_write(spark, d, preds, store.part(f"submission/run_id={run_id}"))
+    return _summary(spark, run_id, "curated_stack", learner.name, len(stack.names), metrics, base_metrics)
+
+
+def _per_target_table(spark, run_id, name, metrics: DataFrame) -> DataFrame:
+    pooled = metrics.filter(F.col("fold").isNull())
+    return pooled.select(F.lit(run_id).alias("run_id"), F.lit(name).alias("learner"), "target",
+                         "cindex", "roc_auc", "average_precision", "row_count", "positive_count")
+
+
+def model_class_compare(spark: SparkSession, d: str, learners=(mo.BOOSTED, mo.FOREST, mo.LOGISTIC),
+                        store_path: str | None = None) -> DataFrame:
+    """The curated stack scored by several learner classes with the same folds.
+
+    One row per learner and outcome with pooled out-of-fold metrics and
+    ``best`` marking the learner with the highest concordance per outcome
+    (ties to the earlier learner in the list).
+    """
+    train, _ = _inputs(spark, d)
+    stack = Stack(train, read_table(spark, d, "cohort_test"), stacks.CORE_FAMILIES)
+    store = Store(spark, store_path)
+    tables = []
+    for i, lr in enumerate(learners):
+        _, metrics = score_stack(stack, lr, store, f"class_{lr.name}")
+        tables.append(_per_target_table(spark, f"class_{lr.name}", lr.name, metrics)
+                      .withColumn("_order", F.lit(i)))
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    best = out.groupBy("target").agg(F.max_by("learner", F.struct("cindex", -F.col("_order"))).alias("_best"))
+    return out.join(best, "target").withColumn("best", F.col("learner") == F.col("_best")) \
+        .drop("_best", "_order")
+
+
+# Learner per outcome: deeper boosted trees for the hepatic event, the default for death.
+ENDPOINT_LEARNERS = {"hepatic": mo.BOOSTED_DEEP, "death": mo.BOOSTED}
+
+
+def endpoint_models(spark: SparkSession, d: str, learners=None, run_id: str = "endpoint_run",
+                    store_path: str | None = None) -> DataFrame:
+    """Different learner per outcome on the curated stack, combined into one run's predictions."""
+    train, test = _inputs(spark, d)
+    stack = Stack(train, test, stacks.CORE_FAMILIES)
+    preds, _ = score_stack(stack, learners or ENDPOINT_LEARNERS, Store(spark, store_path), run_id)
+    return preds
+
+
+def sweep_settings(registry: DataFrame) -> list[dict]:
+    """Learner settings listed by sweep runs of the registry (``params_json`` holding an array).
+
+    The registry is a small fixed table of runs, so its rows are read on the driver.
+    """
+    import json
+
+    settings = []
+    for r in registry.filter(F.col("status") == "done").orderBy("run_id").select("params_json").collect():
+        value = json.loads(r[0])
+        if isinstance(value, list):
+            settings += [v for v in value if isinstance(v, dict) and v not in settings]
+    return settings or [{}]
+
+
+def config_sweep(spark: SparkSession, d: str, store_path: str | None = None) -> DataFrame:
+    """Score every swept setting with the same folds; per outcome keep the best concordance.
+
+    One row per setting and outcome with pooled metrics; ``chosen`` marks
+    the winner per outcome (ties to the earlier setting).
+    """
+    import json
+
+    train, test = _inputs(spark, d)
+    settings = sweep_settings(read_table(spark, d, "run_registry"))
+    stack = Stack(train, test, stacks.CORE_FAMILIES)
+    store = Store(spark, store_path)
+    tables = []
+    for i, s in enumerate(settings):
+        lr = mo.learner_from_settings(f"setting_{i}", s)
+        _, metrics = score_stack(stack, lr, store, f"sweep_{i}")
+        tables.append(_per_target_table(spark, f"sweep_{i}", lr.name, metrics)
+                      .withColumn("settings", F.lit(json.dumps(s, sort_keys=True))).withColumn("_order", F.lit(i)))
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    best = out.groupBy("target").agg(F.max_by("learner", F.struct("cindex", -F.col("_order"))).alias("_best"))
+    return out.join(best, "target").withColumn("chosen", F.col("learner") == F.col("_best")).drop("_best", "_order")
+
+
+def importance_pruning(spark: SparkSession, d: str, learner: mo.Learner = mo.BOOSTED,
+                       store_path: str | None = None) -> DataFrame:
+    """Fold-safe pruning: per fold keep features with positive importance from a first fit, refit.
+
+    The first fit of each fold sees only that fold's training rows, so the
+    held-out rows never influence which features are kept (all features are
+    kept when none has positive importance).  Returns one row per outcome
+    and fold (fold null = the model on all rows) with the kept count and
+    one row per outcome with fold -1 giving the size of the union over
+    folds, beside the pooled concordance of the pruned out-of-fold scores.
+    """
+    train, test = _inputs(spark, d)
+    stack = Stack(train, test, stacks.CORE_FAMILIES)
+    first = mo.cross_validate(stack.rows, stack.folds, None, learner, stack.names)
+    imp = mo.fold_models_importance(first, stack.names).unionByName(
+        first.importances.withColumn("fold", F.lit(None).cast("int")).select("target", "fold", "feature", "importance"))
+    kept = imp.filter(F.col("importance") > 0)
+    # kept lists are bounded by the feature count per (outcome, fold)
+    index = {n: i for i, n in enumerate(stack.names)}
+    keep_sets = {(r["target"], r["fold"]): sorted(index[x] for x in r["f"])
+                 for r in kept.groupBy("target", "fold").agg(F.collect_list("feature").alias("f")).collect()}
+    data = stack.rows.join(stack.folds.select("target", ID, "fold"), ["target", ID])
+    tasks = []
+    for (t, f) in first.models:
+        if f is None:
+            continue
+        cols = keep_sets.get((t, f)) or list(range(len(stack.names)))
+        part = _slice(data.filter(F.col("target") == t), cols)
+        tasks.append((part.filter(F.col("fold") != f), part.filter(F.col("fold") == f)))
+    preds = mo.fit_predict(tasks, learner)
+    metrics = run_metrics(preds.select("target", ID, "fold", "score"), stack.labels)
+    counts = spark.createDataFrame(
+        [(t, f, len(keep_sets.get((t, f)) or stack.names)) for (t, f) in first.models],
+        "target string, fold int, kept_count int")
+    union = kept.filter(F.col("fold").isNotNull()).groupBy("target").agg(
+        F.count_distinct("feature").cast("int").alias("kept_count")).withColumn("fold", F.lit(-1))
+    table = counts.unionByName(union.select("target", "fold", "kept_count"))
+    pooled = metrics.filter(F.col("fold").isNull()).select("target", F.col("cindex").alias("pruned_cindex"))
+    return table.join(pooled, "target", "left").withColumn("feature_count", F.lit(len(stack.names)))
+
+
+def _slice(rows: DataFrame, cols) -> DataFrame:
+    return rows.withColumn("features", F.array(*[F.col("features").getItem(i) for i in cols]))
+
+
+def stack_compare(spark: SparkSession, d: str, learner: mo.Learner = mo.BOOSTED,
+                  store_path: str | None = None) -> DataFrame:
+    """Per outcome: shared stack vs the stack without the other outcome's feature block.
+
+    The shared stack is the curated one plus both outcome blocks; the
+    hepatic rows drop the death block and the death rows drop the hepatic
+    block, so the separate variant is one cross-validation with per-outcome
+    feature lists of the same length per outcome.  ``kept`` names the
+    better variant per outcome (the shared one on ties).
+    """
+    train, test = _inputs(spark, d)
+    fams = list(stacks.CORE_FAMILIES) + ["endpoint_block_a", "endpoint_block_b"]
+    stack = Stack(train, test, fams)
+    store = Store(spark, store_path)
+    _, shared = score_stack(stack, learner, store, "stack_shared")
+    block_a = set(stacks._EXPR["endpoint_block_a"]().keys())
+    block_b = set(stacks._EXPR["endpoint_block_b"]().keys())
+    keep_h = [i for i, n in enumerate(stack.names) if n not in block_b]
+    keep_d = [i for i, n in enumerate(stack.names) if n not in block_a]
+    rows = _slice(stack.rows.filter(F.col("target") == "hepatic"), keep_h).unionByName(
+        _slice(stack.rows.filter(F.col("target") == "death"), keep_d))
+    cv = mo.cross_validate(rows, stack.folds, None, learner, [stack.names[i] for i in keep_h])
+    oof = cv.predictions.filter(F.col("split") == "oof").select("target", ID, "fold", "score")
+    separate = run_metrics(oof, stack.labels)
+    a = shared.filter(F.col("fold").isNull()).select("target", F.col("cindex").alias("shared_cindex"))
+    b = separate.filter(F.col("fold").isNull()).select("target", F.col("cindex").alias("separate_cindex"))
+    out = a.join(b, "target", "full")
+    return out.withColumn("kept", F.when(F.col("separate_cindex") > F.col("shared_cindex"), F.lit("separate"))
+                          .otherwise(F.lit("shared"))) \
+        .withColumn("shared_feature_count", F.lit(len(stack.names))) \
+        .withColumn("separate_feature_count", F.when(F.col("target") == "hepatic", F.lit(len(keep_h)))
+                    .otherwise(F.lit(len(keep_d))))

@@ -535,3 +535,46 @@ def isotonic_calibration_report(spark: SparkSession, d: str, run_id: str = spec.
 def isotonic_cross_fit(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN) -> DataFrame:
     from panelrisk.operators.calibration import isotonic_cross_fit as fit
     return fit(_calibration_rows(spark, d, run_id))
+
+
+# ------------------------------------------------------------ full error analysis
+
+def error_analysis_run(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN,
+                       out_path: str | None = None) -> DataFrame:
+    """Every error-analysis table of a run, written as Parquet under one folder.
+
+    The scored rows shared by all tables are checkpointed once so each
+    table reads them instead of re-merging the prediction store.  Returns a
+    manifest: one row per table with its folder and row count.
+    """
+    from panelrisk.sources.tables import shared_folder
+
+    base = out_path or shared_folder(spark, f"error-analysis-{run_id}")
+    a = ErrorAnalysis(spark, d, run_id)
+    a.rows = a.rows.checkpoint(eager=True)
+    subgroups = a.subgroups()
+    values = a.feature_values()
+    bucket_summary = ea.feature_bucket_summary(values)
+    tables = {
+        "score_deciles": a.deciles().select("target", ID, "score", "score_rank_pct", "score_decile"),
+        "error_buckets": a.buckets().drop("event_age"),
+        "decile_summary": a.decile_summary(),
+        "subgroup_summary": subgroups,
+        "top_features": a.top_features(),
+        "case_table_fn": a.case_table("hard_fn", True),
+        "case_table_fp": a.case_table("hard_fp", False),
+        "feature_bucket_summary": bucket_summary,
+        "box_stats": ea.box_stats(values),
+        "feature_gaps": ea.feature_gaps(bucket_summary),
+        "worst_subgroups": ea.worst_subgroups(subgroups),
+        "shared_axes": ea.shared_axes(subgroups),
+        "subgroup_rates_top": ea.subgroup_rates_top(subgroups),
+        "score_histogram": ea.score_histogram(a.rows),
+        "ea_summary": ea.ea_summary(a.rows, a.decile_summary(), a.buckets()),
+    }
+    manifest = []
+    for name, df in tables.items():
+        path = f"{base}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        manifest.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(manifest, "table_name string, path string, row_count bigint")
