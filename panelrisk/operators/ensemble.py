@@ -159,8 +159,8 @@ def weight_grid_blend(preds: DataFrame, labels: DataFrame, first: str, second: s
     """Blend (1 - w) * first + w * second with w on a 21-step grid, per target.
 
     Out-of-fold patients with a label and non-NaN scores in both runs are
-    scored for every w in one grouped concordance job (rows x 21 weights; the
-    weight table is fixed-size, so it is broadcast).  Highest index wins,
+    scored for every w in one grouped concordance job: each row is expanded
+    to the 21 grid weights with ``explode`` (a fixed factor, no join).  Highest index wins,
     ties to the smallest w.  Returns (summary, blended test rows, per-fold
     concordance of the chosen blend).
     """
@@ -170,9 +170,8 @@ def weight_grid_blend(preds: DataFrame, labels: DataFrame, first: str, second: s
     cond = [a[k].eqNullSafe(b[k]) for k in PATIENT_KEY]
     both = a.join(b, cond).select(*[a[k] for k in PATIENT_KEY], "fold", "a", "b")
     oof = both.filter(F.col("split") == "oof").join(labels, ["target", spec.ID_COLUMN])
-    spark = preds.sparkSession
-    weights = F.broadcast(spark.createDataFrame([(w,) for w in WEIGHTS], "weight double"))
-    grid = oof.crossJoin(weights).withColumn(
+    weights = F.explode(F.array(*[F.lit(w) for w in WEIGHTS])).alias("weight")
+    grid = oof.select("*", weights).withColumn(
         "score", (F.lit(1.0) - F.col("weight")) * F.col("a") + F.col("weight") * F.col("b"))
     ci = concordance(grid, ["target", "weight"])
     best = ci.groupBy("target").agg(

@@ -18,7 +18,7 @@ from panelrisk import spec
 from panelrisk.functions.values import code_level, dlit, q, select_sql
 from panelrisk.operators import visits as vi
 from panelrisk.operators.metrics import youden_threshold
-from panelrisk.operators.ranks import average_rank, row_positions
+from panelrisk.operators.ranks import average_rank, exact_percentiles, row_positions
 from panelrisk.sources.cohort import VisitPanel, clean_patients
 
 
@@ -101,18 +101,19 @@ def score_deciles(rows: DataFrame) -> DataFrame:
 def bucket_cuts(rows: DataFrame) -> DataFrame:
     """Per target: positives' 25/75th and negatives' 25/90th score percentiles (0 and 1 when a class is absent)."""
     pl, ph, nl, nh = spec.BUCKET_QUANTILES
-    pos = F.when(F.col("label") == 1, F.col("score"))
-    neg = F.when(F.col("label") == 0, F.col("score"))
-    cuts = rows.groupBy("target").agg(
-        F.percentile(pos, F.array(F.lit(pl), F.lit(ph))).alias("_p"),
-        F.percentile(neg, F.array(F.lit(nl), F.lit(nh))).alias("_n"),
+    probs = [pl, ph, nl, nh]
+    q = exact_percentiles(rows.filter(F.col("label").isin(0, 1)), ["target", "label"], "score", probs)
+    cuts = q.groupBy("target").agg(
+        F.max(F.when(F.col("label") == 1, F.col("percentiles"))).alias("_p"),
+        F.max(F.when(F.col("label") == 0, F.col("percentiles"))).alias("_n"),
     )
-    return cuts.select(
+    targets = rows.select("target").distinct()
+    return targets.join(cuts, "target", "left").select(
         "target",
         F.coalesce(F.col("_p")[0], F.lit(0.0)).alias("pos_low"),
         F.coalesce(F.col("_p")[1], F.lit(1.0)).alias("pos_high"),
-        F.coalesce(F.col("_n")[0], F.lit(0.0)).alias("neg_low"),
-        F.coalesce(F.col("_n")[1], F.lit(1.0)).alias("neg_high"),
+        F.coalesce(F.col("_n")[2], F.lit(0.0)).alias("neg_low"),
+        F.coalesce(F.col("_n")[3], F.lit(1.0)).alias("neg_high"),
     )
 
 
@@ -141,16 +142,26 @@ def error_buckets(rows: DataFrame) -> DataFrame:
     )
 
 
+def _median(df: DataFrame, keys, value: str, name: str) -> DataFrame:
+    return exact_percentiles(df, keys, value, [0.5]).select(*keys, F.col("percentiles")[0].alias(name))
+
+
 def decile_summary(deciles: DataFrame) -> DataFrame:
-    """Per target and decile: counts, event rate, mean/median score and event age."""
-    return deciles.groupBy("target", "score_decile").agg(
+    """Per target and decile: counts, event rate, mean/median score and event age.
+
+    Medians are exact and come from bucketed prefix counts, so a decile of a
+    very large cohort is never held by one task.
+    """
+    keys = ["target", "score_decile"]
+    base = deciles.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("label") == 1).alias("positive_count"),
         F.avg("score").alias("mean_score"),
-        F.median("score").alias("median_score"),
         F.avg("event_age").alias("mean_event_age"),
-        F.median("event_age").alias("median_event_age"),
-    ).select(
+    )
+    j = base.join(_median(deciles, keys, "score", "median_score"), keys, "left") \
+        .join(_median(deciles, keys, "event_age", "median_event_age"), keys, "left")
+    return j.select(
         "target", "score_decile", "row_count", "positive_count",
         (F.col("positive_count") / F.col("row_count")).alias("event_rate"),
         "mean_score", "median_score", "mean_event_age", "median_event_age",
@@ -232,18 +243,19 @@ def feature_values(buckets: DataFrame, context: DataFrame, features: DataFrame)
 
 
 def feature_bucket_summary(values: DataFrame) -> DataFrame:
-    return values.groupBy("target", "feature", "error_bucket").agg(
+    keys = ["target", "feature", "error_bucket"]
+    base = values.groupBy(*keys).agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
-        F.median("value").alias("median"),
         F.stddev_samp("value").alias("std"),
     )
+    return base.join(_median(values, keys, "value", "median"), keys, "left").select(
+        *keys, "count", "mean", "median", "std")
 
 
 def box_stats(values: DataFrame) -> DataFrame:
-    probs = F.array(*[F.lit(p) for p in (0.0, 0.25, 0.5, 0.75, 1.0)])
-    agg = values.filter(F.col("value").isNotNull()).groupBy("target", "feature", "error_bucket").agg(
-        F.percentile("value", probs).alias("_q"))
+    agg = exact_percentiles(values, ["target", "feature", "error_bucket"], "value", (0.0, 0.25, 0.5, 0.75, 1.0)) \
+        .withColumnRenamed("percentiles", "_q")
     return agg.select("target", "feature", "error_bucket",
                       *[F.col("_q")[i].alias(n) for i, n in enumerate(["p0", "p25", "p50", "p75", "p100"])])
 
@@ -346,10 +358,8 @@ def score_histogram(rows: DataFrame, bins: int = 30) -> DataFrame:
         F.least(F.floor((F.col("score") - F.col("lo")) / width) + 1, F.lit(bins))).cast("int")
     counts = j.groupBy("target", "label", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     class_n = rows.groupBy("target", "label").agg(F.count(F.lit(1)).alias("_n"))
-    spark = rows.sparkSession
-    grid_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    grid = class_n.join(rng, "target").crossJoin(F.broadcast(grid_bins)).filter(
-        (F.col("hi") != F.col("lo")) | (F.col("bin") == 1))
+    grid = class_n.join(rng, "target").select("*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")) \
+        .filter((F.col("hi") != F.col("lo")) | (F.col("bin") == 1))
     full = grid.join(counts, ["target", "label", "bin"], "left")
     w = (F.col("hi") - F.col("lo")) / bins
     low = F.when(F.col("hi") == F.col("lo"), F.col("lo")).otherwise(F.col("lo") + (F.col("bin") - 1) * w)

@@ -34,7 +34,12 @@ def _bucketed(cells: DataFrame, keys, value: str, buckets: int) -> DataFrame:
     splits = cells.groupBy(*keys).agg(
         F.percentile_approx(value, probs, SPLIT_ACCURACY).alias("_splits")
     )
-    joined = cells.join(splits, list(keys), "left") if keys else cells.crossJoin(splits)
+    if not keys:
+        # one group: the split points are a bounded list of numbers
+        points = splits.collect()[0]["_splits"] or []
+        return cells.withColumn("_bucket", F.size(F.filter(
+            F.array(*[F.lit(p) for p in points]).cast("array<double>"), lambda s: s < F.col(value))))
+    joined = cells.join(splits, list(keys), "left")
     bucket = F.size(F.filter(F.col("_splits"), lambda s: s < F.col(value)))
     return joined.withColumn("_bucket", bucket).drop("_splits")
 
@@ -88,7 +93,9 @@ def average_rank(df: DataFrame, keys, value: str, buckets: int | None = None) ->
     pre = prefix_sums(cells, keys, value, ["cnt"], buckets)
     ranked = pre.select(*keys, value, "cnt", (F.col("below_cnt") + (F.col("cnt") + 1) / 2.0).alias("avg_rank"))
     sizes = group_sizes(df, keys)
-    return ranked.join(sizes, keys, "left") if keys else ranked.crossJoin(sizes)
+    if not keys:
+        return ranked.withColumn("n", F.lit(sizes.collect()[0]["n"]))
+    return ranked.join(sizes, keys, "left")
 
 
 def group_sizes(df: DataFrame, keys) -> DataFrame:
@@ -116,3 +123,47 @@ def row_positions(df: DataFrame, keys, value: str, tiebreak: str, buckets: int |
     numbered = b.withColumn("_l", F.row_number().over(inner))
     out = numbered.join(offsets, keys + ["_bucket"], "left")
     return out.withColumn("position", F.col("_o") + F.col("_l")).drop("_bucket", "_o", "_l")
+
+
+def exact_percentiles(df: DataFrame, keys, value: str, probs, buckets: int | None = None) -> DataFrame:
+    """Exact percentiles per group without holding a group's values in one task.
+
+    Same definition as Spark's ``percentile``: non-null values sorted, the
+    value at 0-based position (n - 1) p, interpolated linearly between the
+    two neighbouring positions.  Values collapse to distinct (group, value)
+    cells with counts, prefix counts come from :func:`prefix_sums`, and each
+    cell emits only the probabilities whose neighbouring positions fall on
+    it.  Output: keys and ``percentiles`` (array aligned with ``probs``);
+    groups without values are absent.
+    """
+    keys = list(keys)
+    group = keys or ["_all"]
+    vals = df.filter(F.col(value).isNotNull()).select(
+        *([F.col(k) for k in keys] or [F.lit(0).alias("_all")]), F.col(value).cast("double").alias("_v"))
+    cells = vals.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("cnt"))
+    pre = prefix_sums(cells, group, "_v", ["cnt"], buckets)
+    sizes = cells.groupBy(*group).agg(F.sum("cnt").alias("_n"))
+    j = pre.join(sizes, group)
+    lo_hits, hi_hits = [], []
+    for i, p in enumerate(probs):
+        h = (F.col("_n") - 1) * F.lit(float(p))
+        lo, hi = F.floor(h), F.ceil(h)
+        lo_hits.append(F.when((F.col("below_cnt") <= lo) & (lo < F.col("below_cnt") + F.col("cnt")), F.lit(i)))
+        hi_hits.append(F.when((F.col("below_cnt") <= hi) & (hi < F.col("below_cnt") + F.col("cnt")), F.lit(i)))
+    hits = j.select(
+        *group, "_v", "_n",
+        F.explode(F.array_union(
+            F.transform(F.array_compact(F.array(*lo_hits)), lambda i: F.struct(i.alias("i"), F.lit(True).alias("lo"))),
+            F.transform(F.array_compact(F.array(*hi_hits)), lambda i: F.struct(i.alias("i"), F.lit(False).alias("lo"))),
+        )).alias("_h"))
+    per = hits.groupBy(*group, "_n", F.col("_h.i").alias("i")).agg(
+        F.max(F.when(F.col("_h.lo"), F.col("_v"))).alias("vlo"),
+        F.max(F.when(~F.col("_h.lo"), F.col("_v"))).alias("vhi"))
+    prob = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1)
+    h = (F.col("_n") - 1) * prob
+    frac = h - F.floor(h)
+    interp = (F.ceil(h) - h) * F.col("vlo") + (h - F.floor(h)) * F.col("vhi")
+    per = per.withColumn("q", F.when(frac == 0, F.col("vlo")).otherwise(interp))
+    out = per.groupBy(*group).agg(
+        F.array(*[F.max(F.when(F.col("i") == i, F.col("q"))) for i in range(len(probs))]).alias("percentiles"))
+    return out.drop("_all") if not keys else out

@@ -146,7 +146,7 @@ def _summary(spark, run_id, family, learner_name, n_features, metrics: DataFrame
         base = F.lit(None).cast("double")
         row = row.withColumn("baseline_score", base)
     else:
-        row = row.crossJoin(F.broadcast(combined(baseline).select(F.col("combined_score").alias("baseline_score"))))
+        row = row.withColumn("baseline_score", F.lit(combined(baseline).collect()[0]["combined_score"]))
     return row.withColumn("improvement", F.col("combined_score") - F.col("baseline_score")) \
         .withColumn("accepted", F.coalesce(F.col("improvement") > 0, F.lit(True))) \
         .select("run_id", "family", "learner", "feature_count", "cindex_hepatic", "cindex_death",
