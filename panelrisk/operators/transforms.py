@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelrisk import spec
 from panelrisk.functions.values import dlit, q, select_sql, sql_on
-from panelrisk.operators.ranks import average_rank
+from panelrisk.operators.ranks import average_rank, exact_percentiles
 
 # Rank accuracy of the approximate percentile sketches: a cut point lies
 # within n / APPROX_ACCURACY ranks of the exact one.
@@ -39,10 +39,20 @@ def fit_cut_points(levels: DataFrame, names, probs, exact: bool = True, min_valu
     Returns ``{name: [cut, ...]}`` for levels with at least ``min_values``
     non-null values; exact percentiles interpolate linearly at (n - 1) p.
     """
+    if exact:
+        # exact cut points from bucketed prefix counts over (measure, value) cells,
+        # so no task holds all values of a measure
+        cells = ", ".join(f"named_struct('m', '{b}', 'v', CAST({source(b)} AS DOUBLE))" for b in names)
+        long = sql_on(levels, f"SELECT inline(array({cells})) FROM {{t}}")
+        cuts = exact_percentiles(long, ["m"], "v", list(probs))
+        counts = long.groupBy("m").agg(F.count("v").alias("n"))
+        rows = {r["m"]: r for r in counts.join(cuts, "m", "left").collect()}
+        return {b: [float(x) for x in rows[b]["percentiles"]] for b in names
+                if b in rows and rows[b]["n"] >= max(min_values, 1)}
     arr = f"array({', '.join(dlit(p) for p in probs)})"
     aggs = []
     for i, b in enumerate(names):
-        fn = f"percentile({source(b)}, {arr})" if exact else f"percentile_approx({source(b)}, {arr}, {APPROX_ACCURACY})"
+        fn = f"percentile_approx({source(b)}, {arr}, {APPROX_ACCURACY})"
         aggs += [f"count({source(b)}) AS n{i}", f"{fn} AS q{i}"]
     row = sql_on(levels, f"SELECT {', '.join(aggs)} FROM {{t}}").collect()[0]
     return {b: [float(x) for x in row[f"q{i}"]] for i, b in enumerate(names)
