@@ -47,8 +47,12 @@ def scored_oof(spark, d, runs=None) -> DataFrame:
 
 # ------------------------------------------------------------ quality
 
-def schema_audit(spark: SparkSession, d: str) -> DataFrame:
-    return qa.schema_audit(_train(spark, d))
+def schema_audit(spark: SparkSession, d: str, out_path: str | None = None) -> DataFrame:
+    """One-row audit of the training export; with ``out_path`` also written as one JSON document."""
+    audit = qa.schema_audit(_train(spark, d))
+    if out_path:
+        audit.coalesce(1).write.mode("overwrite").json(out_path)
+    return audit
 
 
 def duplicate_keys(spark: SparkSession, d: str) -> DataFrame:
@@ -321,8 +325,19 @@ def weight_grid_blend_run(spark: SparkSession, d: str, first: str = "r037", seco
     return summary
 
 
-def prediction_store_merge(spark: SparkSession, d: str) -> DataFrame:
-    return _store(spark, d)
+def prediction_store_merge(spark: SparkSession, d: str, table_path: str | None = None) -> DataFrame:
+    """Upsert ``run_predictions`` into a prediction table partitioned by run and target.
+
+    The table goes to ``table_path`` or a fresh folder under
+    ``spark.checkpoint.dir``; the merged current rows are returned.  Running
+    it again on the same input rewrites the same batch and changes nothing.
+    """
+    from panelrisk.sources.predictions import read_store, upsert_predictions
+    from panelrisk.sources.tables import shared_folder
+
+    path = table_path or shared_folder(spark, "prediction-table")
+    upsert_predictions(read_table(spark, d, "run_predictions"), path, "run_predictions")
+    return read_store(spark, path)
 
 
 # ------------------------------------------------------------ importance and ledger tables

@@ -53,3 +53,28 @@ def test_scores(predictions: DataFrame, runs=None) -> DataFrame:
     if runs is not None:
         df = df.filter(F.col("run_id").isin(list(runs)))
     return df.select("run_id", "target", spec.TEST_ID_COLUMN, "score")
+
+
+def upsert_predictions(rows: DataFrame, table_path: str, batch_id: str) -> None:
+    """Upsert written prediction rows into the store at ``table_path``.
+
+    The store is a log of batches, each a folder ``batch=<batch_id>``
+    partitioned by run and target; :func:`read_store` folds it to one
+    current row per key.  Writing a batch replaces only that batch's
+    folder, so re-running an upsert with the same ``batch_id`` and input
+    leaves the store unchanged, and a failed write can simply be repeated.
+    """
+    import os
+
+    safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in batch_id)
+    rows.select(*PREDICTION_KEY, "fold", "score", "written_at").write.mode("overwrite") \
+        .partitionBy("run_id", "target").parquet(os.path.join(table_path, f"batch={safe}"))
+
+
+def read_store(spark, table_path: str) -> DataFrame:
+    """Current prediction per key over every batch of the store (latest write wins)."""
+    # explicit schema: partition values (run ids, targets) stay strings
+    schema = ("run_id string, target string, split string, patient_id_anon string, test_id bigint, "
+              "fold int, score double, written_at timestamp, batch string")
+    raw = spark.read.schema(schema).option("basePath", table_path).parquet(table_path).drop("batch")
+    return latest_predictions(raw.select(*PREDICTION_KEY, "fold", "score", "written_at"))
