@@ -51,3 +51,22 @@ def feed_summary(visits: DataFrame, patients: DataFrame, bases=spec.VISIT_BASES)
         F.coalesce(F.col("first_observed_visit"), F.lit(0)).cast("int").alias("first_observed_visit"),
         F.coalesce(F.col("last_observed_visit"), F.lit(0)).cast("int").alias("last_observed_visit"),
     )
+
+
+def long_to_wide(visits: DataFrame, columns) -> DataFrame:
+    """Wide ``<base>_v<k>`` columns per patient from the cleaned long table.
+
+    ``columns`` is the list of ``(base, visit, column name)`` to build, in
+    output order (a fixed list, so the pivot needs no discovery pass).
+    Several values for one patient, base and visit: the latest
+    ``recorded_at`` then the greatest ``record_id`` wins.  One aggregation
+    on (patient, base, visit) with map-side combining, then one grouped
+    pivot on the patient.
+    """
+    obs = visits.filter(F.col("visit").isNotNull() & F.col("value").isNotNull())
+    cells = obs.groupBy(ID, "measure", "visit").agg(
+        F.max_by("value", F.struct("recorded_at", "record_id")).alias("value"))
+    keyed = cells.select(ID, F.concat(F.col("measure"), F.lit("_v"), F.col("visit").cast("string")).alias("_c"), "value")
+    names = [name for _, _, name in columns]
+    wide = keyed.groupBy(ID).pivot("_c", names).agg(F.first("value"))
+    return wide.select(ID, *[F.col(f"`{n}`").cast("double").alias(n) for n in names])

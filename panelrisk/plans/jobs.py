@@ -501,6 +501,46 @@ def visit_feed_summary(spark: SparkSession, d: str) -> DataFrame:
     return feed_summary(clean_feed(feed), patients)
 
 
+def visits_long_to_wide(spark: SparkSession, d: str) -> DataFrame:
+    """The cleaned feed reshaped to the export's wide visit columns, one row per patient.
+
+    The visit columns are those of ``cohort_train`` (bases and visit counts
+    read from its schema); feed values outside that grid are not columns of
+    the export and are left out.
+    """
+    from panelrisk.operators.feed_summary import long_to_wide
+    from panelrisk.sources.cohort import visit_groups
+    from panelrisk.sources.feed import clean_feed
+
+    groups = visit_groups(_train(spark, d).columns)
+    columns = [(b, k, name) for b, cols in groups.items() for k, name in cols]
+    return long_to_wide(clean_feed(read_table(spark, d, "visit_records")), columns)
+
+
+def align_features(spark: SparkSession, d: str) -> DataFrame:
+    """The scoring export aligned to the training features: same columns and order, all double.
+
+    Training feature columns missing from ``cohort_test`` (export drift) are
+    added as nulls; string cells are parsed as plain decimals.
+    """
+    from panelrisk.functions.values import as_double_sql
+
+    test = read_table(spark, d, "cohort_test")
+    types = {f.name: f.dataType for f in test.schema.fields}
+    names = oc.feature_columns(_train(spark, d))
+    cells = [f"{as_double_sql(n, types[n]) if n in types else 'CAST(NULL AS DOUBLE)'} AS `{n}`" for n in names]
+    from panelrisk.functions.values import select_sql
+    return select_sql(test, [f"`{spec.TEST_ID_COLUMN}`", *cells])
+
+
+def submission_gaps(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN) -> DataFrame:
+    """Template ids of a run lacking a non-NaN hepatic or death score, without failing."""
+    sub, gaps = submission_frame(spark, d, run_id)
+    return gaps.join(sub, spec.TEST_ID_COLUMN).select(
+        F.lit(run_id).alias("run_id"), spec.TEST_ID_COLUMN,
+        *[F.col(c).isNull().alias(f"missing_{c}") for c in spec.SUBMISSION_COLUMNS.values()])
+
+
 # ------------------------------------------------------------ submission
 
 class SubmissionGaps(ValueError):

@@ -50,3 +50,25 @@ def test_replayed_batch_overwrites_its_own_output(spark, small_dir, scratch_dir)
     assert table.count() == batch.select("record_id").distinct().count()
     counts = unparsed_counts(spark, os.path.join(base, "table")).collect()[0]
     assert counts["rows_in"] == batch.count()
+
+
+def test_long_to_wide_round_trips_the_wide_to_long_reshape(spark):
+    from pyspark.sql import functions as F
+
+    from panelrisk.operators.feed_summary import long_to_wide
+
+    # made-up long rows: two patients, repeated visit for one cell, a null value and a null visit
+    rows = [
+        (1, "p1", "alt", 1, 10.0, "2020-01-01 00:00:00"),
+        (2, "p1", "alt", 1, 11.0, "2020-02-01 00:00:00"),
+        (3, "p1", "alt", 3, 12.0, "2020-03-01 00:00:00"),
+        (4, "p2", "BMI", 2, 30.5, "2021-01-01 00:00:00"),
+        (5, "p2", "BMI", 1, None, "2021-01-01 00:00:00"),
+        (6, "p2", "alt", None, 9.0, "2021-01-01 00:00:00"),
+    ]
+    df = spark.createDataFrame(rows, "record_id long, patient_id_anon string, measure string, visit int, "
+                                     "value double, recorded_at string").withColumn("recorded_at", F.to_timestamp("recorded_at"))
+    cols = [("alt", k, f"alt_v{k}") for k in (1, 2, 3)] + [("BMI", k, f"BMI_v{k}") for k in (1, 2)]
+    got = {r["patient_id_anon"]: r.asDict() for r in long_to_wide(df, cols).collect()}
+    assert got["p1"]["alt_v1"] == 11.0 and got["p1"]["alt_v2"] is None and got["p1"]["alt_v3"] == 12.0
+    assert got["p2"]["BMI_v2"] == 30.5 and got["p2"]["BMI_v1"] is None and got["p2"]["alt_v1"] is None
