@@ -248,3 +248,27 @@ def _same_time_counts(cells: DataFrame, queries: DataFrame, keys) -> DataFrame:
                                                                           Window.currentRow)
     both = data.unionByName(q).withColumn("_run", F.sum("w").over(w))
     return both.filter(F.col("_kind") != 1).select(*keys, "t", "s", "inclusive", F.col("_run").alias("_same"))
+
+
+# Fold value under which the pooled rows are computed: group keys must not
+# be null, because the metrics join their partial counts on the keys.
+POOLED_FOLD = -1
+
+
+def fold_metrics(scored: DataFrame, keys) -> DataFrame:
+    """Per ``keys`` and fold, plus one pooled row per ``keys`` (fold null) over all folds.
+
+    ``scored``: (keys..., fold, label, event_time, score).  Pooled rows are
+    computed on all rows together, not averaged over folds.
+    """
+    keys = list(keys)
+    both = scored.unionByName(scored.withColumn("fold", F.lit(POOLED_FOLD).cast("int")))
+    k = [*keys, "fold"]
+    ci = concordance(both, k).select(*k, "cindex")
+    auc = roc_auc(both, k).select(*k, "roc_auc", "n_positive", "n_negative")
+    ap = average_precision(both, k).select(*k, "average_precision")
+    j = ci.join(auc, k, "full").join(ap, k, "full")
+    fold = F.when(F.col("fold") != POOLED_FOLD, F.col("fold")).cast("int")
+    return j.select(*keys, fold.alias("fold"), "cindex", "roc_auc", "average_precision",
+                    (F.col("n_positive") + F.col("n_negative")).alias("row_count"),
+                    F.col("n_positive").alias("positive_count"))

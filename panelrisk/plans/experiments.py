@@ -58,16 +58,7 @@ class Stack:
 
 def run_metrics(oof: DataFrame, labels: DataFrame) -> DataFrame:
     """Per target and fold, plus pooled (fold null): concordance, ROC area, AP, rows, positives."""
-    scored = oof.join(labels, ["target", ID])
-    both = scored.unionByName(scored.withColumn("fold", F.lit(None).cast("int")))
-    keys = ["target", "fold"]
-    ci = me.concordance(both, keys).select(*keys, "cindex")
-    auc = me.roc_auc(both, keys).select(*keys, "roc_auc", "n_positive", "n_negative")
-    ap = me.average_precision(both, keys).select(*keys, "average_precision")
-    j = ci.join(auc, keys, "full").join(ap, keys, "full")
-    return j.select(*keys, "cindex", "roc_auc", "average_precision",
-                    (F.col("n_positive") + F.col("n_negative")).alias("row_count"),
-                    F.col("n_positive").alias("positive_count"))
+    return me.fold_metrics(oof.join(labels, ["target", ID]), ["target"])
 
 
 def combined(metrics: DataFrame) -> DataFrame:
@@ -324,7 +315,9 @@ def importance_pruning(spark: SparkSession, d: str, learner: mo.Learner = mo.BOO
 
 
 def _slice(rows: DataFrame, cols) -> DataFrame:
-    return rows.withColumn("features", F.array(*[F.col("features").getItem(i) for i in cols]))
+    """Keep the feature positions ``cols`` (one lambda over a literal index list, compact codegen)."""
+    idx = F.array(*[F.lit(int(i)) for i in cols])
+    return rows.withColumn("features", F.transform(idx, lambda i: F.get(F.col("features"), i)))
 
 
 def stack_compare(spark: SparkSession, d: str, learner: mo.Learner = mo.BOOSTED,

@@ -274,18 +274,7 @@ def combined_score(spark: SparkSession, d: str) -> DataFrame:
 
 def fold_scores(spark: SparkSession, d: str) -> DataFrame:
     """Per run, target and fold plus a pooled row (fold null) with all three metrics."""
-    scored = scored_oof(spark, d)
-    per_fold = scored
-    pooled = scored.withColumn("fold", F.lit(None).cast("int"))
-    both = per_fold.unionByName(pooled)
-    keys = ["run_id", "target", "fold"]
-    ci = me.concordance(both, keys).select(*keys, "cindex")
-    auc = me.roc_auc(both, keys).select(*keys, "roc_auc", "n_positive", "n_negative")
-    ap = me.average_precision(both, keys).select(*keys, "average_precision")
-    j = ci.join(auc, keys, "full").join(ap, keys, "full")
-    return j.select(*keys, "cindex", "roc_auc", "average_precision",
-                    (F.col("n_positive") + F.col("n_negative")).alias("row_count"),
-                    F.col("n_positive").alias("positive_count"))
+    return me.fold_metrics(scored_oof(spark, d), ["run_id", "target"])
 
 
 def run_ledger(spark: SparkSession, d: str) -> DataFrame:

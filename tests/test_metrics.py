@@ -101,3 +101,17 @@ def test_exact_percentiles_match_spark_percentile(spark):
     assert set(got) == {g for g, p in want.items() if p is not None}
     for g, qs in got.items():
         assert all(math.isclose(a, b, rel_tol=1e-12) for a, b in zip(qs, want[g]))
+
+
+def test_pooled_fold_rows_equal_the_whole_run_metrics(spark, sf_dir):
+    from panelrisk.plans import jobs
+
+    folds = jobs.fold_scores(spark, sf_dir)
+    pooled = {(r["run_id"], r["target"]): r for r in folds.filter("fold IS NULL").collect()}
+    assert folds.filter("fold IS NULL").count() == len(pooled)
+    ci = {(r["run_id"], r["target"]): r["cindex"] for r in jobs.cindex(spark, sf_dir).collect()}
+    auc = {(r["run_id"], r["target"]): r["roc_auc"] for r in jobs.roc_auc(spark, sf_dir).collect()}
+    assert set(pooled) == set(ci)
+    for k, r in pooled.items():
+        assert math.isclose(r["cindex"], ci[k])
+        assert (r["roc_auc"] is None and auc[k] is None) or math.isclose(r["roc_auc"], auc[k])
