@@ -1,8 +1,9 @@
 """Spark session for command-line runs and tests.
 
-On a cluster the session comes from the platform; this helper only fills
-settings that are unset, so cluster values (shuffle partitions, checkpoint
-directory) always win.
+On a cluster the session comes from the platform: an active session is
+used as it is, and ``spark.checkpoint.dir`` is read from it (it must name a
+shared folder).  Only a new local session gets settings filled in, and a
+local temporary checkpoint folder only when none is configured.
 """
 
 from __future__ import annotations
@@ -13,12 +14,22 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+def _register_checkpoint_dir(spark: SparkSession, fallback: str | None) -> None:
+    if spark.sparkContext.getCheckpointDir() is not None:
+        return
+    base = spark.conf.get("spark.checkpoint.dir", None) or fallback
+    if base:
+        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(base)
+
+
 def build_session(master: str | None = None, app_name: str = "panelrisk", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None) -> SparkSession:
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        _register_checkpoint_dir(active, checkpoint_dir)
+        return active
     builder = SparkSession.builder.appName(app_name)
-    # Local runs only: a cluster names a shared folder in spark.checkpoint.dir.
-    local_ckpt = checkpoint_dir or tempfile.mkdtemp(prefix="panelrisk-ckpt-")
-    builder = builder.config("spark.checkpoint.dir", local_ckpt)
     if master:
         builder = builder.master(master)
     builder = (
@@ -32,8 +43,11 @@ def build_session(master: str | None = None, app_name: str = "panelrisk", shuffl
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", os.environ.get("PANELRISK_DRIVER_MEMORY", "8g"))
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", local_ckpt))
+    local = (master or spark.sparkContext.master).startswith("local")
+    # a machine-local folder only for local runs; a cluster must configure a shared one
+    _register_checkpoint_dir(spark, tempfile.mkdtemp(prefix="panelrisk-ckpt-") if local else None)
     return spark
