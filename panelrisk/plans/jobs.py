@@ -356,22 +356,28 @@ class ErrorAnalysis:
         train = _train(spark, d)
         self.clean = clean_patients(train)
         oof = oof_scores(_store(spark, d), [run_id], drop_nan=False)
-        self.master = ea.master_table(train, oof)
+        # every table reads the master rows (two per patient at most) many times:
+        # checkpoint them once instead of re-merging the store in each branch
+        self.master = ea.master_table(train, oof).checkpoint(eager=True)
         self.bands = ea.bands(self.clean)
         self.rows = ea.analysis_rows(self.master)
         self.importance = read_table(spark, d, "feature_importance").filter(F.col("run_id") == run_id)
         self._context = None
+        self._buckets = None
 
     def context(self):
         if self._context is None:
-            self._context = ea.context_frame(self.clean)
+            frame, names = ea.context_frame(self.clean)
+            self._context = (frame.checkpoint(eager=True), names)
         return self._context
 
     def deciles(self):
         return ea.score_deciles(self.rows)
 
     def buckets(self):
-        return ea.error_buckets(self.rows)
+        if self._buckets is None:
+            self._buckets = ea.error_buckets(self.rows).checkpoint(eager=True)
+        return self._buckets
 
     def decile_summary(self):
         return ea.decile_summary(self.deciles())
@@ -595,7 +601,6 @@ def error_analysis_run(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_R
 
     base = out_path or shared_folder(spark, f"error-analysis-{run_id}")
     a = ErrorAnalysis(spark, d, run_id)
-    a.rows = a.rows.checkpoint(eager=True)
     subgroups = a.subgroups()
     values = a.feature_values()
     bucket_summary = ea.feature_bucket_summary(values)
