@@ -32,17 +32,24 @@ def _train(spark, d) -> DataFrame:
     return read_table(spark, d, "cohort_train")
 
 
-def _store(spark, d) -> DataFrame:
-    return latest_predictions(read_table(spark, d, "run_predictions"))
+def _store(spark, d, materialize: bool = False) -> DataFrame:
+    """The merged prediction store; checkpointed when several branches of a job read it."""
+    merged = latest_predictions(read_table(spark, d, "run_predictions"))
+    return merged.checkpoint(eager=True) if materialize else merged
 
 
 def _labels(spark, d) -> DataFrame:
     return labelled_outcomes(clean_outcomes(_train(spark, d)))
 
 
-def scored_oof(spark, d, runs=None) -> DataFrame:
-    """Out-of-fold scores (latest write, NaN dropped) joined to clean labels and event times."""
-    return oof_scores(_store(spark, d), runs).join(_labels(spark, d), ["target", ID])
+def scored_oof(spark, d, runs=None, materialize: bool = False) -> DataFrame:
+    """Out-of-fold scores (latest write, NaN dropped) joined to clean labels and event times.
+
+    With ``materialize`` the rows are checkpointed once, for jobs that run
+    several metrics over them.
+    """
+    scored = oof_scores(_store(spark, d), runs).join(_labels(spark, d), ["target", ID])
+    return scored.checkpoint(eager=True) if materialize else scored
 
 
 # ------------------------------------------------------------ quality
@@ -266,7 +273,7 @@ def combined_from(ci: DataFrame, ap: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def combined_score(spark: SparkSession, d: str) -> DataFrame:
-    scored = scored_oof(spark, d)
+    scored = scored_oof(spark, d, materialize=True)
     runs = read_table(spark, d, "run_predictions").select("run_id").distinct()
     return combined_from(me.concordance(scored, ["run_id", "target"]),
                          me.average_precision(scored, ["run_id", "target"]), runs)
@@ -274,7 +281,7 @@ def combined_score(spark: SparkSession, d: str) -> DataFrame:
 
 def fold_scores(spark: SparkSession, d: str) -> DataFrame:
     """Per run, target and fold plus a pooled row (fold null) with all three metrics."""
-    return me.fold_metrics(scored_oof(spark, d), ["run_id", "target"])
+    return me.fold_metrics(scored_oof(spark, d, materialize=True), ["run_id", "target"])
 
 
 def run_ledger(spark: SparkSession, d: str) -> DataFrame:
@@ -305,12 +312,12 @@ def submission_frame(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN
 
 
 def blend_selection_run(spark: SparkSession, d: str) -> DataFrame:
-    summary, _ = en.blend_selection(_store(spark, d), _labels(spark, d))
+    summary, _ = en.blend_selection(_store(spark, d, materialize=True), _labels(spark, d))
     return summary
 
 
 def weight_grid_blend_run(spark: SparkSession, d: str, first: str = "r037", second: str = "r035") -> DataFrame:
-    summary, _, _ = en.weight_grid_blend(_store(spark, d), _labels(spark, d), first, second)
+    summary, _, _ = en.weight_grid_blend(_store(spark, d, materialize=True), _labels(spark, d), first, second)
     return summary
 
 
