@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from panelrisk import spec
 from panelrisk.functions.sweeps import within_bucket_counts
 from panelrisk.operators.ranks import bucket_count, prefix_sums
+from panelrisk.sources.tables import materialize
 
 EPS = spec.SCORE_TIE_TOLERANCE
 # Cells per score bucket for the within-bucket sweep of the concordance.
@@ -143,7 +144,7 @@ def concordance(df: DataFrame, keys, time="event_time", score="score", label="la
     cells = rows.groupBy(*keys, "t", "s").agg(F.count(F.lit(1)).alias("n"), F.sum("ev").alias("e"))
     # The (group, time, score) cells feed six sub-plans; materialising them once
     # keeps the upstream scan, merge and joins from running six times.
-    cells = cells.withColumn("c", F.col("n") - F.col("e")).checkpoint(eager=True)
+    cells = materialize(cells.withColumn("c", F.col("n") - F.col("e")))
 
     totals = cells.groupBy(*keys).agg(
         F.sum("n").alias("n_patients"), F.sum("e").alias("n_events")

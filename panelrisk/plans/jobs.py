@@ -23,6 +23,7 @@ from panelrisk.operators import visits as vi
 from panelrisk.plans import stacks
 from panelrisk.sources.cohort import clean_outcomes, clean_patients, labelled_outcomes
 from panelrisk.sources.predictions import latest_predictions, oof_scores, test_scores
+from panelrisk.sources.tables import materialize as persist_table
 from panelrisk.sources.tables import read_table
 
 ID = spec.ID_COLUMN
@@ -35,7 +36,7 @@ def _train(spark, d) -> DataFrame:
 def _store(spark, d, materialize: bool = False) -> DataFrame:
     """The merged prediction store; checkpointed when several branches of a job read it."""
     merged = latest_predictions(read_table(spark, d, "run_predictions"))
-    return merged.checkpoint(eager=True) if materialize else merged
+    return persist_table(merged) if materialize else merged
 
 
 def _labels(spark, d) -> DataFrame:
@@ -49,7 +50,7 @@ def scored_oof(spark, d, runs=None, materialize: bool = False) -> DataFrame:
     several metrics over them.
     """
     scored = oof_scores(_store(spark, d), runs).join(_labels(spark, d), ["target", ID])
-    return scored.checkpoint(eager=True) if materialize else scored
+    return persist_table(scored) if materialize else scored
 
 
 # ------------------------------------------------------------ quality
@@ -365,7 +366,7 @@ class ErrorAnalysis:
         oof = oof_scores(_store(spark, d), [run_id], drop_nan=False)
         # every table reads the master rows (two per patient at most) many times:
         # checkpoint them once instead of re-merging the store in each branch
-        self.master = ea.master_table(train, oof).checkpoint(eager=True)
+        self.master = persist_table(ea.master_table(train, oof))
         self.bands = ea.bands(self.clean)
         self.rows = ea.analysis_rows(self.master)
         self.importance = read_table(spark, d, "feature_importance").filter(F.col("run_id") == run_id)
@@ -375,7 +376,7 @@ class ErrorAnalysis:
     def context(self):
         if self._context is None:
             frame, names = ea.context_frame(self.clean)
-            self._context = (frame.checkpoint(eager=True), names)
+            self._context = (persist_table(frame), names)
         return self._context
 
     def deciles(self):
@@ -383,7 +384,7 @@ class ErrorAnalysis:
 
     def buckets(self):
         if self._buckets is None:
-            self._buckets = ea.error_buckets(self.rows).checkpoint(eager=True)
+            self._buckets = persist_table(ea.error_buckets(self.rows))
         return self._buckets
 
     def decile_summary(self):

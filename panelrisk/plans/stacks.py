@@ -21,6 +21,7 @@ from panelrisk.operators import clinical as cl
 from panelrisk.operators import transforms as tr
 from panelrisk.operators import visits as vi
 from panelrisk.functions.values import dlit, q, select_sql, sql_on
+from panelrisk.sources.tables import materialize as materialize_table
 
 
 @dataclass(frozen=True)
@@ -229,7 +230,7 @@ def build_features(train: DataFrame, families, keep=None, model: FeatureModel |
     keep = list(train.columns if keep is None else keep)
     frame, widths = vi.visit_levels(train, keep=keep)
     if materialize:
-        frame = frame.checkpoint(eager=True)
+        frame = materialize_table(frame)
     features: "OrderedDict[str, str]" = OrderedDict()
     for group in dependency_levels(order):
         new: "OrderedDict[str, str]" = OrderedDict()

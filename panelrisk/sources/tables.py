@@ -39,23 +39,40 @@ def read_csv(spark: SparkSession, path: str, schema=None, encoding: str = "UTF-8
     return reader.csv(path)
 
 
-def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's checkpoint directory.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables.
 
-    Intermediate tables written here survive executor loss and cut lineage.
-    The directory comes from ``spark.checkpoint.dir``; it must be a shared
-    file system path on a cluster.
+    Taken from ``spark.checkpoint.dir`` (registered with the context if it
+    is not yet).  Only a local session without the setting gets a fresh
+    temporary folder; a cluster session without it is an error, because a
+    machine-local folder would not survive the loss of an executor.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        import tempfile
+        base = tempfile.mkdtemp(prefix="panelrisk-ckpt-")
+    sc.setCheckpointDir(base)
+    return sc.getCheckpointDir() or base
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Eager reliable checkpoint of ``df`` into the shared checkpoint folder (cuts lineage)."""
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared checkpoint folder for tables a job writes."""
+    base = checkpoint_base(spark)
     return os.path.join(base.replace("file:", ""), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Register ``spark.checkpoint.dir`` with the context so ``checkpoint()`` works."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if not base:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        spark.sparkContext.setCheckpointDir(base)
+    """Register the shared checkpoint folder with the context so ``checkpoint()`` works."""
+    checkpoint_base(spark)
