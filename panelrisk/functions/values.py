@@ -56,8 +56,12 @@ def clip_between(col: Column, low: Column, high: Column) -> Column:
 
 
 def code_level(col: Column) -> Column:
-    """Numeric code written with one decimal ('1.0'); null becomes 'nan'."""
-    return F.coalesce(F.format_string("%.1f", col), F.lit("nan"))
+    """Numeric code written with one decimal ('1.0'); null becomes 'nan'.
+
+    The null test comes first: the formatter writes a null argument as text
+    (cut to 'n' by the precision), so it never returns null.
+    """
+    return F.when(col.isNull(), F.lit("nan")).otherwise(F.format_string("%.1f", col))
 
 
 # ---------------------------------------------------------------- SQL text
