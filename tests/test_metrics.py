@@ -115,3 +115,35 @@ def test_pooled_fold_rows_equal_the_whole_run_metrics(spark, sf_dir):
     for k, r in pooled.items():
         assert math.isclose(r["cindex"], ci[k])
         assert (r["roc_auc"] is None and auc[k] is None) or math.isclose(r["roc_auc"], auc[k])
+
+
+def test_binned_roc_auc_within_bound_of_exact(spark, sf_dir):
+    from panelrisk.plans import jobs
+
+    exact = {(r["run_id"], r["target"]): r for r in jobs.roc_auc(spark, sf_dir).collect()}
+    binned = {(r["run_id"], r["target"]): r for r in jobs.roc_auc_binned(spark, sf_dir).collect()}
+    assert set(exact) == set(binned)
+    for k, e in exact.items():
+        b = binned[k]
+        assert (b["n_positive"], b["n_negative"]) == (e["n_positive"], e["n_negative"])
+        if e["roc_auc"] is None:
+            assert b["roc_auc"] is None
+        else:
+            assert abs(b["roc_auc"] - e["roc_auc"]) <= 0.002
+
+
+def test_approximate_cut_points_within_rank_bound(spark, sf_dir):
+    from panelrisk.operators import transforms as tr
+    from panelrisk.plans import jobs
+
+    levels = jobs._levels(spark, sf_dir, ("alt", "ast", "ggt", "BMI"))
+    cuts = tr.fit_cut_points(levels, ("alt", "ast", "ggt", "BMI"), (0.01, 0.2, 0.5, 0.8, 0.99), exact=False)
+    for b, used in cuts.items():
+        values = sorted(r[0] for r in levels.select(f"{b}_visit_mean").collect() if r[0] is not None)
+        n = len(values)
+        for p, c in zip((0.01, 0.2, 0.5, 0.8, 0.99), used):
+            # rank range the used cut point occupies in the sorted levels
+            lo = sum(1 for v in values if v < c)
+            hi = sum(1 for v in values if v <= c) - 1
+            target = (n - 1) * p
+            assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1, (b, p, c, lo, hi, target)
