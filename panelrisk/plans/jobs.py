@@ -312,13 +312,44 @@ def submission_frame(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN
     return en.submission(read_table(spark, d, "submission_template"), test_scores(_store(spark, d), [run_id]))
 
 
-def blend_selection_run(spark: SparkSession, d: str) -> DataFrame:
-    summary, _ = en.blend_selection(_store(spark, d, materialize=True), _labels(spark, d))
+def _write_blend_run(spark, test_rows: DataFrame, run_id: str, table_path: str | None) -> str:
+    """Upsert blended test scores as run ``run_id`` into the prediction table; returns its folder."""
+    from panelrisk.sources.predictions import upsert_predictions
+    from panelrisk.sources.tables import shared_folder
+
+    path = table_path or shared_folder(spark, "prediction-table")
+    rows = test_rows.select(
+        F.lit(run_id).alias("run_id"), "target", F.lit("test").alias("split"),
+        F.lit(None).cast("string").alias(ID), F.col(spec.TEST_ID_COLUMN).cast("long").alias(spec.TEST_ID_COLUMN),
+        F.lit(None).cast("int").alias("fold"), "score", F.current_timestamp().alias("written_at"))
+    upsert_predictions(rows, path, run_id)
+    return path
+
+
+def blend_selection_run(spark: SparkSession, d: str, run_id: str = "blend_selection",
+                        table_path: str | None = None) -> DataFrame:
+    """Mean vs rank blend vs best single run per outcome; the chosen blend's test scores become a run."""
+    summary, test_rows = en.blend_selection(_store(spark, d, materialize=True), _labels(spark, d))
+    _write_blend_run(spark, test_rows, run_id, table_path)
     return summary
 
 
-def weight_grid_blend_run(spark: SparkSession, d: str, first: str = "r037", second: str = "r035") -> DataFrame:
-    summary, _, _ = en.weight_grid_blend(_store(spark, d, materialize=True), _labels(spark, d), first, second)
+def weight_grid_blend_run(spark: SparkSession, d: str, first: str = "r037", second: str = "r035",
+                          run_id: str = "blend_weight_grid", table_path: str | None = None,
+                          fold_path: str | None = None) -> DataFrame:
+    """Two-run blend with the grid weight maximising concordance.
+
+    Writes the blended test scores as run ``run_id`` into the prediction
+    table and the chosen blend's per-fold concordance to ``fold_path``
+    (default: a fresh folder under ``spark.checkpoint.dir``).
+    """
+    from panelrisk.sources.tables import shared_folder
+
+    summary, test_rows, per_fold = en.weight_grid_blend(
+        _store(spark, d, materialize=True), _labels(spark, d), first, second)
+    _write_blend_run(spark, test_rows, run_id, table_path)
+    folds_out = fold_path or shared_folder(spark, "blend-fold-metrics")
+    per_fold.write.mode("overwrite").parquet(f"{folds_out}/run_id={run_id}")
     return summary
 
 

@@ -90,3 +90,21 @@ def test_schema_audit_written_as_one_json_document(spark, sf_dir, scratch_dir):
     with open(os.path.join(out, files[0]), encoding="utf-8") as fh:
         doc = json.loads(fh.read())
     assert doc["row_count"] == row["row_count"] and doc["visit_groups"] == row["visit_groups"]
+
+
+def test_blend_runs_write_their_test_scores(spark, sf_dir, scratch_dir):
+    import os
+
+    from panelrisk.sources.predictions import read_store
+
+    path = os.path.join(scratch_dir, "blend-table")
+    fold_path = os.path.join(scratch_dir, "blend-folds")
+    summary = jobs.weight_grid_blend_run(spark, sf_dir, table_path=path, fold_path=fold_path).collect()
+    jobs.blend_selection_run(spark, sf_dir, table_path=path)
+    store = read_store(spark, path)
+    runs = {r["run_id"] for r in store.select("run_id").distinct().collect()}
+    assert runs == {"blend_weight_grid", "blend_selection"}
+    assert store.filter("split <> 'test'").count() == 0
+    assert {r["target"] for r in summary} <= {"hepatic", "death"}
+    folds = spark.read.parquet(fold_path)
+    assert folds.count() > 0
