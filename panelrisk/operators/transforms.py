@@ -177,3 +177,21 @@ def percentile_rank(levels: DataFrame, bases=spec.PCT_RANK_BASES, key=spec.ID_CO
     out = rid.select("_rid", key).join(wide, "_rid", "left")
     return select_sql(out, [q(key)] + [f"{q(b)} / {dlit(float(n_rows))} AS {q(source_name(b) + '_pct_rank')}"
                                        for b in bases])
+
+
+def save_statistics(spark, model: dict, names, path: str) -> None:
+    """Store learned per-measure statistics (``{measure: (a, b)}``) as a small Parquet table.
+
+    The table has one row per measure, so the scoring table can be
+    transformed later with exactly the values learned on the training rows.
+    """
+    rows = [(m, *[float(v) for v in vals]) for m, vals in model.items()]
+    spark.createDataFrame(rows, f"measure string, {names[0]} double, {names[1]} double") \
+        .coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def load_statistics(spark, path: str) -> dict:
+    """Read statistics stored by :func:`save_statistics` back into ``{measure: (a, b)}``."""
+    df = spark.read.parquet(path)
+    a, b = [c for c in df.columns if c != "measure"]
+    return {r["measure"]: (r[a], r[b]) for r in df.collect()}

@@ -146,14 +146,24 @@ def log_transform(spark: SparkSession, d: str) -> DataFrame:
     return vi.apply_family(levels, cl.log_transform(), [ID])
 
 
-def _winsorize(spark, d, exact):
+def _winsorize(spark, d, exact, model_path=None):
     levels = _levels(spark, d, spec.LOG_WINSOR_BASES)
     model = tr.winsorize_fit(levels, exact=exact)
+    if model_path:
+        tr.save_statistics(spark, model, ("p01", "p99"), model_path)
     return vi.apply_family(levels, tr.winsorize_transform(model), [ID])
 
 
-def winsorize(spark: SparkSession, d: str) -> DataFrame:
-    return _winsorize(spark, d, True)
+def winsorize(spark: SparkSession, d: str, model_path: str | None = None) -> DataFrame:
+    """Winsorized levels; with ``model_path`` the learned cut points are kept for the scoring table."""
+    return _winsorize(spark, d, True, model_path)
+
+
+def winsorize_scoring(spark: SparkSession, d: str, model_path: str) -> DataFrame:
+    """Winsorize the scoring export with cut points kept from the training rows."""
+    test = read_table(spark, d, "cohort_test")
+    levels, _ = vi.visit_levels(test, keep=[spec.TEST_ID_COLUMN], bases=spec.LOG_WINSOR_BASES)
+    return vi.apply_family(levels, tr.winsorize_transform(tr.load_statistics(spark, model_path)), [spec.TEST_ID_COLUMN])
 
 
 def winsorize_approx(spark: SparkSession, d: str) -> DataFrame:
@@ -190,12 +200,23 @@ def percentile_rank(spark: SparkSession, d: str) -> DataFrame:
     return tr.percentile_rank(levels)
 
 
-def robust_scale(spark: SparkSession, d: str) -> DataFrame:
+def robust_scale(spark: SparkSession, d: str, model_path: str | None = None) -> DataFrame:
+    """Robust-scaled levels; with ``model_path`` the median and IQR are kept for the scoring table."""
     levels = _levels(spark, d, spec.ROBUST_BASES)
     model = tr.robust_scale_fit(levels)
+    if model_path:
+        tr.save_statistics(spark, model, ("median", "iqr"), model_path)
     return vi.apply_family(levels, tr.robust_scale_transform(model), [ID])
 
 
+def robust_scale_scoring(spark: SparkSession, d: str, model_path: str) -> DataFrame:
+    """Robust-scale the scoring export with the median and IQR kept from the training rows."""
+    test = read_table(spark, d, "cohort_test")
+    levels, _ = vi.visit_levels(test, keep=[spec.TEST_ID_COLUMN], bases=spec.ROBUST_BASES)
+    return vi.apply_family(levels, tr.robust_scale_transform(tr.load_statistics(spark, model_path)),
+                           [spec.TEST_ID_COLUMN])
+
+
 # ------------------------------------------------------------ stacks
 
 def feature_stack_full(spark: SparkSession, d: str) -> DataFrame:
@@ -220,6 +241,12 @@ def training_frame(spark: SparkSession, d: str) -> DataFrame:
     return rows
 
 
+def training_frame_excluded(spark: SparkSession, d: str) -> DataFrame:
+    """Rows left out of each outcome's training frame for a null label (target, excluded)."""
+    _, excluded = oc.training_frame(_train(spark, d))
+    return excluded
+
+
 def stratified_folds(spark: SparkSession, d: str) -> DataFrame:
     return oc.stratified_folds(_labels(spark, d))
 
@@ -499,9 +526,19 @@ def subgroup_rates_top(spark: SparkSession, d: str) -> DataFrame:
     return ea.subgroup_rates_top(ErrorAnalysis(spark, d).subgroups())
 
 
-def ea_summary(spark: SparkSession, d: str) -> DataFrame:
+def ea_summary(spark: SparkSession, d: str, report_path: str | None = None) -> DataFrame:
+    """Headline facts per outcome; with ``report_path`` also a short text report (one line per outcome)."""
     a = ErrorAnalysis(spark, d)
-    return ea.ea_summary(a.rows, a.decile_summary(), a.buckets())
+    summary = ea.ea_summary(a.rows, a.decile_summary(), a.buckets())
+    if report_path:
+        line = F.format_string(
+            "%s: %d rows, %d events, mean score %.4f, Youden threshold %s, event rate top decile %s, bottom decile %s",
+            F.col("target"), F.col("row_count"), F.col("positive_count"), F.col("mean_score"),
+            F.coalesce(F.format_number("youden_threshold", 4), F.lit("none")),
+            F.coalesce(F.format_number("top_decile_event_rate", 3), F.lit("none")),
+            F.coalesce(F.format_number("bottom_decile_event_rate", 3), F.lit("none")))
+        summary.orderBy("target").select(line.alias("value")).coalesce(1).write.mode("overwrite").text(report_path)
+    return summary
 
 
 def score_histogram(spark: SparkSession, d: str) -> DataFrame:

@@ -108,3 +108,37 @@ def test_blend_runs_write_their_test_scores(spark, sf_dir, scratch_dir):
     assert {r["target"] for r in summary} <= {"hepatic", "death"}
     folds = spark.read.parquet(fold_path)
     assert folds.count() > 0
+
+
+def test_kept_statistics_apply_to_the_scoring_table(spark, sf_dir, scratch_dir):
+    import os
+
+    from panelrisk.operators import transforms as tr
+
+    w_path = os.path.join(scratch_dir, "winsor-model")
+    r_path = os.path.join(scratch_dir, "robust-model")
+    jobs.winsorize(spark, sf_dir, model_path=w_path).count()
+    jobs.robust_scale(spark, sf_dir, model_path=r_path).count()
+    cuts = tr.load_statistics(spark, w_path)
+    scored = jobs.winsorize_scoring(spark, sf_dir, w_path)
+    for b, (lo, hi) in cuts.items():
+        row = scored.agg({f"wins_{b}": "min"}).collect()[0][0], scored.agg({f"wins_{b}": "max"}).collect()[0][0]
+        assert row[0] is None or (lo - 1e-12 <= row[0] and row[1] <= hi + 1e-12)
+    assert jobs.robust_scale_scoring(spark, sf_dir, r_path).count() == spark.read.parquet(
+        os.path.join(sf_dir, "cohort_test.parquet")).count()
+
+
+def test_summary_report_is_short_text(spark, sf_dir, scratch_dir):
+    import os
+
+    out = os.path.join(scratch_dir, "ea-report")
+    rows = jobs.ea_summary(spark, sf_dir, report_path=out).collect()
+    lines = [ln for f in os.listdir(out) if f.startswith("part-") for ln in open(os.path.join(out, f), encoding="utf-8")]
+    assert len(lines) == len(rows) and all("rows" in ln for ln in lines)
+
+
+def test_training_frame_reports_null_label_exclusions(spark, sf_dir):
+    excluded = {r["target"]: r["excluded"] for r in jobs.training_frame_excluded(spark, sf_dir).collect()}
+    clean = jobs.clean_outcomes(jobs._train(spark, sf_dir))
+    assert excluded["death"] == clean.filter("death IS NULL").count()
+    assert excluded["hepatic"] == clean.filter("evenements_hepatiques_majeurs IS NULL").count()
