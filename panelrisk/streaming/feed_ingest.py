@@ -69,10 +69,51 @@ def start_ingest(spark: SparkSession, source_path: str, table_path: str, checkpo
     return writer.start()
 
 
+SNAPSHOT_DIR = "snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, table_path: str):
+    """Highest batch id covered by a snapshot, or None when there is none."""
+    path = os.path.join(table_path, SNAPSHOT_DIR)
+    try:
+        snaps = spark.read.schema(_log_schema().add("upto", "long")).parquet(path)
+        return snaps.agg(F.max("upto")).collect()[0][0]
+    except Exception as exc:  # no snapshot folder yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
 def read_visit_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current visit table: the log folded to the latest version per record."""
+    """The current visit table: newest snapshot plus later log batches, latest version per record.
+
+    Both reads filter on their partition column, so a compacted table only
+    scans the snapshot and the batches written after it.
+    """
+    log = spark.read.schema(_log_schema()).parquet(os.path.join(table_path, LOG_DIR))
+    upto = _latest_snapshot(spark, table_path)
+    if upto is None:
+        return latest_version(log.drop("batch"))
+    snap = spark.read.schema(_log_schema().add("upto", "long")).parquet(os.path.join(table_path, SNAPSHOT_DIR)) \
+        .filter(F.col("upto") == upto).drop("upto", "batch")
+    recent = log.filter(F.col("batch") > upto).drop("batch")
+    return latest_version(snap.unionByName(recent))
+
+
+def compact(spark: SparkSession, table_path: str) -> int:
+    """Fold the visit table into a snapshot covering every batch written so far; returns that batch id.
+
+    Earlier log folders and snapshots are left in place (their removal is a
+    storage policy outside this job); readers skip them by partition.
+    """
     log = spark.read.schema(_log_schema()).parquet(os.path.join(table_path, LOG_DIR))
-    return latest_version(log.drop("batch"))
+    upto = log.agg(F.max("batch")).collect()[0][0]
+    if upto is None:
+        return -1
+    current = read_visit_table(spark, table_path)
+    current.withColumn("batch", F.lit(None).cast("long")).write.mode("overwrite").parquet(
+        os.path.join(table_path, SNAPSHOT_DIR, f"upto={upto}"))
+    return int(upto)
 
 
 def unparsed_counts(spark: SparkSession, table_path: str) -> DataFrame:

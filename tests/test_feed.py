@@ -72,3 +72,28 @@ def test_long_to_wide_round_trips_the_wide_to_long_reshape(spark):
     got = {r["patient_id_anon"]: r.asDict() for r in long_to_wide(df, cols).collect()}
     assert got["p1"]["alt_v1"] == 11.0 and got["p1"]["alt_v2"] is None and got["p1"]["alt_v3"] == 12.0
     assert got["p2"]["BMI_v2"] == 30.5 and got["p2"]["BMI_v1"] is None and got["p2"]["alt_v1"] is None
+
+
+def test_compaction_keeps_the_current_table(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from panelrisk.sources.feed import clean_feed
+    from panelrisk.streaming.feed_ingest import _write_batch, compact
+
+    base = os.path.join(scratch_dir, "feed-compact", "table")
+    feed = spark.read.parquet(os.path.join(small_dir, "visit_records.parquet"))
+    first = feed.filter(F.col("record_id") % 2 == 0)
+    second = feed.filter(F.col("record_id") % 2 == 1)
+    write = _write_batch(base)
+    write(first, 0)
+    assert compact(spark, base) == 0
+    write(second, 1)
+    # a late correction of an already compacted record arrives in batch 2
+    late = first.limit(1).withColumn("ingested_at", F.col("ingested_at") + F.expr("INTERVAL 400 DAYS")) \
+        .withColumn("value_text", F.lit("12.5"))
+    write(late, 2)
+    got = {r["record_id"]: r.asDict() for r in read_visit_table(spark, base).collect()}
+    want = {r["record_id"]: r.asDict() for r in clean_feed(feed.unionByName(late)).collect()}
+    assert got == want
+    assert compact(spark, base) == 2
+    assert {r["record_id"]: r.asDict() for r in read_visit_table(spark, base).collect()} == want
