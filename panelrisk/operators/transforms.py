@@ -164,19 +164,31 @@ def percentile_rank(levels: DataFrame, bases=spec.PCT_RANK_BASES, key=spec.ID_CO
     """Average rank of each level among non-null levels, divided by the count of ALL rows.
 
     Ranks come from ``average_rank`` (bucketed prefix counts, no single-task
-    window) per measure; each row's ranks are attached by joining on
-    (measure, value), so a repeated value is ranked once.
+    window) per measure and are joined back on the value, so a repeated
+    value is ranked once and no row ids are needed.
     """
-    n_rows = levels.count()
-    rid = levels.withColumn("_rid", F.monotonically_increasing_id())
-    pieces = ", ".join(f"named_struct('measure', '{b}', 'value', {source(b)})" for b in bases)
-    long = select_sql(rid, ["_rid", f"inline(array({pieces}))"]).filter("value IS NOT NULL")
-    ranks = average_rank(long, ["measure"], "value")
-    ranked = long.join(ranks, ["measure", "value"], "inner")
-    wide = ranked.groupBy("_rid").pivot("measure", list(bases)).agg(F.first("avg_rank"))
-    out = rid.select("_rid", key).join(wide, "_rid", "left")
-    return select_sql(out, [q(key)] + [f"{q(b)} / {dlit(float(n_rows))} AS {q(source_name(b) + '_pct_rank')}"
-                                       for b in bases])
+    sources = [source_name(b) for b in bases]
+    ranked = attach_percentile_ranks(levels, sources, lambda c: f"{c}_pct_rank")
+    return ranked.select(key, *[f"{c}_pct_rank" for c in sources])
+
+
+def attach_percentile_ranks(frame: DataFrame, columns, name_of) -> DataFrame:
+    """Add ``name_of(c)`` = average rank of ``c`` among non-null values / count of all rows.
+
+    Each column's distinct values are ranked with bucketed prefix counts and
+    joined back on the value: no row ids and no single-task window.  A rank
+    table with few values (a hot value) is small and is broadcast by
+    adaptive execution; a table of mostly distinct values joins as a normal
+    shuffle without a hot key.
+    """
+    n_rows = frame.count()
+    out = frame
+    for c in columns:
+        vals = frame.select(F.col(f"`{c}`").alias("_v")).filter(F.col("_v").isNotNull())
+        ranks = average_rank(vals, [], "_v").select(
+            F.col("_v").alias(f"_v_{c}"), (F.col("avg_rank") / F.lit(float(n_rows))).alias(name_of(c)))
+        out = out.join(ranks, out[f"`{c}`"] == ranks[f"_v_{c}"], "left").drop(f"_v_{c}")
+    return out
 
 
 def save_statistics(spark, model: dict, names, path: str) -> None:

@@ -168,6 +168,15 @@ def _learned(name: str, frame: DataFrame, model: FeatureModel, fit: bool) -> "Or
     raise KeyError(name)
 
 
+# Columns ranked in the full stack (average-rank percentile over all rows).
+PCT_RANK_SOURCES = ("fib4_proxy", "fibrotest_mean", "liver_stiffness_mean", "total_burden_score",
+                    "comorbidity_burden_score", "alt_visit_mean", "ast_visit_mean", "BMI_visit_mean")
+
+
+def _pct_name(column: str) -> str:
+    return f"{column}_pct_rank"
+
+
 # Columns binned and robust-scaled in the full stack.
 QBIN_SOURCES = (*spec.QBIN_BASES, "fib4_proxy", "total_burden_score")
 ROBUST_SOURCES = (*spec.ROBUST_BASES, "fib4_proxy")
@@ -241,6 +250,9 @@ def build_features(train: DataFrame, families, keep=None, model: FeatureModel |
             elif fam.kind == "expr":
                 feats = _EXPR[name]()
             elif name == "percentile_rank":
+                # ranked after the projections: a join per column, placed here in column order
+                for c in PCT_RANK_SOURCES:
+                    features.setdefault(_pct_name(c), None)
                 continue
             else:
                 feats = _learned(name, frame, model, fit)
@@ -250,5 +262,7 @@ def build_features(train: DataFrame, families, keep=None, model: FeatureModel |
         present = [c for c in frame.columns if c not in new]
         frame = select_sql(frame, [q(c) for c in present] + [f"{v} AS {q(k)}" for k, v in new.items()])
         features.update(new)
+    if "percentile_rank" in order:
+        frame = tr.attach_percentile_ranks(frame, PCT_RANK_SOURCES, _pct_name)
     names = [n for n in features if n not in keep]
     return select_sql(frame, [q(c) for c in keep + names]), names, model
