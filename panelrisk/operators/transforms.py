@@ -175,20 +175,25 @@ def percentile_rank(levels: DataFrame, bases=spec.PCT_RANK_BASES, key=spec.ID_CO
 def attach_percentile_ranks(frame: DataFrame, columns, name_of) -> DataFrame:
     """Add ``name_of(c)`` = average rank of ``c`` among non-null values / count of all rows.
 
-    Each column's distinct values are ranked with bucketed prefix counts and
-    joined back on the value: no row ids and no single-task window.  A rank
-    table with few values (a hot value) is small and is broadcast by
-    adaptive execution; a table of mostly distinct values joins as a normal
-    shuffle without a hot key.
+    Each column's distinct values are ranked with bucketed prefix counts
+    (no row ids, no single-task window).  The ranks are attached to the
+    narrow table of distinct value tuples of ``columns`` first, and the wide
+    frame is joined back once, null-safe on those values (equal values have
+    equal ranks), so the wide rows are shuffled a single time.  A rank table
+    with few values (a hot value) is small and is broadcast by adaptive
+    execution.
     """
+    columns = list(columns)
     n_rows = frame.count()
-    out = frame
-    for c in columns:
+    keys = [f"_k{i}" for i in range(len(columns))]
+    tuples = frame.select(*[F.col(f"`{c}`").alias(k) for c, k in zip(columns, keys)]).distinct()
+    for c, k in zip(columns, keys):
         vals = frame.select(F.col(f"`{c}`").alias("_v")).filter(F.col("_v").isNotNull())
         ranks = average_rank(vals, [], "_v").select(
-            F.col("_v").alias(f"_v_{c}"), (F.col("avg_rank") / F.lit(float(n_rows))).alias(name_of(c)))
-        out = out.join(ranks, out[f"`{c}`"] == ranks[f"_v_{c}"], "left").drop(f"_v_{c}")
-    return out
+            F.col("_v").alias(k), (F.col("avg_rank") / F.lit(float(n_rows))).alias(name_of(c)))
+        tuples = tuples.join(ranks, k, "left")
+    cond = [frame[f"`{c}`"].eqNullSafe(tuples[k]) for c, k in zip(columns, keys)]
+    return frame.join(tuples, cond, "left").drop(*keys)
 
 
 def save_statistics(spark, model: dict, names, path: str) -> None:

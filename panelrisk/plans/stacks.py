@@ -263,6 +263,7 @@ def build_features(train: DataFrame, families, keep=None, model: FeatureModel |
         frame = select_sql(frame, [q(c) for c in present] + [f"{v} AS {q(k)}" for k, v in new.items()])
         features.update(new)
     if "percentile_rank" in order:
-        frame = tr.attach_percentile_ranks(frame, PCT_RANK_SOURCES, _pct_name)
+        # the ranks read the projected stack once per ranked column: checkpoint it first
+        frame = tr.attach_percentile_ranks(materialize_table(frame), PCT_RANK_SOURCES, _pct_name)
     names = [n for n in features if n not in keep]
     return select_sql(frame, [q(c) for c in keep + names]), names, model
