@@ -183,15 +183,21 @@ def attach_percentile_ranks(frame: DataFrame, columns, name_of) -> DataFrame:
     with few values (a hot value) is small and is broadcast by adaptive
     execution.
     """
+    from panelrisk.sources.tables import materialize
+
     columns = list(columns)
     n_rows = frame.count()
     keys = [f"_k{i}" for i in range(len(columns))]
     tuples = frame.select(*[F.col(f"`{c}`").alias(k) for c, k in zip(columns, keys)]).distinct()
-    for c, k in zip(columns, keys):
-        vals = frame.select(F.col(f"`{c}`").alias("_v")).filter(F.col("_v").isNotNull())
-        ranks = average_rank(vals, [], "_v").select(
+    # all columns ranked in one pass over (column index, value) cells, kept once for the joins
+    cells = frame.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_m"), F.col(f"`{c}`").cast("double").alias("_v")) for i, c in enumerate(columns)]))) \
+        .filter(F.col("_v").isNotNull())
+    ranks = materialize(average_rank(cells, ["_m"], "_v").select("_m", "_v", "avg_rank"))
+    for i, (c, k) in enumerate(zip(columns, keys)):
+        r = ranks.filter(F.col("_m") == i).select(
             F.col("_v").alias(k), (F.col("avg_rank") / F.lit(float(n_rows))).alias(name_of(c)))
-        tuples = tuples.join(ranks, k, "left")
+        tuples = tuples.join(r, k, "left")
     cond = [frame[f"`{c}`"].eqNullSafe(tuples[k]) for c, k in zip(columns, keys)]
     return frame.join(tuples, cond, "left").drop(*keys)
 
