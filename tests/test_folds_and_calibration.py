@@ -142,3 +142,15 @@ def test_training_frame_reports_null_label_exclusions(spark, sf_dir):
     clean = jobs.clean_outcomes(jobs._train(spark, sf_dir))
     assert excluded["death"] == clean.filter("death IS NULL").count()
     assert excluded["hepatic"] == clean.filter("evenements_hepatiques_majeurs IS NULL").count()
+
+
+def test_full_stack_shape_and_rank_columns(spark, odd_dir):
+    from panelrisk.plans import stacks
+
+    raw = spark.read.parquet(f"{odd_dir}/cohort_train.parquet")
+    frame, names, _ = stacks.build_features(raw, list(stacks.FAMILIES), materialize=True)
+    assert len(names) == 428 and len(frame.columns) == len(raw.columns) + 428
+    assert frame.count() == raw.count()
+    ranked = jobs.percentile_rank(spark, odd_dir)
+    key = ["patient_id_anon", "alt_visit_mean_pct_rank", "BMI_visit_mean_pct_rank"]
+    assert sorted(map(tuple, frame.select(*key).collect())) == sorted(map(tuple, ranked.select(*key).collect()))
