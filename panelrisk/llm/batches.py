@@ -7,11 +7,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.sources.tables import shared_folder
 
+BROADCAST_BYTES = 64 << 20
+
 
 def strings(batch: pa.RecordBatch | pa.Table, column: str) -> list[bytes | None]:
     """A text or binary column as UTF-8 bytes, nulls as None."""
@@ -77,3 +79,13 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = os.path.join(shared_folder(spark, purpose), "table")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def looked_up(df: DataFrame, purpose: str, row_bytes: Column | int = 16) -> DataFrame:
+    """A table to join with texts: written once, measured, and broadcast if it is small enough, so that the texts stay where they are.
+
+    ``row_bytes`` is the size of a row.  A table beyond ``BROADCAST_BYTES`` is joined by a shuffle of both sides.
+    """
+    table = written(df, purpose)
+    size = table.agg(F.sum(row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import map_groups, numbers, strings, text_bytes, written
+from panelrisk.llm.batches import looked_up, map_groups, numbers, strings, text_bytes, written
 from panelrisk.llm.components import connected_components
 from panelrisk.llm.hashing import SHINGLE_WORDS, set_digest, shingle_set
 
@@ -89,8 +89,8 @@ def _profile(id_column: str, text_column: str, words: int, fragments: int):
     return run
 
 
-def _shared_counts(table: pa.Table) -> pa.RecordBatch:
-    """Of one fragment: how many of its n-grams each set has in common with any different set."""
+def _shared_counts(table: pa.Table, ranges: int) -> pa.RecordBatch:
+    """Of one fragment: how many of its n-grams each set has in common with any different set, packed by ranges of keys."""
     hashes, keys = [], []
     for rest, owner, present in zip(strings(table, "rests"), strings(table, "owners"), table.column("keys").to_pylist(), strict=True):
         wide = np.zeros((len(rest) // 5, 8), np.uint8)
@@ -109,8 +109,21 @@ def _shared_counts(table: pa.Table) -> pa.RecordBatch:
     order = np.lexsort((h, k))
     k, h = k[order], h[order]
     k = k[np.r_[True, (h[1:] != h[:-1]) | (k[1:] != k[:-1])]] if len(k) else k  # copies in other batches count once
-    key, count = np.unique(k, return_counts=True)
-    return pa.RecordBatch.from_pydict({"key": pa.array(key, pa.int64()), "shared": pa.array(count, pa.int64())})
+    first = np.flatnonzero(np.r_[True, k[1:] != k[:-1]]) if len(k) else np.zeros(0, np.int64)
+    key, count = k[first], np.diff(first, append=len(k))
+    cuts = np.searchsorted(key, np.linspace(-2.0**63, 2.0**63, ranges, endpoint=False)[1:].astype(np.int64))
+    return pa.RecordBatch.from_pydict({"range": pa.array(range(ranges), pa.int32()), "keys": pa.array([x.tobytes() for x in np.split(key, cuts)], pa.binary()),
+                                       "counts": pa.array([x.tobytes() for x in np.split(count, cuts)], pa.binary())})
+
+
+def _sum_counts(table: pa.Table) -> pa.RecordBatch:
+    """Of one range of keys: the counts of all fragments summed per set."""
+    key = np.frombuffer(b"".join(strings(table, "keys")), np.int64)
+    count = np.frombuffer(b"".join(strings(table, "counts")), np.int64)
+    order = np.argsort(key, kind="stable")
+    key, count = key[order], count[order]
+    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
+    return pa.RecordBatch.from_pydict({"key": key[first], "shared": np.add.reduceat(count, first) if len(key) else count})
 
 
 def _postings(text_column: str, words: int, fragments: int):
@@ -227,12 +240,14 @@ def similar_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
              .select(F.col("r.ids").alias("doc_id"), F.col("r.keys").alias("key"), F.col("r.sizes").alias("n"), F.col("r.firsts").alias("first")))
     sets = sizes.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("first").alias("first"))
 
-    shared = map_groups(profile.where("fragment >= 0"), ["fragment"], fragments, _shared_counts, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
+    counts = map_groups(profile.where("fragment >= 0"), ["fragment"], fragments, lambda t, n=fragments: _shared_counts(t, n), "range int, keys binary, counts binary")
+    shared = map_groups(counts, ["range"], fragments, _sum_counts, "key long, shared long")
     # of the n-grams in the first part, all but n - needed must be shared
     missing = F.expr(f"n - ceil(n * {percent} / 100)")
     hopeful = written(sets.join(shared, "key", "left").where(F.coalesce("shared", F.lit(0)) >= F.col("first") - missing).select("key", "doc_id", "n"), "ngram-hopeful")
 
-    postings = rows.join(hopeful.where("doc_id is not null").select("doc_id", "key"), "doc_id").select("key", "text")
+    wanted = looked_up(hopeful.where("doc_id is not null").select("doc_id", "key"), "ngram-wanted")
+    postings = rows.join(wanted, "doc_id").select("key", "text")
     grams = hopeful.agg(F.sum("n")).first()[0] or 0
     fragments = max(1, math.ceil(grams / FRAGMENT_POSTINGS))
     found = map_groups(postings.mapInArrow(_postings("text", words, fragments), "fragment int, keys array<long>, hashes binary, owners binary"),
