@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import written
+from panelrisk.llm.batches import looked_up, written
 from panelrisk.llm.decontamination import remove_contaminated
 from panelrisk.llm.language_id import UNKNOWN, identify_language, train
 from panelrisk.llm.line_dedup import remove_repeated_lines
@@ -37,7 +37,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    extra = similar_text_groups(docs).where("component_id != doc_id").select("doc_id").distinct()
+    extra = looked_up(similar_text_groups(docs).where("component_id != doc_id").select("doc_id").distinct(), "near-duplicates")
     return docs.join(extra, "doc_id", "left_anti").select(COLUMNS)
 
 

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelrisk.llm.batches import looked_up
+
 SHINGLE_WORDS = 5
 BROADCAST_ROWS = 1_000_000
 
@@ -92,6 +94,7 @@ def contained(texts: DataFrame, items: DataFrame, threshold: float = 0.75, miss:
     log_bins = F.least(F.ceil(F.log2(F.size("s"))).cast("int") + extra, F.lit(62))
     sketch = sorted_.select("id", "start", F.explode(bin_minima(F.col("s"), F.greatest(log_bins, F.lit(1)))).alias("shingle"))
     found = sketch.join(index, "shingle").select("id", "start", "item").distinct()
+    found = looked_up(found, "contained", 256)
 
     check = windows(texts.join(found, "id")).join(small(items, total), "item")
     part = F.slice("s", F.col("start") + 1, F.lit(window)) if window else F.col("s")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import numbers, strings, written
+from panelrisk.llm.batches import looked_up, strings, written
 from panelrisk.llm.hashing import mix, sequence_hashes, string_hashes
 
 ROLLING_LINES = 2
@@ -69,6 +69,7 @@ def repeated_line_chunks(rows: DataFrame, mean_lines: int = MEAN_LINES) -> DataF
                                                   "start": pa.array([x["start"] for x in found], pa.int64()), "end": pa.array([x["end"] for x in found], pa.int64()),
                                                   "chunk": pa.array([text[x["start"]:x["end"]].removesuffix(b"\n") for x in found], pa.binary())})
 
+    wanted = looked_up(wanted, "lines-wanted", 16 + 24 * F.size("chunks"))
     texts = written(rows.join(wanted, "row").select("row", "text", "chunks").mapInArrow(cut_out, "row long, hash long, start long, end long, chunk binary").distinct(), "line-repeats")
     kept = texts.join(first, ["hash", "row", "start"]).select("hash", F.col("row").alias("kept_row"), F.col("start").alias("kept_start"), F.col("chunk").alias("kept"))
     cuts = texts.join(kept, "hash").where("chunk = kept and not (row = kept_row and start = kept_start)")
@@ -103,5 +104,6 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
             columns[at] = pa.array(texts, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())], [*names, "lines_removed"])
 
-    joined = keyed.join(cuts.select(F.col("row").alias("_row"), F.col("cuts").alias("_cuts")), "_row", "left")
+    cuts = looked_up(cuts.select(F.col("row").alias("_row"), F.col("cuts").alias("_cuts")), "line-cuts", 16 + 16 * F.size("_cuts"))
+    joined = keyed.join(cuts, "_row", "left")
     return joined.select(*names, "_cuts").mapInArrow(clean, docs.withColumn("lines_removed", F.lit(0).cast("long")).schema)

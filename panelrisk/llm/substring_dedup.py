@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import map_groups, numbers, strings, text_bytes, written
+from panelrisk.llm.batches import looked_up, map_groups, numbers, strings, text_bytes, written
 from panelrisk.llm.hashing import mix, string_hashes
 
 LENGTH = 200
@@ -152,7 +152,7 @@ def _covered(ranges: list[bytes], length: int) -> np.ndarray:
 
 
 def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LENGTH) -> DataFrame:
-    """For each distinct text with repeats: ``key`` (``xxhash64`` of the text) and ``ranges`` of repeated window starts."""
+    """For each distinct text with repeats: ``key`` (``xxhash64`` of the text) and ``spans``, the maximal runs of repeated bytes."""
     gram = min(GRAM, length)
     rows = docs.select(F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text")).where(F.octet_length("text") >= length)
     fragments = max(1, math.ceil(text_bytes(rows, "text") / (length - gram + 2) * 2 / FRAGMENT_ROWS))
@@ -190,10 +190,18 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
             if found:
                 yield _pack(np.concatenate(found), np.fromiter(texts, np.int64, len(texts)), "window", fragments)
 
+    asked = looked_up(asked, "substring-asked", 16 + F.aggregate("ranges", F.lit(0), lambda a, x: a + F.octet_length(x)))
     texts = rows.join(asked, "key").mapInArrow(find_windows, packed)
     # a text may come from several tasks; equal places of equal texts are one
     second = map_groups(texts, ["fragment"], fragments, _refine_windows, ranges)
-    return first.select("key", "ranges").unionByName(second.select("key", "ranges")).groupBy("key").agg(F.collect_list("ranges").alias("ranges"))
+    both = first.select("key", "ranges").unionByName(second.select("key", "ranges")).groupBy("key").agg(F.collect_list("ranges").alias("ranges"))
+
+    def merge(batches):
+        for batch in batches:
+            spans = [_covered(parts, length).tolist() for parts in batch.column("ranges").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(spans, pa.list_(pa.list_(pa.int64())))], ["key", "spans"])
+
+    return both.mapInArrow(merge, "key long, spans array<array<long>>").where("size(spans) > 0")
 
 
 def remove_repeated_substrings(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH) -> DataFrame:
@@ -201,13 +209,13 @@ def remove_repeated_substrings(docs: DataFrame, id_column: str = "doc_id", text_
     docs = docs.drop("kept", "spans")
     names = docs.columns
     keyed = docs.withColumn("_key", F.xxhash64(text_column))
-    spans = repeated_spans(docs, text_column, length)
+    spans = looked_up(repeated_spans(docs, text_column, length).select(F.col("key").alias("_key"), F.col("spans").alias("_spans")), "substring-spans", 16 + 40 * F.size("_spans"))
 
     def cut(batches):
         for batch in batches:
             kept, removed = [], []
-            for text, ranges in zip(strings(batch, text_column), batch.column("_ranges").to_pylist(), strict=True):
-                runs = _covered(ranges or [], length).tolist()
+            for text, runs in zip(strings(batch, text_column), batch.column("_spans").to_pylist(), strict=True):
+                runs = runs or []
                 edges = [0, *(x for run in runs for x in run), len(text or b"")]
                 kept.append(b"".join((text or b"")[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 removed.append(runs)
@@ -215,4 +223,4 @@ def remove_repeated_substrings(docs: DataFrame, id_column: str = "doc_id", text_
                                              [*names, "kept", "spans"])
 
     schema = docs.withColumns({"kept": F.lit(None).cast("binary"), "spans": F.lit(None).cast("array<array<long>>")}).schema
-    return keyed.join(spans.select(F.col("key").alias("_key"), F.col("ranges").alias("_ranges")), "_key", "left").select(*names, "_ranges").mapInArrow(cut, schema)
+    return keyed.join(spans, "_key", "left").select(*names, "_spans").mapInArrow(cut, schema)
