@@ -558,7 +558,7 @@ def visit_feed_ingest(spark: SparkSession, d: str, table_path: str | None = None
     from panelrisk.streaming.feed_ingest import read_visit_table, start_ingest
 
     base = table_path or shared_folder(spark, "visit-feed")
-    query = start_ingest(spark, d, f"{base}/table", f"{base}/checkpoint", file_pattern="visit_records.parquet")
+    query = start_ingest(spark, d, f"{base}/table", f"{base}/checkpoint", table="visit_records.parquet")
     query.awaitTermination()
     return read_visit_table(spark, f"{base}/table")
 

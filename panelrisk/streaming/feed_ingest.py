@@ -48,19 +48,20 @@ def _write_batch(table_path: str):
 
 def start_ingest(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
                  files_per_trigger: int | None = None, available_now: bool = True,
-                 file_pattern: str | None = None):
+                 table: str | None = None):
     """Start the streaming ingest from Parquet files in the folder ``source_path``.
 
-    ``file_pattern`` (a glob on file names, e.g. ``visit_records*.parquet``)
-    picks the feed's files when the folder holds other tables too.
+    ``table`` names the feed's file or folder of part files when the source
+    folder holds other tables too.
 
     ``available_now`` processes everything present and stops (scheduled
     runs); pass ``False`` for a continuously running query.  Returns the
     ``StreamingQuery``.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
+    if table:
+        # a glob with one match lets the stream read a single file as well as a folder
+        source_path = f"{source_path.rstrip('/')}/{table[:-1]}[{table[-1]}]"
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(source_path)

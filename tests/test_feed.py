@@ -15,7 +15,7 @@ SQL = os.path.join(os.path.dirname(sources_pkg.__file__), "feed_latest_version.s
 
 def _run(spark, source, base):
     q = start_ingest(spark, source, os.path.join(base, "table"), os.path.join(base, "ckpt"),
-                     file_pattern="visit_records.parquet")
+                     table="visit_records.parquet")
     q.awaitTermination()
     return read_visit_table(spark, os.path.join(base, "table"))
 
@@ -97,3 +97,12 @@ def test_compaction_keeps_the_current_table(spark, small_dir, scratch_dir):
     assert got == want
     assert compact(spark, base) == 2
     assert {r["record_id"]: r.asDict() for r in read_visit_table(spark, base).collect()} == want
+
+
+def test_feed_stored_as_a_folder_of_part_files(spark, small_dir, scratch_dir):
+    source = os.path.join(scratch_dir, "feed-folder")
+    feed = spark.read.parquet(os.path.join(small_dir, "visit_records.parquet"))
+    feed.repartition(3).write.parquet(os.path.join(source, "visit_records.parquet"))
+    first = _run(spark, source, os.path.join(scratch_dir, "feed-folder-out")).count()
+    assert first == feed.select("record_id").distinct().count()
+    assert _run(spark, source, os.path.join(scratch_dir, "feed-folder-out")).count() == first
