@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,16 @@ def numbers(batch: pa.RecordBatch | pa.Table, column: str, kind=np.int64) -> np.
     return np.asarray(values.to_numpy(zero_copy_only=False)).astype(kind, copy=False)
 
 
+def text_slices(batch: pa.RecordBatch, column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """A batch cut into slices with about ``size`` bytes of text each; a longer text comes alone or last."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + size)))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Tables of the rows that are equal in ``keys``, from batches in which such rows are neighbours.
 

@@ -8,6 +8,7 @@ functions are pure: equal content gives equal hashes in every task and run.
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 
 import numpy as np
 
@@ -17,6 +18,7 @@ _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _IS_WORD = bytes(0 if c == 0x20 or 0x09 <= c <= 0x0D else 1 for c in range(256))
 _BLOCK = 1 << 22
+_ROUNDS = 64  # of eight bytes each; a longer string's rest is hashed in one go
 _KEEP = np.array([2 ** (8 * k) - 1 for k in range(9)], np.uint64)  # masks for the first k bytes
 _PLACE = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -32,12 +34,14 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def string_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """One hash for each given string ``data[start:start + length]``, eight bytes at a time."""
+    """One hash for each given string ``data[start:start + length]``, of all strings together eight bytes at a time."""
     padded = data + bytes(8)
     eight = np.ndarray((len(data) + 1,), "<u8", padded, 0, (1,))
     h = lengths.astype(np.uint64) * _PLACE[60]
     todo, at, left = None, starts, lengths
-    while len(at):
+    for _ in range(_ROUNDS):
+        if not len(at):
+            break
         part = eight[at] & _KEEP[np.minimum(left, 8)]
         if todo is None:
             h = mix(h ^ part)
@@ -46,6 +50,9 @@ def string_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.nd
         more = np.flatnonzero(left > 8)
         todo = more if todo is None else todo[more]
         at, left = at[more] + 8, left[more] - 8
+    if len(at):
+        rest = b"".join(blake2b(data[a:a + n], digest_size=8).digest() for a, n in zip(at.tolist(), left.tolist(), strict=True))
+        h[todo] = mix(h[todo] * _PLACE[61] ^ np.frombuffer(rest, "<u8"))
     return h
 
 

@@ -14,30 +14,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import looked_up, strings, written
+from panelrisk.llm.batches import looked_up, strings, text_slices, written
 from panelrisk.llm.hashing import mix, sequence_hashes, string_hashes
 
 ROLLING_LINES = 2
 MEAN_LINES = 4
 
 
-def line_chunks(text: bytes, mean_lines: int = MEAN_LINES, rolling: int = ROLLING_LINES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end, hash and line count of each chunk; a chunk includes its last line's end mark."""
-    starts = np.r_[0, np.flatnonzero(np.frombuffer(text, np.uint8) == 10) + 1]
-    starts = starts[starts < len(text)]
+def line_chunks(texts: list[bytes], mean_lines: int = MEAN_LINES, rolling: int = ROLLING_LINES) -> tuple[np.ndarray, ...]:
+    """The chunks of several texts: text number, start, end, hash and line count; a chunk includes its last line's end mark."""
+    data = b"".join(texts)
+    begin = np.cumsum([0, *map(len, texts)])
+    byte = np.frombuffer(data, np.uint8)
+    starts = np.union1d(begin, np.flatnonzero(byte == 10) + 1)[:-1]  # the last one is the end of the data
     if not len(starts):
-        return starts, starts, starts.astype(np.uint64), starts
-    ends = np.append(starts[1:], len(text))
-    lengths = ends - starts - (np.frombuffer(text, np.uint8)[ends - 1] == 10)  # the last line may lack its end mark
-    lines = string_hashes(text, starts, lengths)
+        return (starts,) * 5
+    ends = np.append(starts[1:], len(data))
+    lines = string_hashes(data, starts, ends - starts - (byte[ends - 1] == 10))  # a text's last line may lack its end mark
+    owner = np.searchsorted(begin, starts, side="right") - 1
+    number = np.arange(len(lines))
+    opens = np.r_[True, owner[1:] != owner[:-1]]
+    before = number - number[opens][np.cumsum(opens) - 1]  # lines of the same text before each line
     cut = np.zeros(len(lines), bool)
     if len(lines) >= rolling:
         cut[rolling - 1:] = sequence_hashes(lines, rolling) % np.uint64(mean_lines) == 0
-    first = np.flatnonzero(np.r_[True, cut[:-1]])
+    first = np.flatnonzero(opens | np.r_[False, (cut & (before >= rolling - 1))[:-1]])
     count = np.diff(first, append=len(lines))
-    place = np.arange(len(lines)) - np.repeat(first, count)
+    place = number - np.repeat(first, count)
     hashes = mix(np.add.reduceat(mix(lines + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), first))
-    return starts[first], ends[first + count - 1], hashes, count
+    text = owner[first]
+    return text, starts[first] - begin[text], ends[first + count - 1] - begin[text], hashes, count
+
+
+def _cut_out(batches):
+    """The bytes of the wanted chunks of each text, without the last line's end mark."""
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            rows = [(row, x["hash"], x["start"], x["end"], text[x["start"]:x["end"]].removesuffix(b"\n"))
+                    for row, text, found in zip(part.column("row").to_pylist(), strings(part, "text"), part.column("chunks").to_pylist(), strict=True) for x in found]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [*[pa.int64()] * 4, pa.binary()], strict=True)],
+                                             ["row", "hash", "start", "end", "chunk"])
 
 
 def repeated_line_chunks(rows: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
@@ -48,31 +64,30 @@ def repeated_line_chunks(rows: DataFrame, mean_lines: int = MEAN_LINES) -> DataF
 
     def chunk(batches):
         for batch in batches:
-            for row, doc, text in zip(batch.column("row").to_pylist(), batch.column("id").to_pylist(), strings(batch, "text"), strict=True):
-                start, end, h, count = line_chunks(text or b"", mean_lines)
+            for part in text_slices(batch, "text"):
+                text, start, end, h, count = line_chunks([x or b"" for x in strings(part, "text")], mean_lines)
                 many = count > 1
                 if many.any():
-                    n = int(many.sum())
-                    yield pa.RecordBatch.from_pydict({"row": pa.array([row] * n, pa.int64()), "id": pa.array([doc] * n, pa.int64()), "hash": h[many].view(np.int64),
-                                                      "start": start[many].astype(np.int64), "end": end[many].astype(np.int64)})
-
-    chunks = written(rows.mapInArrow(chunk, "row long, id long, hash long, start long, end long").distinct(), "line-chunks")
-    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "start")
-    first = chunks.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first.row", "first.start")
-    again = chunks.join(first.select("hash"), "hash").select("row", "hash", "start", "end")
-    wanted = again.groupBy("row").agg(F.collect_list(F.struct("hash", "start", "end")).alias("chunks"))
-
-    def cut_out(batches):
-        for batch in batches:
-            for row, text, found in zip(batch.column("row").to_pylist(), strings(batch, "text"), batch.column("chunks").to_pylist(), strict=True):
-                yield pa.RecordBatch.from_pydict({"row": pa.array([row] * len(found), pa.int64()), "hash": pa.array([x["hash"] for x in found], pa.int64()),
-                                                  "start": pa.array([x["start"] for x in found], pa.int64()), "end": pa.array([x["end"] for x in found], pa.int64()),
-                                                  "chunk": pa.array([text[x["start"]:x["end"]].removesuffix(b"\n") for x in found], pa.binary())})
-
-    wanted = looked_up(wanted, "lines-wanted", 16 + 24 * F.size("chunks"))
-    texts = written(rows.join(wanted, "row").select("row", "text", "chunks").mapInArrow(cut_out, "row long, hash long, start long, end long, chunk binary").distinct(), "line-repeats")
-    kept = texts.join(first, ["hash", "row", "start"]).select("hash", F.col("row").alias("kept_row"), F.col("start").alias("kept_start"), F.col("chunk").alias("kept"))
-    cuts = texts.join(kept, "hash").where("chunk = kept and not (row = kept_row and start = kept_start)")
+                    own = part.select(["row", "id"]).take(pa.array(text[many]))
+                    yield pa.RecordBatch.from_arrays([*own.columns, *(pa.array(x[many].astype(np.int64)) for x in (h.view(np.int64), start, end))],
+                                                     ["row", "id", "hash", "start", "end"])
+
+    chunks = written(rows.mapInArrow(chunk, "row long, id long, hash long, start long, end long"), "line-chunks")
+    repeated = looked_up(chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "line-hashes", 8)
+    again = chunks.join(repeated, "hash")
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "start", "end")
+    first = written(again.groupBy("hash").agg(F.min(place).alias("first")).select("hash", "first.row", "first.start", "first.end"), "line-firsts")
+
+    def texts_of(wanted: DataFrame, purpose: str) -> DataFrame:
+        wanted = wanted.groupBy("row").agg(F.collect_set(F.struct("hash", "start", "end")).alias("chunks"))
+        wanted = looked_up(wanted, purpose, 16 + 24 * F.size("chunks"))
+        return rows.join(wanted, "row").select("row", "text", "chunks").mapInArrow(_cut_out, "row long, hash long, start long, end long, chunk binary")
+
+    # rows that agree in id and text bring the same chunk several times
+    kept = texts_of(first, "lines-first").dropDuplicates(["hash"]).select("hash", F.col("chunk").alias("kept"))
+    kept = looked_up(kept, "lines-kept", 16 + F.octet_length("kept"))
+    others = again.join(first, ["hash", "row", "start"], "left_anti")
+    cuts = texts_of(others, "lines-again").join(kept, "hash").where("chunk = kept")
     return cuts.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
 
 

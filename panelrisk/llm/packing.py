@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import map_groups, numbers, written
+from panelrisk.llm.batches import map_groups, numbers, text_slices, written
 
 GROUP_PIECES = 16_384
 _CACHED_WORDS = 1_000_000
@@ -106,16 +106,6 @@ class WordTokenizer:
         return out
 
 
-def _slices(texts: pa.Array, size: int = 4 << 20):
-    """An array cut into slices of about ``size`` bytes of text."""
-    total = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + size)))
-        yield texts.slice(at, end - at)
-        at = end
-
-
 def tokenised_pieces(docs: DataFrame, vocabulary: str, piece_tokens: int, end_token: int = 0, id_column: str = "doc_id",
                      text_column: str = "text", with_ids: bool = False) -> DataFrame:
     """Token pieces of each document: ``doc_id, piece, start, length, ids_crc32`` and, if asked for, ``ids``.
@@ -132,8 +122,7 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, piece_tokens: int, end_to
         tokenizer = WordTokenizer(definition.value)
         for batch in batches:
             rows = []
-            texts = batch.column("text").fill_null("")
-            encoded = (ids for part in _slices(texts) for ids in tokenizer.encode_all(part))
+            encoded = (ids for part in text_slices(batch, "text") for ids in tokenizer.encode_all(part.column("text").fill_null("")))
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
                 ids = np.append(ids, np.uint32(end_token)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), piece_tokens)):

@@ -16,7 +16,7 @@ from panelrisk.llm.decontamination import benchmark_overlaps, remove_contaminate
 from panelrisk.llm.html_text import extract_main_text, main_text
 from panelrisk.llm.language_id import identify_language, train
 from panelrisk.llm.licenses import scan_licenses
-from panelrisk.llm.line_dedup import remove_repeated_lines
+from panelrisk.llm.line_dedup import line_chunks, remove_repeated_lines
 from panelrisk.llm.ngram_join import similar_text_groups
 from panelrisk.llm.packing import Capacity, best_fit, pack_documents
 from panelrisk.llm.substring_dedup import remove_repeated_substrings
@@ -79,6 +79,15 @@ def test_repeated_substrings_match_a_count_of_all_strings(spark, texts):
     assert got == want
 
 
+def test_line_chunks_do_not_depend_on_neighbouring_texts():
+    texts = [b"", b"one line", b"\n\n", b"".join(b"line %d\n" % k for k in range(50)), b"x" * 5000 + b"\ny\nz", b"", b"a\nb\nc\nd\ne\nf", b""]
+    together = list(zip(*(x.tolist() for x in line_chunks(texts)), strict=True))
+    alone = [(k, *x[1:]) for k, text in enumerate(texts) for x in zip(*(x.tolist() for x in line_chunks([text])), strict=True)]
+    assert together == alone
+    for k, text in enumerate(texts):
+        assert b"".join(text[a:b] for t, a, b, *_ in together if t == k) == text
+
+
 def test_repeated_lines_keep_the_first_copy(spark):
     block = "".join(f"line {k} of a passage made up for this test\n" for k in range(30))
     rows = [(1, "start\n" + block + "end", "a", 1), (2, "other\nlines\n" + block + "last", "b", 2), (3, "end\n", "c", 3), (4, None, "d", 4), (5, "", "e", 5), (6, "end", "f", 6)]
