@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import strings
+from panelrisk.llm.batches import looked_up, strings
 
 UNKNOWN = "und"
 _BLOCK = 1 << 20
@@ -55,14 +55,17 @@ def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
           texts_per_language: int = 1000, max_classes: int = 128, max_contexts: int = 8192) -> ContextModel:
     """Learn a model from labelled rows; rows with a null text or language teach nothing.
 
-    At most ``texts_per_language`` rows are used, chosen by a hash of their id.  Their whole texts are
+    At most ``texts_per_language`` rows of each language are used, chosen by a hash of their id and text.  Their whole texts are
     counted on the executors; the driver receives counts of four-byte strings only.  ``max_classes`` and
     ``max_contexts`` (of three bytes, the most frequent ones) bound the size of the model.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    sample = (labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
-              .where("lang is not null and text is not null").withColumn("k", F.row_number().over(order))
-              .where(F.col("k") <= texts_per_language).select("lang", "text"))
+    rows = (labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
+            .where("lang is not null and text is not null").withColumn("h", F.xxhash64("id", "text")))
+    sizes = looked_up(rows.groupBy("lang").agg(F.count("*").alias("size")), "language-sizes", 64)
+    # hashes are spread evenly: twice the share wanted holds the lowest ones, and no other text has to move
+    low = rows.join(sizes, "lang").where(F.col("h") / 2.0**64 + 0.5 <= 2.0 * texts_per_language / F.col("size"))
+    order = Window.partitionBy("lang").orderBy("h", "id")
+    sample = low.withColumn("k", F.row_number().over(order)).where(F.col("k") <= texts_per_language).select("lang", "text")
 
     def count(batches):
         for batch in batches:
