@@ -293,7 +293,7 @@ def worst_subgroups(summary: DataFrame) -> DataFrame:
 
 
 def shared_axes(summary: DataFrame) -> DataFrame:
-    """Axes among every target's three worst false-negative and false-positive levels."""
+    """Axes among the three worst false-negative and false-positive levels of both outcomes; none if one has no rows."""
     base = summary.filter(F.col("row_count") >= 20)
     parts = []
     for rate, count in (("hard_fn_rate", "positive_count"), ("hard_fp_rate", "negative_count")):
@@ -301,9 +301,8 @@ def shared_axes(summary: DataFrame) -> DataFrame:
         parts.append(top_k(df, ["target"], [F.col(rate).desc(), F.col(count).desc(), F.col("subgroup"),
                                             F.col("level")], 3).select("target", "subgroup"))
     axes = parts[0].unionByName(parts[1]).distinct()
-    n_targets = summary.select("target").distinct().count()
     return axes.groupBy("subgroup").agg(F.count(F.lit(1)).alias("_n")).filter(
-        F.col("_n") == n_targets).select("subgroup").orderBy("subgroup")
+        F.col("_n") == len(spec.SUBMISSION_COLUMNS)).select("subgroup").orderBy("subgroup")
 
 
 def subgroup_rates_top(summary: DataFrame) -> DataFrame:

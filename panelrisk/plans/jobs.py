@@ -24,7 +24,7 @@ from panelrisk.plans import stacks
 from panelrisk.sources.cohort import clean_outcomes, clean_patients, labelled_outcomes
 from panelrisk.sources.predictions import latest_predictions, oof_scores, test_scores
 from panelrisk.sources.tables import materialize as persist_table
-from panelrisk.sources.tables import read_table
+from panelrisk.sources.tables import read_table, shared_folder
 
 ID = spec.ID_COLUMN
 
@@ -56,10 +56,9 @@ def scored_oof(spark, d, runs=None, materialize: bool = False) -> DataFrame:
 # ------------------------------------------------------------ quality
 
 def schema_audit(spark: SparkSession, d: str, out_path: str | None = None) -> DataFrame:
-    """One-row audit of the training export; with ``out_path`` also written as one JSON document."""
-    audit = qa.schema_audit(_train(spark, d))
-    if out_path:
-        audit.coalesce(1).write.mode("overwrite").json(out_path)
+    """One-row audit of the training export, also written as one JSON document to ``out_path`` or a fresh shared folder."""
+    audit = persist_table(qa.schema_audit(_train(spark, d)))
+    audit.coalesce(1).write.mode("overwrite").json(out_path or shared_folder(spark, "schema-audit"))
     return audit
 
 
@@ -149,13 +148,12 @@ def log_transform(spark: SparkSession, d: str) -> DataFrame:
 def _winsorize(spark, d, exact, model_path=None):
     levels = _levels(spark, d, spec.LOG_WINSOR_BASES)
     model = tr.winsorize_fit(levels, exact=exact)
-    if model_path:
-        tr.save_statistics(spark, model, ("p01", "p99"), model_path)
+    tr.save_statistics(spark, model, ("p01", "p99"), model_path or shared_folder(spark, "winsorize-cut-points"))
     return vi.apply_family(levels, tr.winsorize_transform(model), [ID])
 
 
 def winsorize(spark: SparkSession, d: str, model_path: str | None = None) -> DataFrame:
-    """Winsorized levels; with ``model_path`` the learned cut points are kept for the scoring table."""
+    """Winsorized levels; the learned cut points are kept in ``model_path`` or a fresh shared folder."""
     return _winsorize(spark, d, True, model_path)
 
 
@@ -201,11 +199,10 @@ def percentile_rank(spark: SparkSession, d: str) -> DataFrame:
 
 
 def robust_scale(spark: SparkSession, d: str, model_path: str | None = None) -> DataFrame:
-    """Robust-scaled levels; with ``model_path`` the median and IQR are kept for the scoring table."""
+    """Robust-scaled levels; the median and IQR are kept in ``model_path`` or a fresh shared folder."""
     levels = _levels(spark, d, spec.ROBUST_BASES)
     model = tr.robust_scale_fit(levels)
-    if model_path:
-        tr.save_statistics(spark, model, ("median", "iqr"), model_path)
+    tr.save_statistics(spark, model, ("median", "iqr"), model_path or shared_folder(spark, "robust-scale"))
     return vi.apply_family(levels, tr.robust_scale_transform(model), [ID])
 
 
@@ -236,8 +233,10 @@ def event_time(spark: SparkSession, d: str) -> DataFrame:
     return oc.event_time(_train(spark, d))
 
 
-def training_frame(spark: SparkSession, d: str) -> DataFrame:
-    rows, _ = oc.training_frame(_train(spark, d))
+def training_frame(spark: SparkSession, d: str, report_path: str | None = None) -> DataFrame:
+    """Labelled rows per outcome; the rows left out for a null label are counted in ``report_path`` or a fresh shared folder."""
+    rows, excluded = oc.training_frame(_train(spark, d))
+    excluded.write.mode("overwrite").parquet(report_path or shared_folder(spark, "training-frame-excluded"))
     return rows
 
 
@@ -527,17 +526,17 @@ def subgroup_rates_top(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ea_summary(spark: SparkSession, d: str, report_path: str | None = None) -> DataFrame:
-    """Headline facts per outcome; with ``report_path`` also a short text report (one line per outcome)."""
+    """Headline facts per outcome, and a text report with a line for each in ``report_path`` or a fresh shared folder."""
     a = ErrorAnalysis(spark, d)
-    summary = ea.ea_summary(a.rows, a.decile_summary(), a.buckets())
-    if report_path:
-        line = F.format_string(
-            "%s: %d rows, %d events, mean score %.4f, Youden threshold %s, event rate top decile %s, bottom decile %s",
-            F.col("target"), F.col("row_count"), F.col("positive_count"), F.col("mean_score"),
-            F.coalesce(F.format_number("youden_threshold", 4), F.lit("none")),
-            F.coalesce(F.format_number("top_decile_event_rate", 3), F.lit("none")),
-            F.coalesce(F.format_number("bottom_decile_event_rate", 3), F.lit("none")))
-        summary.orderBy("target").select(line.alias("value")).coalesce(1).write.mode("overwrite").text(report_path)
+    summary = persist_table(ea.ea_summary(a.rows, a.decile_summary(), a.buckets()))
+    line = F.format_string(
+        "%s: %d rows, %d events, mean score %.4f, Youden threshold %s, event rate top decile %s, bottom decile %s",
+        F.col("target"), F.col("row_count"), F.col("positive_count"), F.col("mean_score"),
+        F.coalesce(F.format_number("youden_threshold", 4), F.lit("none")),
+        F.coalesce(F.format_number("top_decile_event_rate", 3), F.lit("none")),
+        F.coalesce(F.format_number("bottom_decile_event_rate", 3), F.lit("none")))
+    summary.orderBy("target").select(line.alias("value")).coalesce(1).write.mode("overwrite").text(
+        report_path or shared_folder(spark, "error-analysis-summary"))
     return summary
 
 
@@ -615,29 +614,32 @@ def submission_gaps(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN)
 # ------------------------------------------------------------ submission
 
 class SubmissionGaps(ValueError):
-    """Template ids without a score for some outcome; ``ids`` holds up to ``shown`` of them."""
+    """Template ids without a score for some outcome: all ``total`` of them are in the Parquet table at ``path``."""
 
-    def __init__(self, ids, total):
-        self.ids = ids
+    def __init__(self, path: str, total: int):
+        self.path = path
         self.total = total
-        super().__init__(f"{total} template id(s) lack a score: {ids}")
+        super().__init__(f"{total} template id(s) lack a score; they are listed in {path}")
 
 
 def submission_build(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN,
-                     out_path: str | None = None, shown: int = 1000) -> DataFrame:
-    """Template ids with the run's hepatic and death test scores.
+                     out_path: str | None = None) -> DataFrame:
+    """Template ids with the run's hepatic and death test scores, written as one CSV file with a header.
 
-    Fails with :class:`SubmissionGaps` (and writes nothing) when a template
-    id lacks a non-NaN score for either outcome.  With ``out_path`` the
-    submission is written as one CSV file with a header; its size is that
-    of the template, the scoring set.
+    The file goes to ``out_path`` or a fresh folder under
+    ``spark.checkpoint.dir``; its size is that of the template, the scoring
+    set.  Fails with :class:`SubmissionGaps` and writes no submission when a
+    template id lacks a non-NaN score for either outcome.
     """
     sub, gaps = submission_frame(spark, d, run_id)
-    missing = gaps.orderBy(spec.TEST_ID_COLUMN).limit(shown).collect()
-    if missing:
-        raise SubmissionGaps([r[0] for r in missing], gaps.count())
-    if out_path:
-        sub.orderBy(spec.TEST_ID_COLUMN).coalesce(1).write.mode("overwrite").option("header", True).csv(out_path)
+    gaps = persist_table(gaps)
+    total = gaps.count()
+    if total:
+        path = shared_folder(spark, "submission-gaps")
+        gaps.write.parquet(path)
+        raise SubmissionGaps(path, total)
+    out = out_path or shared_folder(spark, "submission")
+    sub.orderBy(spec.TEST_ID_COLUMN).coalesce(1).write.mode("overwrite").option("header", True).csv(out)
     return sub
 
 
@@ -648,14 +650,21 @@ def _calibration_rows(spark, d, run_id):
     return oof.join(_labels(spark, d).select("target", ID, "label"), ["target", ID])
 
 
-def isotonic_calibration(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN) -> DataFrame:
+def isotonic_calibration(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN,
+                         report_path: str | None = None) -> DataFrame:
+    """Calibrated scores; the ROC areas before and after go to ``report_path`` or a fresh shared folder."""
+    from panelrisk.operators.calibration import calibration_report
     from panelrisk.operators.calibration import isotonic_calibration as fit
-    return fit(_calibration_rows(spark, d, run_id))
+    calibrated = persist_table(fit(_calibration_rows(spark, d, run_id)))
+    calibration_report(calibrated).write.mode("overwrite").parquet(report_path or shared_folder(spark, "calibration-report"))
+    return calibrated
 
 
 def isotonic_calibration_report(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN) -> DataFrame:
-    from panelrisk.operators.calibration import calibration_report
-    return calibration_report(isotonic_calibration(spark, d, run_id))
+    """ROC area of a run's raw and calibrated scores per outcome."""
+    path = shared_folder(spark, "calibration-report")
+    isotonic_calibration(spark, d, run_id, path)
+    return spark.read.parquet(path)
 
 
 def isotonic_cross_fit(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN) -> DataFrame:
