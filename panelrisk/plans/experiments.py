@@ -23,7 +23,7 @@ from panelrisk.operators import models as mo
 from panelrisk.operators import outcome as oc
 from panelrisk.plans import stacks
 from panelrisk.sources.cohort import clean_outcomes, clean_patients, labelled_outcomes
-from panelrisk.sources.tables import read_table, shared_folder
+from panelrisk.sources.tables import materialize, read_table, shared_folder
 
 ID = spec.ID_COLUMN
 TEST_ID = spec.TEST_ID_COLUMN
@@ -49,11 +49,11 @@ class Stack:
             frame, test_frame = clean, test
         self.names = oc.feature_columns(frame)
         self.names = [n for n in self.names if n != TEST_ID]
-        self.labels = labelled_outcomes(clean_outcomes(train))
+        self.labels = materialize(labelled_outcomes(clean_outcomes(train)))
         feats = feature_array(frame, self.names, ID)
-        self.rows = self.labels.join(feats, ID)
-        self.test = feature_array(test_frame, self.names, TEST_ID)
-        self.folds = oc.stratified_folds(self.labels)
+        self.rows = materialize(self.labels.join(feats, ID))
+        self.test = materialize(feature_array(test_frame, self.names, TEST_ID))
+        self.folds = materialize(oc.stratified_folds(self.labels))
 
 
 def run_metrics(oof: DataFrame, labels: DataFrame) -> DataFrame:
