@@ -78,6 +78,11 @@ def word_hashes(data: bytes) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def has_words(data: bytes, starts: np.ndarray) -> np.ndarray:
+    """Whether each piece of ``data``, from one of the ascending ``starts`` to the next, holds more than ASCII white space."""
+    return np.logical_or.reduceat(np.frombuffer(data.translate(_IS_WORD), bool), starts)
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The sorted distinct values; a plain sort is much faster here than ``numpy.unique``."""
     values = np.sort(values)

@@ -98,6 +98,24 @@ def test_repeated_lines_keep_the_first_copy(spark):
     assert len(out[2]["text"].split("\n")) + out[2]["lines_removed"] == len(rows[1][1].split("\n"))
 
 
+def test_all_repeated_neighbours_are_cut(spark):
+    rng = random.Random(8)
+    docs = [[f"line {rng.randrange(60)} made up for this test" for _ in range(rng.randint(1, 12))] for _ in range(60)]
+    docs += [docs[3] + docs[4], docs[5], ["short", "passage"], ["new", "short", "passage", "end"], ["same"] * 4]
+    seen, want = set(), {}
+    for k, lines in enumerate(docs):
+        gone = set()
+        for i, pair in enumerate(zip(lines, lines[1:], strict=False)):
+            gone |= {i, i + 1} if pair in seen else set()
+            seen.add(pair)
+        want[k] = ([x for i, x in enumerate(lines) if i not in gone], len(gone))
+    for mark in ("\n", "\n \n"):  # blank lines between the others change nothing
+        rows = [(k, mark.join(lines), "", 0) for k, lines in enumerate(docs)]
+        out = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+        assert {r["doc_id"]: [x for x in r["text"].split("\n") if x.strip()] for r in out} == {k: lines for k, (lines, _) in want.items()}
+        assert mark != "\n" or {r["doc_id"]: r["lines_removed"] for r in out} == {k: n for k, (_, n) in want.items()}
+
+
 def test_benchmark_items_are_found_in_long_texts(spark, texts):
     long = " ".join(f"w{k}" for k in range(20000))
     docs = texts + [(9001, long, "c", 0), (9002, "Before, the QUICK brown fox jumps over a lazy dog! " + long, "c", 0)]
