@@ -136,6 +136,27 @@ def test_license_notices_are_found_anywhere(spark, texts):
     assert got == {(9001, "MIT"), (9002, "Apache-2.0")}
 
 
+def test_similar_licenses_are_told_apart(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
+           "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n"
+           "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n")
+    names = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    want = [(gnu.format("", 2), {"GPL-2.0"}), (gnu.format("", 3), {"GPL-3.0"}), (gnu.format("Affero ", 3), {"AGPL-3.0"}), (gnu.format("Lesser ", 2.1), {"LGPL-2.1"}),
+            (gnu.format("", 2) + gnu.format("", 3), {"GPL-2.0", "GPL-3.0"}), ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+            ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0"}), (bsd, {"BSD-2-Clause"}), (bsd + names, {"BSD-3-Clause"}),
+            (bsd + names + bsd, {"BSD-2-Clause", "BSD-3-Clause"}), (bsd.split(":")[0], {"BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"}), (isc + ".", {"0BSD"}),
+            (isc + ", provided that the above copyright notice and this permission notice appear in all copies.", {"ISC"}), ("Licensed under the MIT License", {"MIT"}),
+            ("Licensed under CC BY-NC-SA 4.0", {"CC-BY-NC-SA-4.0"}), ("Licensed under CC BY-NC 4.0.", {"CC-BY-NC-4.0"}), ("Boost Software License - Version 1.0", {"BSL-1.0"}),
+            ("made available under the Eclipse Public License 2.0", {"EPL-2.0"}), ("Creative Commons CC0 1.0 Universal", {"CC0-1.0"}), ("This is free and unencumbered software released into the public domain.", {"Unlicense"})]
+    rows = [(k, f"some words before it\n{text}\nand some words after", "", 0) for k, (text, _) in enumerate(want)]
+    got = defaultdict(set)
+    for r in scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect():
+        got[r["doc_id"]].add(r["license"])
+    assert [(text, got[k]) for k, (text, _) in enumerate(want)] == want
+
+
 def test_languages_by_held_out_texts(spark):
     rng = random.Random(1)
     make = lambda syllables: " ".join("".join(rng.choice(syllables) for _ in range(rng.randint(1, 4))) for _ in range(40))
