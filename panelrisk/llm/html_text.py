@@ -1,10 +1,11 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped so that each block element becomes a line.  Elements that
-never hold article text (menus, adverts, forms, scripts, comments ...) leave
-blank lines instead.  Summed over a sliding window of lines, the text length
-then surges where the article starts and dives to nothing where it ends; what
-lies between is kept.
+Markup is stripped so that each block element with text becomes a line.
+Elements that never hold article text (menus, adverts, forms, scripts, comments
+...) leave blank lines instead.  Summed over a sliding window of lines, the
+text length, links not counted, then surges where the article starts and dives
+to nothing where it ends.  All text between the first surge and the last dive
+is kept, however short a part of it is.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|
                   r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _BLOCKS = frozenset("address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head "
                     "header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NEVER_TEXT = frozenset("nav footer aside form button select menu dialog".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _NAMED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -32,27 +34,27 @@ _NOT_ARTICLE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertori
 _PAGE_HEADER = frozenset({"header"})
 
 
-def _lines(html: str) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The page's lines, the length of each without link texts, and whether it lies in an article element."""
-    lines, weights, inside = [], [], []
+def _lines(html: str) -> tuple[list[str], np.ndarray]:
+    """The page's lines and the length of each without link texts; links in headings count, as titles often link to their page."""
+    lines, weights = [], []
     text: list[str] = []
     weight = at = 0
     skipped: list[str] = []  # open elements from the outermost left-out one inwards
-    article = link = 0
+    article = link = heading = 0
 
     def end_line():
         nonlocal text, weight
         line = " ".join(unescape("".join(text)).split())
-        lines.append(line)
-        weights.append(weight if line else 0)
-        inside.append(article > 0)
+        if line:
+            lines.append(line)
+            weights.append(weight)
         text, weight = [], 0
 
     def add(piece: str):
         nonlocal weight
         if piece and not skipped:
             text.append(piece)
-            weight += 0 if link else len(piece.strip())
+            weight += 0 if link and not heading else len(piece.strip())
 
     for m in _TAG.finditer(html):
         add(html[at:m.start()])
@@ -72,6 +74,8 @@ def _lines(html: str) -> tuple[list[str], np.ndarray, np.ndarray]:
             text.append(" ")
         if tag == "a":
             link = 0 if closing else 1
+        elif tag in _HEADINGS:
+            heading = 0 if closing else 1
         elif tag in ("article", "main"):
             article = max(0, article + (-1 if closing else 1))
         if closing or tag in _EMPTY:
@@ -81,28 +85,19 @@ def _lines(html: str) -> tuple[list[str], np.ndarray, np.ndarray]:
             end_line()
             lines += [""] * WINDOW_LINES
             weights += [0] * WINDOW_LINES
-            inside += [article > 0] * WINDOW_LINES
             skipped.append(tag)
     add(html[at:])
     end_line()
-    return lines, np.array(weights), np.array(inside)
+    return lines, np.array(weights, np.int64)
 
 
 def main_text(html: str) -> str:
     """The article of one page: its blocks in page order, joined by an empty line; empty if there is none."""
-    lines, weights, inside = _lines(html)
-    if inside.any() and weights[inside].any():
-        weights = np.where(inside, weights, 0)
-    text = np.array([bool(x) for x in lines]) & (inside if inside.any() and weights.any() else True)
-    # blank lines between two blocks are markup, not a gap; left-out elements stand for a whole window of them
-    gap = np.convolve(text, np.ones(WINDOW_LINES, int))[:len(text)] == 0
-    sums = np.convolve(weights, np.ones(WINDOW_LINES, int))[:len(text)]
-    surge = np.flatnonzero(~gap & np.r_[True, gap[:-1]])
-    dive = np.flatnonzero(gap & np.r_[False, ~gap[:-1]]).tolist()
-    runs = [(a, b, int(sums[a:b].sum())) for a, b in zip(surge.tolist(), [*dive, len(text)], strict=False)]
-    most = max((s for _, _, s in runs), default=0)
-    kept = [] if not most else [line for a, b, s in runs if s and (inside.any() or s >= most / 5) for line, t in zip(lines[a:b], text[a:b], strict=True) if t]
-    return "\n\n".join(kept)
+    lines, weights = _lines(html)
+    if not weights.any():
+        return ""
+    within = np.flatnonzero(np.convolve(weights, np.ones(WINDOW_LINES, np.int64))[:len(lines)])
+    return "\n\n".join(line for line in lines[within[0]:within[-1] + 1] if line)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:

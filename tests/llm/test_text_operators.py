@@ -182,6 +182,9 @@ def test_main_text_keeps_the_article_only(spark):
     assert main_text(PAGE) == want
     bare = PAGE.replace("<article>", "<div>").replace("</article>", "</div>")
     assert "First part goes on" in main_text(bare) and "Home" not in main_text(bare)
+    assert main_text(bare) == want
+    apart = "<ul><li><a href=/>Home</a></ul><nav></nav><div><div><h1><a href=/a>Title</a></h1></div><div><p>Short.</p></div></div><div><p>" + "Long text. " * 50 + "</p></div><div class=ad>Buy</div><div><p>End.</p></div>"
+    assert main_text(apart).split("\n\n") == ["Title", "Short.", ("Long text. " * 50).strip(), "End."]
     rows = extract_main_text(spark.createDataFrame([(1, PAGE, "old"), (2, None, ""), (3, "", ""), (4, "<p", "")], "page_id long, html string, text string")).collect()
     assert {r["page_id"]: (r["text"], r["n_chars"]) for r in rows if r["page_id"] < 4} == {1: (want, len(want)), 2: ("", 0), 3: ("", 0)}
 
