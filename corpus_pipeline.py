@@ -19,12 +19,13 @@ from panelrisk.llm.ngram_join import similar_text_groups
 from panelrisk.llm.packing import pack_documents
 from panelrisk.llm.queries import vocabulary_path
 
+MOST_BITS = 3.0  # times the usual code length; texts that mix languages of the corpus reach two
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose text is in a language; those without any letter go."""
-    return identify_language(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN).select(COLUMNS)
+    """Keep documents whose text is in one of the corpus's languages; other languages, strings of random letters and texts without any letter go."""
+    return identify_language(docs, train(docs), most=MOST_BITS).where(F.col("lang_pred") != UNKNOWN).select(COLUMNS)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

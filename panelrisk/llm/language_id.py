@@ -20,6 +20,7 @@ from panelrisk.llm.batches import looked_up, strings
 
 UNKNOWN = "und"
 _BLOCK = 1 << 20
+_SPARE_BITS = 100  # short texts vary: so much more is allowed to any text
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,7 @@ class ContextModel:
     classes: int
     node: np.ndarray
     bits: np.ndarray
+    usual: np.ndarray  # bits per byte that each language's model needs for the texts it learned from
 
     def code_lengths(self, text: bytes) -> np.ndarray:
         """Bits that each language's model needs for the whole text, worked in blocks of bounded size."""
@@ -93,6 +95,7 @@ def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
     node = np.tile(np.arange(a * a, dtype=np.int32), a)  # without a three-byte context the last two bytes count
     node[frequent] = a * a + np.arange(len(frequent))
     bits = np.empty(((a * a + len(frequent)) * a, len(languages)), np.float32)
+    usual = np.zeros(len(languages))
     for k in range(len(languages)):
         own = of == k
         tally = lambda at, size: np.bincount(at[own], n[own], size)
@@ -102,15 +105,17 @@ def train(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "te
         known = own & (node[context] >= a * a)
         three = np.bincount((node[context[known]] - a * a) * a + c0[known], n[known], len(frequent) * a).reshape(-1, a)
         bits[:, k] = np.concatenate([two, _escape(three, two[frequent % (a * a)])]).ravel()
-    return ContextModel(languages, table.tobytes(), a, node, bits)
+        usual[k] = np.average(bits[node[context[own]] * a + c0[own], k], weights=n[own])
+    return ContextModel(languages, table.tobytes(), a, node, bits, usual)
 
 
-def identify_language(docs: DataFrame, model: ContextModel, text_column: str = "text") -> DataFrame:
+def identify_language(docs: DataFrame, model: ContextModel, text_column: str = "text", most: float | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every row, judged by its whole text alone.
 
     ``score`` is the winner's probability if all languages were equally likely before.  Texts that are null
     or have no letter, and all texts if the model knows no language, get ``und`` with score 0; ties go to
-    the first language in alphabetical order.  Existing columns of these two names are replaced.
+    the first language in alphabetical order.  With ``most``, so do texts in none of the languages: those that
+    need more than ``most`` times the bits per byte of the winner's own texts, and 100 bits besides.  Existing columns of these two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("lang_pred", "score")
@@ -126,6 +131,10 @@ def identify_language(docs: DataFrame, model: ContextModel, text_column: str = "
                     continue
                 bits = shared.value.code_lengths(text)
                 k = int(bits.argmin())
+                if most is not None and bits[k] > most * shared.value.usual[k] * len(text) + _SPARE_BITS:
+                    best.append(UNKNOWN)
+                    sure.append(0.0)
+                    continue
                 best.append(shared.value.languages[k])
                 sure.append(float(1 / np.exp2(np.maximum(bits[k] - bits, -1000)).sum()))
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in range(len(names))), pa.array(best, pa.string()), pa.array(sure, pa.float64())],

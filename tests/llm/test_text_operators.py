@@ -168,6 +168,9 @@ def test_languages_by_held_out_texts(spark):
     out = {r["doc_id"]: r for r in identify_language(spark.createDataFrame(odd + fresh, SCHEMA), model).collect()}
     assert [out[k]["lang_pred"] for k in (1000, 1001, 1002, 1003)] == ["und", "und", "und", "bb"]
     assert all(out[i]["lang_pred"] == lang and 0 <= out[i]["score"] <= 1 for i, _, lang, _ in fresh)
+    strange = [(3000, "Ж д щ ю " * 50, None, 0), (3001, "".join(rng.choice("qxzjvwpy ") for _ in range(400)), None, 0)]  # no language, made up for this test
+    judged = {r["doc_id"]: r["lang_pred"] for r in identify_language(spark.createDataFrame(strange + fresh, SCHEMA), model, most=3.0).collect()}
+    assert judged == {3000: "und", 3001: "und"} | {i: lang for i, _, lang, _ in fresh}
     nothing = train(spark.createDataFrame(rows, SCHEMA).limit(0), language_column="component")
     assert {r["lang_pred"] for r in identify_language(spark.createDataFrame(fresh, SCHEMA), nothing).collect()} == {"und"}
 
