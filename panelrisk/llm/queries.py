@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.llm import warc
+from panelrisk.llm.clustering import cluster_vectors
 from panelrisk.llm.decontamination import benchmark_overlaps
 from panelrisk.llm.html_text import extract_main_text
 from panelrisk.llm.language_id import identify_language, train
@@ -15,6 +16,7 @@ from panelrisk.llm.licenses import scan_licenses
 from panelrisk.llm.line_dedup import remove_repeated_lines
 from panelrisk.llm.ngram_join import similar_text_groups
 from panelrisk.llm.packing import pack_documents
+from panelrisk.llm.personal_data import KINDS, find_personal_data
 from panelrisk.llm.substring_dedup import remove_repeated_substrings
 from panelrisk.llm.vector_search import top_inner_products
 from panelrisk.sources.tables import read_table, shared_folder
@@ -90,3 +92,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices found in the documents."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding by k-means with eight centroids, on a scale of 1024 steps per unit."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    steps = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(F.abs(x) < float("inf"), F.floor(x * 1024)))
+    seed_order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    found = cluster_vectors(vectors.select("vec_id", steps.alias("embedding")), seed_order)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+
+
+def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of e-mail addresses, IP addresses, card and phone numbers in every document, disguised ones included.
+
+    The counts and ``base_sha256`` cover what is written plainly; ``spans`` has all.
+    """
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    plain = F.filter("found", lambda x: x["plain"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    counts = [F.size(F.filter(plain, lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
