@@ -3,7 +3,7 @@
 A text is searched twice: as it stands, and after transducers have undone the
 common disguises: letters of other scripts that look Latin, digits and signs
 in other widths or scripts, characters without width, digits spelled as words,
-and "at" and "dot" in place of their signs.  Each step notes which source
+and "at", "dot" and "plus" in place of their signs.  Each step notes which source
 characters every character of its output stands for, so that what is found in
 the plain form is reported where it stands in the source.
 """
@@ -64,10 +64,10 @@ _AT = r"[\[({<]\s{0,2}(?:at|ät|arroba|arobase|@)\s{0,2}[\])}>]|&#0*64;|&commat;
 _DOT = r"[\[({<]\s{0,2}(?:dot|punkt|point|punto|\.)\s{0,2}[\])}>]|&#0*46;|&period;"
 _SAID_DOT = r"\s{1,2}dot\s{1,2}"
 _LABEL = "[a-z0-9-]{1,63}"
-_DISGUISE = re.compile(rf"(?P<at>\s{{0,2}}(?:{_AT})\s{{0,2}})|(?P<dot>\s{{0,2}}(?:{_DOT})\s{{0,2}}|(?<=\w){_SAID_DOT}(?=\w))|(?P<gone>[{WITHOUT_WIDTH}])"
+_DISGUISE = re.compile(rf"(?P<at>\s{{0,2}}(?:{_AT})\s{{0,2}})|(?P<dot>\s{{0,2}}(?:{_DOT})\s{{0,2}}|(?<=\w){_SAID_DOT}(?=\w))|(?P<gone>[{WITHOUT_WIDTH}])|(?P<plus>(?<!\w)plus\s{{1,2}}(?=\(?[0-9]|{_WORD}{_GAP}{_WORD}))"
                        rf"|(?P<said>(?<=[\w.+-])\s{{1,2}}at\s{{1,2}}(?={_LABEL}(?:(?:\.|{_SAID_DOT}){_LABEL}){{0,3}}{_SAID_DOT}(?:{ENDINGS.replace(' ', '|')})(?![\w-])))", re.I)
 # what any disguise has in it, for a quick search of many texts at once
-_DISGUISED = rf"(?i)\b{_WORD}{_GAP}{_WORD}{_GAP}{_WORD}\b|{_AT}|{_DOT}|\sdot\s|[" + "".join(map(chr, sorted(_PLAIN))) + WITHOUT_WIDTH + "]"
+_DISGUISED = rf"(?i)\b{_WORD}{_GAP}{_WORD}{_GAP}{_WORD}\b|{_AT}|{_DOT}|\sdot\s|\bplus\s{{1,2}}\(?[0-9]|[" + "".join(map(chr, sorted(_PLAIN))) + WITHOUT_WIDTH + "]"
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -151,7 +151,7 @@ def _digits(match: re.Match) -> list[tuple[int, int, str]]:
 def undisguised(text: str) -> Transduced | None:
     """The text in plain writing, or None if nothing in it is disguised."""
     out = Transduced(text if text.isascii() else text.translate(_PLAIN))  # one character for one
-    signs = {"at": "@", "said": "@", "dot": ".", "gone": ""}
+    signs = {"at": "@", "said": "@", "dot": ".", "plus": "+", "gone": ""}
     out.replace([(*m.span(), signs[m.lastgroup]) for m in _DISGUISE.finditer(out.text)])
     out.replace([change for m in _SPELLED_RUN.finditer(out.text) for change in _digits(m)])
     return out if out.text != text else None

@@ -40,6 +40,8 @@ def test_plain_identifiers_match_their_patterns():
     ("is four" + " one" * 15 + " ok", "card", "four" + " one" * 15),
     ("at 10 dot 0 dot 0 dot 1", "ip", "10 dot 0 dot 0 dot 1"),
     ("is one nine two dot one dot two dot three!", "ip", "one nine two dot one dot two dot three"),
+    ("call plus one five five five zero one zero zero one", "phone", "plus one five five five zero one zero zero one"),
+    ("call plus 49 (30) 555 0100 44", "phone", "plus 49 (30) 555 0100 44"),
     ("é é +49 dreißig, +49 30 eins zwei drei vier fünf sechs", "phone", "+49 30 eins zwei drei vier fünf sechs"),
 ])
 def test_disguises_are_found_where_they_stand(text, kind, span):
