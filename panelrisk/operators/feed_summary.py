@@ -70,3 +70,23 @@ def long_to_wide(visits: DataFrame, columns) -> DataFrame:
     names = [name for _, _, name in columns]
     wide = keyed.groupBy(ID).pivot("_c", names).agg(F.first("value"))
     return wide.select(ID, *[F.col(f"`{n}`").cast("double").alias(n) for n in names])
+
+
+MEASURE_STATISTICS = ("n", "first", "last", "low", "high", "mean")
+
+
+def measure_features(visits: DataFrame, bases=spec.VISIT_BASES) -> DataFrame:
+    """One array of numbers per patient: for each base the count, first, last, least, greatest and mean visit value.
+
+    ``visits`` has ``patient_id_anon, measure, visit, value`` and ``recorded_at``, which may be null as in the wide
+    export, so both forms of the data give the same features.  Of several values for one visit the latest recorded
+    counts, then the greatest.  Nothing depends on the order of the rows: the mean sums decimals, which is exact.
+    Patients without a usable value are absent.
+    """
+    usable = visits.where(F.col("measure").isin(*bases) & F.col("visit").isNotNull() & (F.abs("value") < 1e15))
+    cells = usable.groupBy(ID, "measure", "visit").agg(F.max_by("value", F.struct("recorded_at", "value")).alias("value"))
+    mean = F.sum(F.col("value").cast("decimal(28,10)")).cast("double") / F.count("value")
+    stats = cells.groupBy(ID, "measure").agg(
+        F.count("value").cast("double").alias("n"), F.min_by("value", "visit").alias("first"), F.max_by("value", "visit").alias("last"),
+        F.min("value").alias("low"), F.max("value").alias("high"), mean.alias("mean"))
+    return stats.groupBy(ID).agg(F.array(*[F.max(F.when(F.col("measure") == b, F.col(s))) for b in bases for s in MEASURE_STATISTICS]).alias("features"))

@@ -16,13 +16,13 @@ WITH named AS (
         END AS measure,
         CAST(visit AS INTEGER) AS visit,
         TRY_CAST(regexp_extract(value_text, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1) AS DOUBLE) AS value,
-        recorded_at
+        recorded_at, named.measure AS sent
     FROM named
 ), clean AS (
     SELECT * FROM cleaned
     QUALIFY row_number() OVER (
         PARTITION BY record_id
-        ORDER BY ingested_at DESC, value_text DESC NULLS LAST, visit DESC NULLS LAST, recorded_at DESC NULLS LAST, measure DESC NULLS LAST, unit DESC NULLS LAST, site_code DESC NULLS LAST, patient_id_anon DESC NULLS LAST) = 1
+        ORDER BY ingested_at DESC, value_text DESC NULLS LAST, visit DESC NULLS LAST, recorded_at DESC NULLS LAST, sent DESC NULLS LAST, unit DESC NULLS LAST, site_code DESC NULLS LAST, patient_id_anon DESC NULLS LAST) = 1
 ), obs AS (
     SELECT * FROM clean WHERE visit IS NOT NULL AND value IS NOT NULL
 ), firsts AS (

@@ -23,6 +23,7 @@ from panelrisk.operators import models as mo
 from panelrisk.operators import outcome as oc
 from panelrisk.plans import stacks
 from panelrisk.sources.cohort import clean_outcomes, clean_patients, labelled_outcomes
+from panelrisk.sources.predictions import read_runs, replace_run
 from panelrisk.sources.tables import materialize, read_table, shared_folder
 
 ID = spec.ID_COLUMN
@@ -88,19 +89,21 @@ class Store:
         return os.path.join(self.path, name)
 
     def write(self, run_id: str, cv: mo.CrossValidated, metrics: DataFrame) -> DataFrame:
-        mo.write_run(cv.predictions, self.part("predictions"), run_id)
-        metrics.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id") \
-            .parquet(self.part("fold_metrics"))
-        cv.importances.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id") \
-            .parquet(self.part("importance"))
+        """Write a run's scores, fold metrics and importances in place of what the run had before; returns its scores."""
+        scores = cv.predictions.select(*mo.PREDICTION_COLUMNS, F.current_timestamp().alias("written_at"))
+        replace_run(scores, self.part("predictions"), run_id)
+        replace_run(metrics, self.part("fold_metrics"), run_id)
+        replace_run(cv.importances, self.part("importance"), run_id)
         return self.predictions(run_id)
 
     def predictions(self, run_id: str) -> DataFrame:
-        df = self.spark.read.parquet(self.part("predictions")).filter(F.col("run_id") == run_id)
-        return df.select(*mo.PREDICTION_COLUMNS)
+        return read_runs(self.spark, self.part("predictions"), run_id).select(*mo.PREDICTION_COLUMNS)
 
     def metrics(self, run_id: str) -> DataFrame:
-        return self.spark.read.parquet(self.part("fold_metrics")).filter(F.col("run_id") == run_id).drop("run_id")
+        return read_runs(self.spark, self.part("fold_metrics"), run_id).drop("run_id")
+
+    def importances(self, run_id: str) -> DataFrame:
+        return read_runs(self.spark, self.part("importance"), run_id).select("target", "feature", "importance")
 
 
 def score_stack(stack: Stack, learners, store: Store, run_id: str, parallelism: int | None = None):
@@ -145,15 +148,18 @@ def _summary(spark, run_id, family, learner_name, n_features, metrics: DataFrame
                 "baseline_score", "improvement", "accepted")
 
 
-def _submission_write(spark, d, preds: DataFrame, out_path: str) -> int:
-    """Write the run's submission CSV; returns the number of template ids left without a score."""
+def _submission_write(spark, d, preds: DataFrame, store: Store, run_id: str) -> None:
+    """Write the run's submission CSV, or the template ids that it leaves without a score: a submission must be whole."""
     from panelrisk.operators.ensemble import submission
 
     tmpl = read_table(spark, d, "submission_template")
     test = preds.filter(F.col("split") == "test").select("target", TEST_ID, "score")
     sub, gaps = submission(tmpl, test)
-    sub.orderBy(TEST_ID).coalesce(1).write.mode("overwrite").option("header", True).csv(out_path)
-    return gaps.count()
+    gaps = materialize(gaps)
+    if gaps.isEmpty():
+        sub.orderBy(TEST_ID).coalesce(1).write.mode("overwrite").option("header", True).csv(store.part(f"submission/run_id={run_id}"))
+    else:
+        replace_run(gaps, store.part("submission_gaps"), run_id)
 
 
 def feature_family_run(spark: SparkSession, d: str, family: str = "burden_total",
@@ -163,7 +169,8 @@ def feature_family_run(spark: SparkSession, d: str, family: str = "burden_total"
 
     The parent is the same chain without ``family``; both are
     cross-validated with the same folds and learner.  Writes scores, fold
-    metrics, importances and the submission file of the run.
+    metrics, importances and the submission file of the run; where template ids
+    lack a score, the ids are written instead of a submission with gaps.
     """
     train, test = _inputs(spark, d)
     order = list(stacks.FAMILIES)
@@ -172,7 +179,7 @@ def feature_family_run(spark: SparkSession, d: str, family: str = "burden_total"
     stack = Stack(train, test, upto)
     preds, metrics = score_stack(stack, learner, store, run_id)
     _, base_metrics = score_stack(Stack(train, test, upto[:-1]), learner, store, run_id + "_parent")
-    _submission_write(spark, d, preds, store.part(f"submission/run_id={run_id}"))
+    _submission_write(spark, d, preds, store, run_id)
     return _summary(spark, run_id, family, learner.name, len(stack.names), metrics, base_metrics)
 
 
@@ -186,7 +193,7 @@ def curated_stack_run(spark: SparkSession, d: str, learner: mo.Learner = mo.BOOS
     order = list(stacks.FAMILIES)
     parent = order[: order.index("ratio_features") + 1]
     _, base_metrics = score_stack(Stack(train, test, parent), learner, store, run_id + "_parent")
-    _submission_write(spark, d, preds, store.part(f"submission/run_id={run_id}"))
+    _submission_write(spark, d, preds, store, run_id)
     return _summary(spark, run_id, "curated_stack", learner.name, len(stack.names), metrics, base_metrics)
 
 
@@ -352,3 +359,56 @@ def stack_compare(spark: SparkSession, d: str, learner: mo.Learner = mo.BOOSTED,
         .withColumn("shared_feature_count", F.lit(len(stack.names))) \
         .withColumn("separate_feature_count", F.when(F.col("target") == "hepatic", F.lit(len(keep_h)))
                     .otherwise(F.lit(len(keep_d))))
+
+
+def feature_importance_store(spark: SparkSession, d: str, store_path: str | None = None, run_id: str = "gbt_cv") -> DataFrame:
+    """Importance of every raw feature per outcome in the model fitted on all labelled patients, read back from the store."""
+    store = Store(spark, store_path)
+    gbt_cv_scores(spark, d, store.path, run_id)
+    return store.importances(run_id)
+
+
+def pruned_feature_union(spark: SparkSession, d: str, learner: mo.Learner = mo.BOOSTED, names_path: str | None = None) -> DataFrame:
+    """Features that pruning by zero importance keeps for either outcome, from one model per outcome on all labelled patients.
+
+    An outcome without any important feature keeps them all.  The names also go to ``names_path`` or a fresh shared
+    folder as a text list in byte order.
+    """
+    train, _ = _inputs(spark, d)
+    frame, _, _ = stacks.build_features(clean_patients(train), list(stacks.CORE_FAMILIES), materialize=True)
+    names = oc.feature_columns(frame)
+    rows = materialize(labelled_outcomes(clean_outcomes(train)).join(feature_array(frame, names, ID), ID).select("target", ID, F.col("label").cast("double").alias("label"), "features"))
+
+    def kept(outcome: spec.Outcome) -> set[str]:
+        part = rows.where(F.col("target") == outcome.name)
+        found = [] if part.isEmpty() else mo.fit_learner(learner, part).importances
+        return {n for n, v in zip(names, found) if v > 0} or set(names)
+
+    hepatic, death = (kept(spec.OUTCOME_BY_NAME[o]) for o in ("hepatic", "death"))
+    table = spark.createDataFrame([(n, n in hepatic, n in death) for n in sorted(hepatic | death, key=str.encode)], "feature string, kept_hepatic boolean, kept_death boolean")
+    table.select("feature").coalesce(1).write.mode("overwrite").text(names_path or shared_folder(spark, "kept-features"))
+    return table
+
+
+def feed_risk_scoring(spark: SparkSession, d: str, learner: mo.Learner = mo.BOOSTED, table_path: str | None = None) -> DataFrame:
+    """Risk of both outcomes for every patient of the site feed, by models learned from the training export.
+
+    Features come from the visit measures only and are built by the same function from the feed and from the export's
+    visit columns.  The scores are also written to ``table_path`` or a fresh shared folder.
+    """
+    from panelrisk.operators.feed_summary import MEASURE_STATISTICS, measure_features
+    from panelrisk.operators.visits import visits_wide_to_long
+    from panelrisk.sources.feed import clean_feed
+
+    train, _ = _inputs(spark, d)
+    nothing = F.array_repeat(F.lit(None).cast("double"), len(spec.VISIT_BASES) * len(MEASURE_STATISTICS))
+    learned = measure_features(visits_wide_to_long(clean_patients(train)).withColumn("recorded_at", F.lit(None).cast("timestamp")))
+    rows = materialize(labelled_outcomes(clean_outcomes(train)).join(learned, ID, "left").select(
+        "target", ID, F.col("label").cast("double").alias("label"), F.coalesce("features", nothing).alias("features")))
+    feed = materialize(clean_feed(read_table(spark, d, "visit_records")).select(ID, "measure", "visit", "value", "recorded_at"))
+    patients = feed.select(ID).distinct().join(measure_features(feed), ID, "left").withColumn("features", F.coalesce("features", nothing))
+    for outcome, column in spec.SUBMISSION_COLUMNS.items():
+        patients = mo.fit_learner(learner, rows.where(F.col("target") == outcome)).score(patients).withColumnRenamed("score", column)
+    path = table_path or shared_folder(spark, "feed-risk")
+    patients.drop("features").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -22,7 +22,7 @@ from panelrisk.operators import transforms as tr
 from panelrisk.operators import visits as vi
 from panelrisk.plans import stacks
 from panelrisk.sources.cohort import clean_outcomes, clean_patients, labelled_outcomes
-from panelrisk.sources.predictions import latest_predictions, oof_scores, test_scores
+from panelrisk.sources.predictions import latest_predictions, oof_scores, replace_run, test_scores
 from panelrisk.sources.tables import materialize as persist_table
 from panelrisk.sources.tables import read_table, shared_folder
 
@@ -335,7 +335,10 @@ def blend_rank(spark: SparkSession, d: str, runs=None) -> DataFrame:
 
 
 def submission_frame(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN) -> tuple[DataFrame, DataFrame]:
-    return en.submission(read_table(spark, d, "submission_template"), test_scores(_store(spark, d), [run_id]))
+    """The run's submission and its gaps, from the prediction store and the scores delivered later; per id the latest write counts."""
+    late = read_table(spark, d, "late_predictions").withColumns({"split": F.lit("test"), ID: F.lit(None).cast("string"), "fold": F.lit(None).cast("int")})
+    written = read_table(spark, d, "run_predictions").unionByName(late)
+    return en.submission(read_table(spark, d, "submission_template"), test_scores(latest_predictions(written), [run_id]))
 
 
 def _write_blend_run(spark, test_rows: DataFrame, run_id: str, table_path: str | None) -> str:
@@ -411,6 +414,48 @@ def feature_diff(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN) ->
     return diff(read_table(spark, d, "feature_importance"), oc.feature_columns(_train(spark, d)), run_id)
 
 
+def blend_importances(spark: SparkSession, d: str, first: str = "r037", second: str = "r035", run_id: str = "blend_weight_grid",
+                      table_path: str | None = None) -> DataFrame:
+    """Importances of both runs of a blend, written to the importance table as those of the blended run."""
+    from panelrisk.operators.ledger import blend_importances as stacked
+    rows = stacked(read_table(spark, d, "feature_importance"), read_table(spark, d, "run_registry"), (first, second))
+    replace_run(rows.withColumnRenamed("run_id", "source_run"), table_path or shared_folder(spark, "importance"), run_id)
+    return rows
+
+
+def run_summary_build(spark: SparkSession, d: str, out_path: str | None = None) -> DataFrame:
+    """Stored summary of every run, compared with the recorded score of its parent.
+
+    Under ``out_path`` or a fresh shared folder: ``summaries`` with one JSON document per run, its metrics per outcome
+    and fold included, and ``feature_columns`` and ``added_features`` with a text list for each run that has any.
+    """
+    from panelrisk.operators.ledger import run_summary
+    scored = scored_oof(spark, d, materialize=True)
+    per_fold = persist_table(me.fold_metrics(scored, ["run_id", "target"]))
+    pooled = per_fold.where("fold IS NULL")
+    runs = read_table(spark, d, "run_predictions").select("run_id").distinct()
+    scores = combined_from(pooled, pooled, runs).drop("mean_average_precision")
+    registry = read_table(spark, d, "run_registry")
+    summary = persist_table(run_summary(registry, scores, read_table(spark, d, "run_metrics"), read_table(spark, d, "feature_importance"), oc.feature_columns(_train(spark, d))))
+
+    base = out_path or shared_folder(spark, "run-summaries")
+    metrics = per_fold.groupBy("run_id").agg(F.sort_array(F.collect_list(F.struct(*[c for c in per_fold.columns if c != "run_id"]))).alias("metrics"))
+    documents = summary.join(metrics, "run_id", "left").withColumn("run", F.col("run_id"))
+    documents.repartition("run").write.mode("overwrite").partitionBy("run").json(f"{base}/summaries")
+    for names in ("feature_columns", "added_features"):
+        lists = summary.select(F.col("run_id").alias("run"), F.explode(names).alias("value"))
+        lists.repartition("run").sortWithinPartitions("run", "value").write.mode("overwrite").partitionBy("run").text(f"{base}/{names}")
+    return summary
+
+
+def export_drift(spark: SparkSession, d: str) -> DataFrame:
+    """Missing shares and distance between the distributions of the training and the scoring export, column by column."""
+    from panelrisk.operators.drift import column_drift
+    train = _train(spark, d)
+    drift = column_drift(persist_table(clean_patients(train)), read_table(spark, d, "cohort_test"), oc.feature_columns(train))
+    return drift.select("column_name", F.col("in_new").alias("in_test"), F.col("old_missing").alias("train_missing"), F.col("new_missing").alias("test_missing"), "distance")
+
+
 # ------------------------------------------------------------ error analysis
 
 class ErrorAnalysis:
@@ -477,6 +522,14 @@ def score_deciles(spark: SparkSession, d: str) -> DataFrame:
     return ErrorAnalysis(spark, d).deciles().select("target", ID, "score", "score_rank_pct", "score_decile")
 
 
+def survival_by_decile(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN) -> DataFrame:
+    """Event-free share by age within each decile of a run's scores; patients of unknown age are left out."""
+    from panelrisk.operators.survival import event_free_share
+    deciles = ErrorAnalysis(spark, d, run_id).deciles().select("target", ID, "score_decile")
+    rows = deciles.join(_labels(spark, d), ["target", ID]).where("event_time != 0").withColumnRenamed("event_time", "age")
+    return event_free_share(rows, ["target", "score_decile"], "age")
+
+
 def error_buckets(spark: SparkSession, d: str) -> DataFrame:
     return ErrorAnalysis(spark, d).buckets().drop("event_age")
 

@@ -32,6 +32,8 @@ CLEAN_COLUMNS = (
     "record_id", "patient_id_anon", "site_code", "measure", "visit", "value",
     "value_text", "unit", "recorded_at", "ingested_at",
 )
+# The measure name as sent, kept until the versions of a record are merged.
+SENT_MEASURE = "measure_sent"
 
 # Raw spellings that differ from a base name by more than case and blanks.
 MEASURE_ALIASES = {"γgt": "ggt"}
@@ -59,24 +61,24 @@ def clean_rows(feed: DataFrame) -> DataFrame:
         measure_name(F.col("measure")).alias("measure"),
         F.col("visit").cast("int").alias("visit"),
         parse_decimal(F.col("value_text")).alias("value"),
-        "value_text", "unit", "recorded_at", "ingested_at",
+        "value_text", "unit", "recorded_at", "ingested_at", F.col("measure").alias(SENT_MEASURE),
     )
 
 
 # Version order of one record: the latest ingestion wins, then the greatest
 # text; the remaining columns only make exact ties deterministic (a filled
 # value beats a missing one).
-VERSION_ORDER = ("ingested_at", "value_text", "visit", "recorded_at", "measure", "unit", "site_code",
+VERSION_ORDER = ("ingested_at", "value_text", "visit", "recorded_at", SENT_MEASURE, "unit", "site_code",
                  "patient_id_anon")
 
 
-def latest_version(rows: DataFrame) -> DataFrame:
+def latest_version(rows: DataFrame, keep_sent: bool = False) -> DataFrame:
     """One row per ``record_id``: latest ``ingested_at``, then greatest ``value_text``.
 
-    A single ``max_by`` aggregation: map-side partial aggregation folds
+    With ``keep_sent`` the measure name as sent stays, for versions that are merged again later.  A single ``max_by`` aggregation: map-side partial aggregation folds
     resends before the shuffle on ``record_id``.
     """
-    others = [c for c in CLEAN_COLUMNS if c != "record_id"]
+    others = [c for c in CLEAN_COLUMNS if c != "record_id"] + [SENT_MEASURE] * keep_sent
     best = F.max_by(F.struct(*others), F.struct(*VERSION_ORDER))
     merged = rows.groupBy("record_id").agg(best.alias("_v"))
     return merged.select("record_id", *[F.col(f"_v.{c}").alias(c) for c in others])

@@ -18,10 +18,10 @@ SELECT
     END AS measure,
     CAST(visit AS INTEGER) AS visit,
     TRY_CAST(regexp_extract(value_text, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1) AS DOUBLE) AS value,
-    value_text, unit, recorded_at, ingested_at
+    value_text, unit, recorded_at, ingested_at, measure AS sent
 FROM named
 )
-SELECT * FROM clean
+SELECT * EXCLUDE (sent) FROM clean
 QUALIFY row_number() OVER (
     PARTITION BY record_id
-    ORDER BY ingested_at DESC, value_text DESC NULLS LAST, visit DESC NULLS LAST, recorded_at DESC NULLS LAST, measure DESC NULLS LAST, unit DESC NULLS LAST, site_code DESC NULLS LAST, patient_id_anon DESC NULLS LAST) = 1
+    ORDER BY ingested_at DESC, value_text DESC NULLS LAST, visit DESC NULLS LAST, recorded_at DESC NULLS LAST, sent DESC NULLS LAST, unit DESC NULLS LAST, site_code DESC NULLS LAST, patient_id_anon DESC NULLS LAST) = 1

@@ -8,6 +8,10 @@ target only adds rows to combine, never a single oversized group.
 
 from __future__ import annotations
 
+import os
+import time
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,8 +68,6 @@ def upsert_predictions(rows: DataFrame, table_path: str, batch_id: str) -> None:
     folder, so re-running an upsert with the same ``batch_id`` and input
     leaves the store unchanged, and a failed write can simply be repeated.
     """
-    import os
-
     safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in batch_id)
     rows.select(*PREDICTION_KEY, "fold", "score", "written_at").write.mode("overwrite") \
         .partitionBy("run_id", "target").parquet(os.path.join(table_path, f"batch={safe}"))
@@ -78,3 +80,20 @@ def read_store(spark, table_path: str) -> DataFrame:
               "fold int, score double, written_at timestamp, batch string")
     raw = spark.read.schema(schema).option("basePath", table_path).parquet(table_path).drop("batch")
     return latest_predictions(raw.select(*PREDICTION_KEY, "fold", "score", "written_at"))
+
+
+def replace_run(df: DataFrame, table_path: str, run_id: str) -> None:
+    """Write ``df`` as the only rows of run ``run_id`` in the table at ``table_path``.
+
+    Each write is a new version in its own folder and readers take a run's latest, so a repeated run replaces its
+    rows, other runs stay as they are, and a reader never sees half of a write.
+    """
+    folder = os.path.join(table_path, f"run={quote(run_id, safe='')}", f"version={time.time_ns()}")
+    df.withColumn("run_id", F.lit(run_id)).write.parquet(folder)
+
+
+def read_runs(spark, table_path: str, run_id: str | None = None) -> DataFrame:
+    """The latest rows of every run (or of one) in a table written by :func:`replace_run`."""
+    rows = spark.read.option("basePath", table_path).parquet(table_path if run_id is None else os.path.join(table_path, f"run={quote(run_id, safe='')}"))
+    latest = rows.groupBy("run").agg(F.max("version").alias("version"))
+    return rows.join(F.broadcast(latest), ["run", "version"]).drop("run", "version")  # a row per run

@@ -22,7 +22,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.sources.feed import FEED_SCHEMA, clean_rows, latest_version
+from panelrisk.sources.feed import FEED_SCHEMA, SENT_MEASURE, clean_rows, latest_version
 
 LOG_DIR = "log"
 METRICS_DIR = "metrics"
@@ -32,7 +32,7 @@ def _write_batch(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = clean_rows(batch).persist()
         try:
-            latest_version(rows).write.mode("overwrite").parquet(
+            latest_version(rows, keep_sent=True).write.mode("overwrite").parquet(
                 os.path.join(table_path, LOG_DIR, f"batch={batch_id}"))
             rows.agg(
                 F.count(F.lit(1)).alias("rows_in"),
@@ -85,7 +85,7 @@ def _latest_snapshot(spark: SparkSession, table_path: str):
         raise
 
 
-def read_visit_table(spark: SparkSession, table_path: str) -> DataFrame:
+def read_visit_table(spark: SparkSession, table_path: str, keep_sent: bool = False) -> DataFrame:
     """The current visit table: newest snapshot plus later log batches, latest version per record.
 
     Both reads filter on their partition column, so a compacted table only
@@ -94,11 +94,11 @@ def read_visit_table(spark: SparkSession, table_path: str) -> DataFrame:
     log = spark.read.schema(_log_schema()).parquet(os.path.join(table_path, LOG_DIR))
     upto = _latest_snapshot(spark, table_path)
     if upto is None:
-        return latest_version(log.drop("batch"))
+        return latest_version(log.drop("batch"), keep_sent)
     snap = spark.read.schema(_log_schema().add("upto", "long")).parquet(os.path.join(table_path, SNAPSHOT_DIR)) \
         .filter(F.col("upto") == upto).drop("upto", "batch")
     recent = log.filter(F.col("batch") > upto).drop("batch")
-    return latest_version(snap.unionByName(recent))
+    return latest_version(snap.unionByName(recent), keep_sent)
 
 
 def compact(spark: SparkSession, table_path: str) -> int:
@@ -111,7 +111,7 @@ def compact(spark: SparkSession, table_path: str) -> int:
     upto = log.agg(F.max("batch")).collect()[0][0]
     if upto is None:
         return -1
-    current = read_visit_table(spark, table_path)
+    current = read_visit_table(spark, table_path, keep_sent=True)
     current.withColumn("batch", F.lit(None).cast("long")).write.mode("overwrite").parquet(
         os.path.join(table_path, SNAPSHOT_DIR, f"upto={upto}"))
     return int(upto)
@@ -130,5 +130,5 @@ def _log_schema():
     return T.StructType([
         fields["record_id"], fields["patient_id_anon"], fields["site_code"], fields["measure"],
         fields["visit"], T.StructField("value", T.DoubleType()), fields["value_text"], fields["unit"],
-        fields["recorded_at"], fields["ingested_at"], T.StructField("batch", T.LongType()),
+        fields["recorded_at"], fields["ingested_at"], T.StructField(SENT_MEASURE, T.StringType()), T.StructField("batch", T.LongType()),
     ])

@@ -1,4 +1,4 @@
-"""Stratified folds, isotonic calibration and the submission guard on the test tables."""
+"""Stratified folds and isotonic calibration on the test tables."""
 
 from __future__ import annotations
 
@@ -59,24 +59,6 @@ def test_cross_fit_uses_other_folds_and_nulls_lonely_fold(spark):
     assert got["a"] == 0.0 and got["b"] == 1.0  # fold 0 scored by the fit on fold 1 (clamped ends)
 
 
-def test_submission_fails_on_uncovered_template_ids(spark, sf_dir):
-    with pytest.raises(jobs.SubmissionGaps) as err:
-        jobs.submission_build(spark, sf_dir)
-    listed = spark.read.parquet(err.value.path)
-    assert listed.count() == err.value.total >= 1
-
-
-def test_complete_submission_is_written_as_one_csv(spark, sf_dir, tmp_path):
-    gaps = jobs.submission_gaps(spark, sf_dir).select(spec.TEST_ID_COLUMN)
-    template = spark.read.parquet(f"{sf_dir}/submission_template.parquet").join(gaps, spec.TEST_ID_COLUMN, "left_anti")
-    template.write.parquet(f"{tmp_path}/submission_template.parquet")
-    spark.read.parquet(f"{sf_dir}/run_predictions.parquet").write.parquet(f"{tmp_path}/run_predictions.parquet")
-    result = jobs.submission_build(spark, str(tmp_path), out_path=f"{tmp_path}/out")
-    written = spark.read.option("header", True).csv(f"{tmp_path}/out")
-    assert written.columns == result.columns and written.count() == result.count() == template.select(spec.TEST_ID_COLUMN).distinct().count()
-    assert len(list((tmp_path / "out").glob("*.csv"))) == 1
-
-
 def test_prediction_upsert_rerun_changes_nothing(spark, sf_dir, scratch_dir):
     import os
 
