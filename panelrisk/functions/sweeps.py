@@ -6,7 +6,6 @@ by value, so executors do not need the package installed to run it.
 
 from __future__ import annotations
 
-import math
 import sys
 
 import numpy as np
@@ -15,51 +14,46 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+TIE = 1e-8  # scores this close count as equal
 
-def within_bucket_counts(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For each query row: weight of data rows with later time and a lower (or equal) score.
 
-    Data rows have ``_q`` = False and carry (t, key, w); query rows carry
-    (t, key, inclusive).  Counting is a sqrt-decomposition over the data
-    sorted by score: whole chunks by ``searchsorted`` on their sorted times,
-    the partial chunk by direct comparison, all vectorised over queries.
+def weight_below(x, y, weight, below_x, below_y) -> np.ndarray:
+    """For each query the total weight of the points with ``x < below_x`` and ``y < below_y``.
+
+    Points lie in order of x; bit by bit of their rank in y they are parted in two, keeping the order, while each
+    query's range of points follows its own rank.  All queries take a step at once, and there are as many steps as bits.
     """
-    is_q = pdf["_q"].to_numpy(dtype=bool)
-    data = pdf[~is_q]
-    qs = pdf[is_q]
-    out_cols = [c for c in pdf.columns if c not in ("_q", "w", "key")]
-    if qs.empty:
-        return pd.DataFrame({c: pd.Series([], dtype=pdf[c].dtype) for c in out_cols} | {"_cnt": pd.Series([], dtype="float64")})
-    order = np.argsort(data["key"].to_numpy(), kind="stable")
-    ds = data["key"].to_numpy()[order]
-    dt = data["t"].to_numpy()[order]
-    dw = data["w"].to_numpy(dtype="float64")[order]
-    qt = qs["t"].to_numpy()
-    qk = qs["key"].to_numpy()
-    inc = qs["inclusive"].to_numpy(dtype=bool)
-    p = np.where(inc, np.searchsorted(ds, qk, "right"), np.searchsorted(ds, qk, "left"))
-    n = len(ds)
-    cnt = np.zeros(len(qs), dtype="float64")
-    if n:
-        b = max(16, int(math.sqrt(n)))
-        full = p // b
-        for ci in range(0, (n + b - 1) // b):
-            sel = full > ci
-            if not sel.any():
-                continue
-            lo, hi = ci * b, min(n, (ci + 1) * b)
-            idx = np.argsort(dt[lo:hi], kind="stable")
-            ts = dt[lo:hi][idx]
-            cw = np.concatenate([[0.0], np.cumsum(dw[lo:hi][idx])])
-            pos = np.searchsorted(ts, qt[sel], "right")
-            cnt[sel] += cw[-1] - cw[pos]
-        rem = p - full * b
-        for j in range(0, b):
-            sel = rem > j
-            if not sel.any():
-                break
-            item = full[sel] * b + j
-            cnt[sel] += np.where(dt[item] > qt[sel], dw[item], 0.0)
-    res = qs[out_cols].reset_index(drop=True)
-    res["_cnt"] = cnt
-    return res
+    order = np.argsort(x, kind="stable")
+    end = np.searchsorted(x[order], below_x, "left")
+    ranked = np.sort(y)
+    rank, limit = np.searchsorted(ranked, y[order], "left"), np.searchsorted(ranked, below_y, "left")
+    weight, start, total = weight[order].astype(np.int64), np.zeros(len(end), np.int64), np.zeros(len(end), np.int64)
+    for bit in range(len(y).bit_length() - 1, -1, -1):
+        low = (rank >> bit) & 1 == 0
+        count = np.concatenate([[0], np.cumsum(low)])
+        sums = np.concatenate([[0], np.cumsum(np.where(low, weight, 0))])
+        above = (limit >> bit) & 1 == 1
+        total += np.where(above, sums[end] - sums[start], 0)
+        start, end = (np.where(above, count[-1] + at - count[at], count[at]) for at in (start, end))
+        parted = np.concatenate([np.flatnonzero(low), np.flatnonzero(~low)])
+        rank, weight = rank[parted], weight[parted]
+    return total
+
+
+def pair_counts(keys: list[str], cells: pd.DataFrame) -> pd.DataFrame:
+    """Comparable, concordant and tied pairs of one group from its cells: time ``t``, score ``s``, rows ``n``, events ``e``."""
+    t, s, n, e = (cells[c].to_numpy() for c in "tsne")
+    when = 2 * np.unique(-t, return_inverse=True)[1]  # the latest time first; censored rows come just before events of the same time
+    x, y, weight = np.concatenate([when, when + 1]), np.concatenate([s, s]), np.concatenate([n - e, e])
+    event = e > 0
+    count = lambda limit: int((e[event] * weight_below(x, y, weight, when[event] + 1, limit)).sum())
+    lower, upper = count(s[event] - TIE), count(np.nextafter(s[event] + TIE, np.inf))
+    return pd.DataFrame([[*cells[keys].iloc[0], count(np.full(event.sum(), np.inf)), lower, upper - lower]], columns=[*keys, "comparable", "concordant", "tied"])
+
+
+def block_counts(keys: list[str], rows: pd.DataFrame) -> pd.DataFrame:
+    """Weighted counts of one block: its points (``side`` -1) below each of its queries, summed over queries of side 0 and 1."""
+    side, x, y, weight = (rows[c].to_numpy() for c in ("side", "x", "y", "w"))
+    point = side < 0
+    found = weight[~point] * weight_below(x[point], y[point], weight[point], x[~point], y[~point])
+    return pd.DataFrame([[*rows[keys].iloc[0], *(int(found[side[~point] == k].sum()) for k in (0, 1))]], columns=[*keys, "lower", "upper"])

@@ -6,27 +6,26 @@ score cells with counts (partial aggregation), and pair counts come from
 prefix sums over those cells (``ranks.prefix_sums``, bucketed so that no
 window runs in a single task).
 
-Concordance needs a two-dimensional count (later time AND lower score).
-It is split by score buckets: pairs whose scores fall in different buckets
-are counted with per-bucket running sums over time (JVM windows); pairs in
-the same bucket are counted inside one bucket at a time with a vectorised
-numpy sweep (``applyInPandas``), each group holding one bucket of cells.
+Concordance needs a two-dimensional count (later time AND lower score).  A
+group of ordinary size is counted by one numpy sweep over its cells.  A larger
+one is cut into blocks of time and blocks of score, a grid: whole blocks are
+counted on the grid, and only what shares a block of time or of score is
+compared row by row, so every row takes part in two sweeps at any size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelrisk import spec
-from panelrisk.functions.sweeps import within_bucket_counts
-from panelrisk.operators.ranks import bucket_count, prefix_sums
+from panelrisk.functions.sweeps import block_counts, pair_counts
+from panelrisk.operators.ranks import prefix_sums
 from panelrisk.sources.tables import materialize
 
 EPS = spec.SCORE_TIE_TOLERANCE
-# Cells per score bucket for the within-bucket sweep of the concordance.
-CELLS_PER_BUCKET = 20000
+# Distinct (time, score) cells of a group that one task counts; larger groups are cut into blocks.
+CELLS_PER_TASK = 200_000
 
 
 # ---------------------------------------------------------------- AUC / AP
@@ -52,28 +51,19 @@ def roc_auc(df: DataFrame, keys, score="score", label="label") -> DataFrame:
     return out.select(*keys, "n_positive", "n_negative", auc.alias("roc_auc"))
 
 
-def roc_auc_binned(df: DataFrame, keys, score="score", label="label", bins: int = 4096) -> DataFrame:
-    """Approximate ROC area from fixed-width score histograms (for very large score tables).
+def roc_auc_binned(df: DataFrame, keys, score="score", label="label", bins: int = 512) -> DataFrame:
+    """Approximate ROC area from score histograms (for very large score tables).
 
-    Scores in [0, 1] are cut into ``bins`` equal bins; pairs inside one bin
-    count one half.  The error is bounded by the share of pairs sharing a bin.
+    Bins are cut at quantiles of the negatives' scores, and each cut is a bin of its own, so a score that many rows
+    share is counted exactly.  Pairs inside one bin count one half; as no other bin holds more than about 1 / ``bins``
+    of the negatives, the error is below half of that, wherever the scores crowd.
     """
     keys = list(keys)
-    b = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("int")
-    cells = df.withColumn("_bin", b).groupBy(*keys, "_bin").agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
-        F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg"),
-    )
-    w = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    pre = cells.withColumn("below_neg", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    out = pre.groupBy(*keys).agg(
-        F.sum("pos").alias("n_positive"),
-        F.sum("neg").alias("n_negative"),
-        F.sum(F.col("pos") * (F.col("below_neg") + F.col("neg") * 0.5)).alias("_u"),
-    )
-    auc = F.when((F.col("n_positive") > 0) & (F.col("n_negative") > 0),
-                 F.col("_u") / (F.col("n_positive") * F.col("n_negative")))
-    return out.select(*keys, "n_positive", "n_negative", auc.alias("roc_auc"))
+    positive = F.coalesce(F.col(label) == 1, F.lit(False))
+    quantiles = F.percentile_approx(F.when(~positive, F.col(score)), [k / bins for k in range(1, bins)], 10 * bins)
+    cuts = df.groupBy(*keys).agg(F.array_distinct(F.coalesce(quantiles, F.array().cast("array<double>"))).alias("_cuts"))
+    place = 2 * F.size(F.filter("_cuts", lambda cut: cut < F.col(score))) + F.array_contains("_cuts", F.col(score).cast("double")).cast("int")
+    return roc_auc(df.join(cuts, keys).select(*keys, place.alias("_bin"), positive.cast("int").alias("_positive")), keys, "_bin", "_positive")
 
 
 def _descending_counts(df, keys, score, label):
@@ -126,10 +116,6 @@ def youden_threshold(df: DataFrame, keys, score="score", label="label") -> DataF
 
 # ---------------------------------------------------------------- concordance
 
-def _bucket_count(cells: DataFrame, keys) -> int:
-    return bucket_count(cells, keys, CELLS_PER_BUCKET)
-
-
 def concordance(df: DataFrame, keys, time="event_time", score="score", label="label") -> DataFrame:
     """Exact censored concordance index per group.
 
@@ -140,115 +126,66 @@ def concordance(df: DataFrame, keys, time="event_time", score="score", label="la
     comparable, concordant, tied, cindex.
     """
     keys = list(keys)
-    rows = df.select(*keys, F.col(time).alias("t"), F.col(score).alias("s"), F.col(label).cast("long").alias("ev"))
-    cells = rows.groupBy(*keys, "t", "s").agg(F.count(F.lit(1)).alias("n"), F.sum("ev").alias("e"))
-    # The (group, time, score) cells feed six sub-plans; materialising them once
-    # keeps the upstream scan, merge and joins from running six times.
-    cells = materialize(cells.withColumn("c", F.col("n") - F.col("e")))
-
-    totals = cells.groupBy(*keys).agg(
-        F.sum("n").alias("n_patients"), F.sum("e").alias("n_events")
-    )
-    # comparable: events times (rows with later time + censored rows at the same time)
-    tcells = cells.groupBy(*keys, "t").agg(F.sum("n").alias("nt"), F.sum("e").alias("et"))
-    later = prefix_sums(tcells, keys, "t", ["nt", "et"], descending=True)
-    comparable = later.groupBy(*keys).agg(
-        F.sum(F.col("et") * (F.col("below_nt") + F.col("nt") - F.col("et"))).alias("comparable")
-    )
-
-    qid = [*keys, "t", "s", "inclusive"]
-    queries = cells.filter(F.col("e") > 0).select(
-        *keys, "t", "s", "e",
-        F.explode(F.array(
-            F.struct((F.col("s") - EPS).alias("key"), F.lit(False).alias("inclusive")),
-            F.struct((F.col("s") + EPS).alias("key"), F.lit(True).alias("inclusive")),
-        )).alias("_k"),
-    ).select(*keys, "t", "s", "e", F.col("_k.key").alias("key"), F.col("_k.inclusive").alias("inclusive"))
-
-    later_counts = _later_time_counts(cells, queries, keys)
-    same_counts = _same_time_counts(cells, queries, keys)
-    per_query = queries.join(later_counts, qid, "left").join(same_counts, qid, "left").select(
-        *keys, "t", "s", "e", "inclusive",
-        (F.coalesce(F.col("_later"), F.lit(0.0)) + F.coalesce(F.col("_same"), F.lit(0.0))).alias("cnt"),
-    )
-    per_event = per_query.groupBy(*keys, "t", "s", "e").agg(
-        F.sum(F.when(~F.col("inclusive"), F.col("cnt"))).alias("lo"),
-        F.sum(F.when(F.col("inclusive"), F.col("cnt"))).alias("hi"),
-    )
-    pairs = per_event.groupBy(*keys).agg(
-        F.sum(F.col("e") * F.col("lo")).alias("concordant"),
-        F.sum(F.col("e") * (F.col("hi") - F.col("lo"))).alias("tied"),
-    )
-    out = totals.join(comparable, keys, "left").join(pairs, keys, "left")
-    comp = F.coalesce(F.col("comparable"), F.lit(0)).cast("long")
-    conc = F.round(F.coalesce(F.col("concordant"), F.lit(0.0))).cast("long")
-    tied = F.round(F.coalesce(F.col("tied"), F.lit(0.0))).cast("long")
-    res = out.select(*keys, "n_patients", "n_events", comp.alias("comparable"), conc.alias("concordant"),
-                     tied.alias("tied"))
-    return res.withColumn(
-        "cindex",
-        F.when(F.col("comparable") > 0, (F.col("concordant") + F.col("tied") / 2.0) / F.col("comparable"))
-        .otherwise(F.lit(0.5)),
-    )
-
+    rows = df.select(*keys, F.col(time).alias("t"), F.col(score).alias("s"), F.col(label).cast("long").alias("e"))
+    cells = materialize(rows.groupBy(*keys, "t", "s").agg(F.count(F.lit(1)).alias("n"), F.sum("e").alias("e")))
+    totals = cells.groupBy(*keys).agg(F.sum("n").alias("n_patients"), F.sum("e").alias("n_events"), F.count(F.lit(1)).alias("_cells"))
+    largest = totals.agg(F.max("_cells")).first()[0] or 0
+    if largest <= CELLS_PER_TASK:
+        schema = ", ".join([*(f"`{k}` {cells.schema[k].dataType.simpleString()}" for k in keys), "comparable long, concordant long, tied long"])
+        pairs = cells.groupBy(*keys).applyInPandas(lambda table: pair_counts(keys, table), schema)
+    else:
+        pairs = _pairs_by_blocks(cells, keys, max(CELLS_PER_TASK, int(largest ** (2 / 3))))
+    cindex = F.when(F.col("comparable") > 0, (F.col("concordant") + F.col("tied") / 2.0) / F.col("comparable")).otherwise(F.lit(0.5))
+    return totals.drop("_cells").join(pairs, keys).withColumn("cindex", cindex)
 
-def _later_time_counts(cells: DataFrame, queries: DataFrame, keys) -> DataFrame:
-    """Per query: data weight with t_d > t_q and score below (or at) the query key."""
-    qid = [*keys, "t", "s", "inclusive"]
-    nb = _bucket_count(cells, keys)
-    if nb > 1:
-        probs = F.array(*[F.lit(i / nb) for i in range(1, nb)])
-        splits = cells.groupBy(*keys).agg(F.percentile_approx("s", probs, 10000).alias("_sp"))
 
-        def bucket_of(col):
-            return F.size(F.filter(F.col("_sp"), lambda x: x < col))
+def _pairs_by_blocks(cells: DataFrame, keys, block: int) -> DataFrame:
+    """Pairs of groups too large for one task, in blocks of ``block`` points.
 
-        data = cells.join(splits, keys).withColumn("_b", bucket_of(F.col("s"))).drop("_sp")
-        qs = queries.join(splits, keys).withColumn("_b", bucket_of(F.col("key"))).drop("_sp")
-    else:
-        data = cells.withColumn("_b", F.lit(0))
-        qs = queries.withColumn("_b", F.lit(0))
-
-    # pairs in the query's own bucket: numpy sweep, one bucket per group
-    sweep_in = data.select(
-        *keys, "_b", F.lit(False).alias("_q"), "t", F.lit(None).cast("double").alias("s"),
-        F.col("s").alias("key"), F.col("n").cast("double").alias("w"), F.lit(False).alias("inclusive"),
-    ).unionByName(qs.select(*keys, "_b", F.lit(True).alias("_q"), "t", "s", "key", F.lit(0.0).alias("w"),
-                            "inclusive"))
-    out_schema = T.StructType(
-        [f for f in sweep_in.schema.fields if f.name not in ("_q", "w", "key")]
-        + [T.StructField("_cnt", T.DoubleType())]
-    )
-    own = sweep_in.groupBy(*keys, "_b").applyInPandas(within_bucket_counts, out_schema).drop("_b")
-    if nb == 1:
-        return own.select(*qid, F.col("_cnt").alias("_later"))
-
-    # pairs with a lower bucket: running sums over time per (group, bucket)
-    exploded = qs.filter(F.col("_b") > 0).select(
-        *qid, F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_lb"))
-    lower_in = data.select(
-        *keys, F.col("_b").alias("_lb"), "t", F.lit(None).cast("double").alias("s"), F.lit(None).cast("boolean").alias("inclusive"),
-        F.col("n").cast("double").alias("w"), F.lit(1).alias("_kind"),
-    ).unionByName(exploded.select(*keys, "_lb", "t", "s", "inclusive", F.lit(0.0).alias("w"), F.lit(0).alias("_kind")))
-    w = Window.partitionBy(*keys, "_lb").orderBy(F.col("t").desc(), F.col("_kind")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    lower = lower_in.withColumn("_run", F.sum("w").over(w)).filter(F.col("_kind") == 0) \
-        .groupBy(*qid).agg(F.sum("_run").alias("_low"))
-    return own.join(lower, qid, "full").select(
-        *qid, (F.coalesce(F.col("_cnt"), F.lit(0.0)) + F.coalesce(F.col("_low"), F.lit(0.0))).alias("_later"))
-
-
-def _same_time_counts(cells: DataFrame, queries: DataFrame, keys) -> DataFrame:
-    """Per query: censored weight at the query's own time with score below (or at) its key."""
-    data = cells.filter(F.col("c") > 0).select(
-        *keys, "t", F.lit(None).cast("double").alias("s"), F.lit(None).cast("boolean").alias("inclusive"),
-        F.col("s").alias("key"), F.col("c").cast("double").alias("w"), F.lit(1).alias("_kind"))
-    q = queries.select(*keys, "t", "s", "inclusive", "key", F.lit(0.0).alias("w"),
-                       F.when(F.col("inclusive"), 2).otherwise(0).alias("_kind"))
-    w = Window.partitionBy(*keys, "t").orderBy("key", "_kind").rowsBetween(Window.unboundedPreceding,
-                                                                          Window.currentRow)
-    both = data.unionByName(q).withColumn("_run", F.sum("w").over(w))
-    return both.filter(F.col("_kind") != 1).select(*keys, "t", "s", "inclusive", F.col("_run").alias("_same"))
+    A point is a time, a score and whether it is censored.  ``u`` counts the points that come later and ``r`` those that
+    score lower; a pair is comparable if the other point's ``u`` is below the event's, and ordered by score likewise.
+    All points of a common time (or score) have one ``u`` (or ``r``), so one with more than a block of points is never
+    cut: it lies wholly on one side of every event and only the grid counts it.
+    """
+    points = cells.select(*keys, "t", "s", F.inline(F.array(
+        F.struct(F.lit(0).cast("long").alias("censored"), F.col("e").alias("w")), F.struct(F.lit(1).cast("long").alias("censored"), (F.col("n") - F.col("e")).alias("w"))))).where("w > 0")
+    by_time = prefix_sums(points.withColumns({"one": F.lit(1).cast("long"), "cw": F.col("censored") * F.col("w")}), keys, "t", ["one", "censored", "w", "cw"], descending=True)
+    times = by_time.select(*keys, "t", F.col("below_one").alias("later"), F.col("censored").alias("n_censored"), F.col("one").alias("n_points"), (F.col("below_w") + F.col("cw")).alias("after"))
+    events = points.where("censored = 0")
+    limits = [(events, F.col("s") - EPS, 0), (events, F.col("s") + EPS, 0), (points, F.col("s"), 1)]
+    values = [part.select(*keys, value.alias("v"), F.lit(k).cast("long").alias("k")) for part, value, k in limits]
+    by_score = prefix_sums(values[0].unionByName(values[1]).unionByName(values[2]), keys, "v", ["k"])
+    at = lambda name, value: by_score.select(*keys, F.col("v").alias(name), value.alias(f"{name}_rank"), F.col("k").alias(f"{name}_points"))
+
+    censored = F.col("censored") == 1
+    placed = points.join(times, [*keys, "t"]).join(at("s", F.col("below_k")), [*keys, "s"]).select(
+        *keys, "s", "w", "censored", "after", F.when(censored, F.col("later")).otherwise(F.col("later") + F.col("n_censored")).alias("u"), F.col("s_rank").alias("r"),
+        (F.when(censored, F.col("n_censored")).otherwise(F.col("n_points") - F.col("n_censored")) >= block).alias("hot_u"), (F.col("s_points") >= block).alias("hot_r"))
+    placed = materialize(placed)
+    asked = placed.where("censored = 0").withColumns({"low": F.col("s") - EPS, "high": F.col("s") + EPS})
+    asked = asked.join(at("low", F.col("below_k")), [*keys, "low"]).join(at("high", F.col("below_k") + F.col("k")), [*keys, "high"]).select(*keys, "u", "w", F.inline(F.array(
+        F.struct(F.lit(0).alias("side"), F.col("low_rank").alias("r")), F.struct(F.lit(1).alias("side"), F.col("high_rank").alias("r")))))
+    asked = materialize(asked)
+
+    part = lambda value: F.floor(F.col(value) / block)
+    both = placed.select(*keys, "u", "r", "w", "hot_u", "hot_r", F.lit(-1).alias("side")).unionByName(asked.withColumns({"hot_u": F.lit(False), "hot_r": F.lit(False)}))
+    both = both.withColumn("deal", F.xxhash64("u", "r"))
+    same_time = both.where("NOT hot_u").select(*keys, F.lit("time").alias("kind"), part("u").alias("block"), "side", F.col("u").alias("x"), F.col("r").alias("y"), "w", "deal")
+    same_score = both.where("NOT hot_r").select(*keys, F.lit("score").alias("kind"), part("r").alias("block"), "side", part("u").alias("x"), F.col("r").alias("y"), "w", "deal")
+    grid = both.groupBy(*keys, "side", part("u").alias("x"), part("r").alias("y")).agg(F.sum("w").alias("w")).select(
+        *keys, F.lit("grid").alias("kind"), F.lit(0).cast("long").alias("block"), "side", "x", "y", "w")
+    # events of one hot time or score ask the same block: deal them over several tasks, each with that block's points
+    work = same_time.unionByName(same_score)
+    tasks = work.where("side >= 0").groupBy(*keys, "kind", "block").agg(F.ceil(F.count(F.lit(1)) / (2 * block)).cast("int").alias("tasks"))
+    dealt = work.join(tasks, [*keys, "kind", "block"])
+    chosen = F.when(F.col("side") < 0, F.sequence(F.lit(0), F.col("tasks") - 1)).otherwise(F.array(F.pmod("deal", F.col("tasks")).cast("int")))
+    work = dealt.withColumn("task", F.explode(chosen)).drop("tasks", "deal").unionByName(grid.withColumn("task", F.lit(0)))
+    schema = ", ".join([*(f"`{k}` {cells.schema[k].dataType.simpleString()}" for k in keys), "lower long, upper long"])
+    counts = work.groupBy(*keys, "kind", "block", "task").applyInPandas(lambda table: block_counts(keys, table), schema)
+    ordered = counts.groupBy(*keys).agg(F.sum("lower").alias("lower"), F.sum("upper").alias("upper"))
+    comparable = placed.groupBy(*keys).agg(F.sum(F.when(F.col("censored") == 0, F.col("w") * F.col("after")).otherwise(0)).alias("comparable"))
+    none = F.lit(0).cast("long")
+    return comparable.join(ordered, keys, "left").select(*keys, "comparable", F.coalesce("lower", none).alias("concordant"), F.coalesce(F.col("upper") - F.col("lower"), none).alias("tied"))
 
 
 # Fold value under which the pooled rows are computed: group keys must not

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from panelrisk.operators.calibration import isotonic_calibration, isotonic_cross_fit
-from panelrisk import spec
 from panelrisk.plans import jobs
 
 

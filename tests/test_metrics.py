@@ -74,13 +74,21 @@ def test_metrics_match_brute_force(spark, seed, n, ties):
     assert (ap is None and want is None) or math.isclose(ap, want)
 
 
-def test_concordance_forced_buckets_match_one_bucket(spark, monkeypatch):
+@pytest.mark.parametrize("block", [5, 40])
+def test_concordance_in_blocks_matches_one_sweep(spark, monkeypatch, block):
+    """Also with one score and one time that most rows share."""
+    rng = random.Random(7)
     rows = _rows(5, 120, False) + _rows(6, 80, True)
+    rows += [("hot score", f"s{i}", rng.randint(0, 1), rng.random(), 0.5 if i % 4 else rng.random()) for i in range(200)]
+    rows += [("hot time", f"t{i}", rng.randint(0, 1), 60.0 if i % 4 else rng.random() * 100, rng.random()) for i in range(200)]
+    rows += [("near ties", f"n{i}", rng.randint(0, 1), float(rng.randint(1, 30)), 0.5 + rng.randint(0, 9) * 4e-9) for i in range(100)]
     df = spark.createDataFrame(rows, SCHEMA)
-    whole = me.concordance(df, ["g"]).collect()[0]
-    monkeypatch.setattr(me, "CELLS_PER_BUCKET", 7)
-    cut = me.concordance(df, ["g"]).collect()[0]
-    assert (cut["comparable"], cut["concordant"], cut["tied"]) == (whole["comparable"], whole["concordant"], whole["tied"])
+    counts = ("n_patients", "n_events", "comparable", "concordant", "tied", "cindex")
+    whole = {r["g"]: [r[c] for c in counts] for r in me.concordance(df, ["g"]).collect()}
+    for g, got in whole.items():
+        assert tuple(got[2:5]) == _brute_cindex([r for r in rows if r[0] == g])[:3]
+    monkeypatch.setattr(me, "CELLS_PER_TASK", block)
+    assert {r["g"]: [r[c] for c in counts] for r in me.concordance(df, ["g"]).collect()} == whole
 
 
 def test_average_rank_ties_share_mean_rank(spark):
@@ -132,6 +140,15 @@ def test_binned_roc_auc_within_bound_of_exact(spark, sf_dir):
             assert abs(b["roc_auc"] - e["roc_auc"]) <= 0.002
 
 
+def test_binned_roc_auc_of_crowded_scores(spark):
+    rng = random.Random(4)
+    rows = [("low", f"a{i}", int(rng.random() < 0.2), 1.0, rng.random() * 1e-6) for i in range(3000)]
+    rows += [("hot", f"b{i}", int(i % 50 == 0), 1.0, 0.4 if i % 50 == 0 else rng.choice([0.41, rng.random()])) for i in range(3000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    exact = {r["g"]: r["roc_auc"] for r in me.roc_auc(df, ["g"]).collect()}
+    assert all(abs(r["roc_auc"] - exact[r["g"]]) <= 0.002 for r in me.roc_auc_binned(df, ["g"]).collect())
+
+
 def test_approximate_cut_points_within_rank_bound(spark, sf_dir):
     from panelrisk.operators import transforms as tr
     from panelrisk.plans import jobs
