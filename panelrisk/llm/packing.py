@@ -19,6 +19,7 @@ import math
 import os
 import zlib
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -106,6 +107,12 @@ class WordTokenizer:
         return out
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, so that later ones find most words known."""
+    return WordTokenizer(definition)
+
+
 def tokenised_pieces(docs: DataFrame, vocabulary: str, piece_tokens: int, end_token: int = 0, id_column: str = "doc_id",
                      text_column: str = "text", with_ids: bool = False) -> DataFrame:
     """Token pieces of each document: ``doc_id, piece, start, length, ids_crc32`` and, if asked for, ``ids``.
@@ -119,7 +126,7 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, piece_tokens: int, end_to
 
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = _tokenizer(definition.value)
         for batch in batches:
             rows = []
             encoded = (ids for part in text_slices(batch, "text") for ids in tokenizer.encode_all(part.column("text").fill_null("")))
