@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import strings
+from panelrisk.llm.batches import looked_up, strings
 
 SEGMENT_BYTES = 32 * 1024
 CHUNK_BYTES = 8 * 1024
@@ -26,6 +26,7 @@ REVISIT_BYTES = 100
 DATE = "2024-01-01T00:00:00Z"
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
+_CHUNKED = re.compile(rb"\r\ntransfer-encoding:[^\r]*chunked", re.I)
 _FIELD = re.compile(rb"([^:\r\n]+):[ \t]*([^\r\n]*)\r\n")
 
 
@@ -77,13 +78,19 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
     """Write pages (``page_id``, ``url``, ``html``) as gzipped WARC files into the folder ``path``.
 
     A null page is an empty payload.  Of equal payloads of 100 bytes or more the smallest page id is stored
-    and the others become revisits.  Rows without a page id are left out.
+    and the others become revisits.  Rows without a page id are left out; of rows that repeat one, the one whose
+    payload has the smallest digest is written.
     """
     pages = pages.where("page_id is not null").select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
+    repeated = looked_up(pages.groupBy("page_id").count().where("count > 1").select("page_id"), "repeated-pages", 8)
+    if not repeated.isEmpty():
+        single = pages.join(repeated, "page_id").groupBy("page_id").agg(F.min_by(F.struct("url", "html"), F.struct(F.sha2("html", 256), "url")).alias("p"))
+        pages = pages.join(repeated, "page_id", "left_anti").unionByName(single.select("page_id", "p.url", "p.html"))
     digests = pages.select("page_id", F.sha2("html", 256).alias("digest"), F.octet_length("html").alias("size"))
     long_ones = digests.where(F.col("size") >= REVISIT_BYTES)
     first = long_ones.groupBy("digest").agg(F.min("page_id").alias("original"), F.max("page_id").alias("last")).where("original != last").select("digest", "original")
     again = long_ones.join(first, "digest").where("page_id != original").select("page_id", "digest", "original").distinct()
+    again = looked_up(again, "repeated-payloads", 96)  # so that only the finished records are shuffled
     size = digests.agg(F.sum("size")).first()[0] or 0
 
     def records(batches):
@@ -98,6 +105,12 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
 
 
+def _page(name: str | None) -> int | None:
+    """The page that a record of this module's archives belongs to."""
+    found = re.fullmatch(r"urn:page:(-?\d+)", name or "")
+    return int(found[1]) if found else None
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of gzipped WARC files: ``kind, name, url, digest, refers_to, origin, segment, total, block``."""
 
@@ -131,9 +144,11 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Pages of the archives in ``path``: ``page_id, record_type, payload, payload_digest, refers_to``.
 
     The payload of a revisit is null and its digest is the stated one.  A missing segment, a wrong total length or
-    a payload that differs from its digest is an error.
+    a payload that differs from its SHA-256 digest is an error.  Archives of other writers can be read too: their records
+    have a null ``page_id`` and ``refers_to``, bodies without transfer framing are taken as they are, and other kinds of
+    records are passed over.
     """
-    records = read_records(spark, path)
+    records = read_records(spark, path).where("kind IN ('response', 'revisit', 'continuation')")
     split = F.col("segment").isNotNull()
     pieces = records.where(split).select(F.coalesce("origin", "name").alias("name"), "segment", "total", "block", "digest")
     joined = (pieces.groupBy("name").agg(F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"), F.max("total").alias("total"), F.max("digest").alias("digest"))
@@ -148,16 +163,19 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
                 block, payload = b"".join(blocks), None
                 if order != list(range(1, len(order) + 1)) or len(block) != total:
                     raise ValueError(f"{name}: a segment is missing")
-                digest = digest.removeprefix("sha256:")
+                stated, digest = digest, (digest or "").removeprefix("sha256:")
                 if kind == "response":
-                    payload = unchunked(block[block.index(b"\r\n\r\n") + 4:])
-                    if hashlib.sha256(payload).hexdigest() != digest:
+                    head, _, payload = block.partition(b"\r\n\r\n")
+                    if _CHUNKED.search(head):
+                        payload = unchunked(payload)
+                    digest = hashlib.sha256(payload).hexdigest()
+                    if (stated or "").startswith("sha256:") and stated != f"sha256:{digest}":
                         raise ValueError(f"{name}: the payload differs from its digest")
-                ids.append(int(name.rsplit(":", 1)[1]))
+                ids.append(_page(name))
                 kinds.append(kind)
                 payloads.append(payload)
                 digests.append(digest)
-                refers.append(int(to.rsplit(":", 1)[1]) if to else None)
+                refers.append(_page(to))
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(kinds), pa.array(payloads, pa.binary()), pa.array(digests), pa.array(refers, pa.int64())],
                                              ["page_id", "record_type", "payload", "payload_digest", "refers_to"])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 
@@ -48,3 +49,22 @@ def test_archives_return_what_was_written(spark, scratch_dir):
         data = (html or "").encode()
         assert got[i]["payload_digest"] == hashlib.sha256(data).hexdigest()
         assert got[i]["record_type"] == "revisit" or bytes(got[i]["payload"]) == data
+
+
+def test_repeated_pages_and_foreign_archives(spark, scratch_dir):
+    """The foreign records are made up for the test."""
+    long = "page " * 900
+    folder = os.path.join(scratch_dir, "repeated")
+    pages = [(1, "u", long), (1, "u", long), (2, "u", long), (2, "u", long), (3, "u", "a"), (3, "u", "b"), (None, "u", "lost")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, segment_bytes=1000)
+    got = {r["page_id"]: (r["record_type"], r["refers_to"]) for r in warc.read_pages(spark, folder).collect()}
+    assert got == {1: ("response", None), 2: ("revisit", 1), 3: ("response", None)} and warc.read_pages(spark, folder).count() == 3
+    assert warc.read_pages(spark, folder).where("page_id = 3").first()["payload"] == min((b"a", b"b"), key=lambda x: hashlib.sha256(x).hexdigest())
+
+    foreign = os.path.join(scratch_dir, "foreign")
+    os.mkdir(foreign)
+    record = lambda kind, block, extra=b"": b"WARC/1.0\r\nWARC-Type: %b\r\nWARC-Record-ID: <urn:uuid:0-1>\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (kind, extra, len(block), block)
+    with gzip.open(os.path.join(foreign, "x.warc.gz"), "wb") as file:
+        file.write(record(b"warcinfo", b"software: other\r\n") + record(b"response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\nhello", b"WARC-Payload-Digest: sha1:ABC\r\n"))
+    (row,) = warc.read_pages(spark, foreign).collect()
+    assert (row["page_id"], row["payload"], row["payload_digest"]) == (None, b"hello", hashlib.sha256(b"hello").hexdigest())
