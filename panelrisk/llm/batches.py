@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 
@@ -38,6 +40,18 @@ def text_slices(batch: pa.RecordBatch, column: str, size: int = 4 << 20) -> Iter
         at = end
 
 
+def text_parts(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The slices of all batches of a task; afterwards, memory no longer needed goes back to the system.
+
+    Workers serve many tasks.  Without this each would hold its highest use while later steps need room.
+    """
+    for batch in batches:
+        yield from text_slices(batch, column, size)
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(OSError, AttributeError):  # only the GNU library has it
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Tables of the rows that are equal in ``keys``, from batches in which such rows are neighbours.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import looked_up, strings
+from panelrisk.llm.batches import looked_up, strings, text_parts
 
 UNKNOWN = "und"
 _BLOCK = 1 << 20
@@ -122,7 +122,7 @@ def identify_language(docs: DataFrame, model: ContextModel, text_column: str = "
     names = docs.columns
 
     def run(batches):
-        for batch in batches:
+        for batch in text_parts(batches, text_column):
             best, sure = [], []
             for text, letters in zip(strings(batch, text_column), batch.column("_letters").to_pylist(), strict=True):
                 if not letters or not shared.value.languages:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import looked_up, strings, text_slices, written
+from panelrisk.llm.batches import looked_up, strings, text_parts, written
 from panelrisk.llm.hashing import has_words, mix, sequence_hashes, string_hashes
 
 ROLLING_LINES = 2
@@ -81,12 +81,11 @@ def line_pairs(texts: list[bytes], cuts: list[list[dict] | None]) -> tuple[np.nd
 
 def _cut_out(batches):
     """The bytes of the wanted pieces of each text, without blank lines and the last line's end mark."""
-    for batch in batches:
-        for part in text_slices(batch, "text"):
-            rows = [(row, x["hash"], x["start"], x["end"], b"\n".join(line for line in text[x["start"]:x["end"]].split(b"\n") if line.strip()))
-                    for row, text, found in zip(part.column("row").to_pylist(), strings(part, "text"), part.column("pieces").to_pylist(), strict=True) for x in found]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [*[pa.int64()] * 4, pa.binary()], strict=True)],
-                                             ["row", "hash", "start", "end", "piece"])
+    for part in text_parts(batches, "text"):
+        rows = [(row, x["hash"], x["start"], x["end"], b"\n".join(line for line in text[x["start"]:x["end"]].split(b"\n") if line.strip()))
+                for row, text, found in zip(part.column("row").to_pylist(), strings(part, "text"), part.column("pieces").to_pylist(), strict=True) for x in found]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [*[pa.int64()] * 4, pa.binary()], strict=True)],
+                                         ["row", "hash", "start", "end", "piece"])
 
 
 def _later_copies(rows: DataFrame, pieces_of: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> DataFrame:
@@ -96,13 +95,12 @@ def _later_copies(rows: DataFrame, pieces_of: Callable[[pa.RecordBatch], tuple[n
     """
 
     def cut(batches):
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                text, start, end, h = pieces_of(part)
-                if len(text):
-                    own = part.select(["row", "id"]).take(pa.array(text))
-                    yield pa.RecordBatch.from_arrays([*own.columns, *(pa.array(x.astype(np.int64)) for x in (h.view(np.int64), start, end))],
-                                                     ["row", "id", "hash", "start", "end"])
+        for part in text_parts(batches, "text"):
+            text, start, end, h = pieces_of(part)
+            if len(text):
+                own = part.select(["row", "id"]).take(pa.array(text))
+                yield pa.RecordBatch.from_arrays([*own.columns, *(pa.array(x.astype(np.int64)) for x in (h.view(np.int64), start, end))],
+                                                 ["row", "id", "hash", "start", "end"])
 
     pieces = written(rows.mapInArrow(cut, "row long, id long, hash long, start long, end long"), "line-pieces")
     repeated = looked_up(pieces.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "line-hashes", 8)
@@ -160,7 +158,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     def clean(batches):
         at = names.index(text_column)
-        for batch in batches:
+        for batch in text_parts(batches, text_column):
             texts, removed = [], []
             for text, found in zip(strings(batch, text_column), batch.column("_cuts").to_pylist(), strict=True):
                 kept, last, lines = [], 0, 0

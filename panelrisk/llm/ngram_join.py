@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import looked_up, map_groups, numbers, strings, text_bytes, written
+from panelrisk.llm.batches import looked_up, map_groups, numbers, strings, text_bytes, text_parts, written
 from panelrisk.llm.components import connected_components
 from panelrisk.llm.hashing import SHINGLE_WORDS, set_digest, shingle_set
 
@@ -62,7 +62,7 @@ def _profile(id_column: str, text_column: str, words: int, fragments: int):
     """Per batch of texts: one row of sizes and digests, and its postings in the first part of the order."""
 
     def run(batches):
-        for batch in batches:
+        for batch in text_parts(batches, text_column):
             ids, sizes, keys, firsts, sets = batch.column(id_column), [], [], [], {}
             for text in strings(batch, text_column):
                 s = shingle_set(text or b"", words)
@@ -130,7 +130,7 @@ def _postings(text_column: str, words: int, fragments: int):
     """All postings of the chosen texts by fragment; a text whose digest is not the wanted one is another row with its id."""
 
     def run(batches):
-        for batch in batches:
+        for batch in text_parts(batches, text_column):
             sets = {}
             for text, key in zip(strings(batch, text_column), numbers(batch, "key").tolist(), strict=True):
                 if key not in sets and set_digest(s := shingle_set(text or b"", words))[0] == key:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import looked_up, map_groups, numbers, strings, text_bytes, written
+from panelrisk.llm.batches import looked_up, map_groups, numbers, strings, text_bytes, text_parts, written
 from panelrisk.llm.hashing import mix, string_hashes
 
 LENGTH = 200
@@ -158,7 +158,7 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
     fragments = max(1, math.ceil(text_bytes(rows, "text") / (length - gram + 2) * 2 / FRAGMENT_ROWS))
 
     def find_anchors(batches):
-        for batch in batches:
+        for batch in text_parts(batches, "text"):
             keys, copies = np.unique(numbers(batch, "key"), return_counts=True)
             texts = dict(zip(batch.column("key").to_pylist(), strings(batch, "text"), strict=True))
             found = []
@@ -174,7 +174,7 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
     asked = first.where("asks").groupBy("key").agg(F.collect_list("ranges").alias("ranges"))
 
     def find_windows(batches):
-        for batch in batches:
+        for batch in text_parts(batches, "text", 1 << 20):
             texts, found = {}, []
             for key, text, parts in zip(batch.column("key").to_pylist(), strings(batch, "text"), batch.column("ranges").to_pylist(), strict=True):
                 if key in texts:
@@ -212,7 +212,7 @@ def remove_repeated_substrings(docs: DataFrame, id_column: str = "doc_id", text_
     spans = looked_up(repeated_spans(docs, text_column, length).select(F.col("key").alias("_key"), F.col("spans").alias("_spans")), "substring-spans", 16 + 40 * F.size("_spans"))
 
     def cut(batches):
-        for batch in batches:
+        for batch in text_parts(batches, text_column):
             kept, removed = [], []
             for text, runs in zip(strings(batch, text_column), batch.column("_spans").to_pylist(), strict=True):
                 runs = runs or []
