@@ -90,7 +90,9 @@ def map_groups(df: DataFrame, keys: list[str], parts: int, function: Callable[[p
             if out is not None and out.num_rows:
                 yield out
 
-    return df.repartition(parts, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    # one key numbers the groups: dealt in turn they spread evenly, where few hashes would not
+    dealt = df.repartitionById(parts, F.pmod(keys[0], F.lit(parts)).cast("int")) if len(keys) == 1 else df.repartition(parts, *keys)
+    return dealt.sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
 def text_bytes(docs: DataFrame, column: str) -> int:

@@ -110,7 +110,8 @@ def _by_text(keys: np.ndarray, low: np.ndarray, high: np.ndarray, ask: np.ndarra
     keys = keys[order]
     ranges = np.stack([low[order], high[order], ask[order]], axis=1).astype("<u4")
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return pa.RecordBatch.from_pydict({"key": pa.array(keys[first], pa.int64()), "asks": pa.array(np.logical_or.reduceat(ask[order].astype(bool), first)),
+    wanted = np.where(ranges[:, 2] % 2 == 1, ranges[:, 1].astype(np.int64) - ranges[:, 0] + 1, 0)
+    return pa.RecordBatch.from_pydict({"key": pa.array(keys[first], pa.int64()), "windows": pa.array(np.add.reduceat(wanted, first)),
                                        "ranges": pa.array([x.tobytes() for x in np.split(ranges, first[1:])], pa.binary())})
 
 
@@ -169,9 +170,11 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
             yield _pack(np.concatenate(found), keys, "gram", fragments)
 
     packed = "fragment int, rows binary, keys array<long>"
-    ranges = "key long, asks boolean, ranges binary"
+    ranges = "key long, windows long, ranges binary"
     first = written(map_groups(rows.mapInArrow(find_anchors, packed), ["fragment"], fragments, _refine_grams, ranges), "substring-anchors")
-    asked = first.where("asks").groupBy("key").agg(F.collect_list("ranges").alias("ranges"))
+    asked = first.where("windows > 0").groupBy("key").agg(F.collect_list("ranges").alias("ranges"))
+
+    window_fragments = max(1, math.ceil((first.agg(F.sum("windows")).first()[0] or 0) / FRAGMENT_ROWS))
 
     def find_windows(batches):
         for batch in text_parts(batches, "text", 1 << 20):
@@ -188,12 +191,12 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
                 out["window"], out["at"], out["text"] = prefix_ids(text, length)[at], at, number
                 found.append(out)
             if found:
-                yield _pack(np.concatenate(found), np.fromiter(texts, np.int64, len(texts)), "window", fragments)
+                yield _pack(np.concatenate(found), np.fromiter(texts, np.int64, len(texts)), "window", window_fragments)
 
     asked = looked_up(asked, "substring-asked", 16 + F.aggregate("ranges", F.lit(0), lambda a, x: a + F.octet_length(x)))
     texts = rows.join(asked, "key").mapInArrow(find_windows, packed)
     # a text may come from several tasks; equal places of equal texts are one
-    second = map_groups(texts, ["fragment"], fragments, _refine_windows, ranges)
+    second = map_groups(texts, ["fragment"], window_fragments, _refine_windows, ranges)
     both = first.select("key", "ranges").unionByName(second.select("key", "ranges")).groupBy("key").agg(F.collect_list("ranges").alias("ranges"))
 
     def merge(batches):

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -192,6 +193,29 @@ def test_main_text_keeps_the_article_only(spark):
     assert {r["page_id"]: (r["text"], r["n_chars"]) for r in rows if r["page_id"] < 4} == {1: (want, len(want)), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize(("page", "want"), [
+    ('<div class="content has-sidebar"><p>One.</p></div>', "One."),
+    ('<div class="post with-comments"><p>One.</p></div><div class="comments-list">Two</div>', "One."),
+    ('<div class="side-by-side"><p>One.</p></div>', "One."),
+    ('<div class="sidebar"><p>' + "Long. " * 40 + "</p></div><p>One.</p>", ("Long. " * 40).strip() + "\n\nOne."),
+    ("<p title=it's>One.</p><p>It's two.</p><p>Three.</p>", "One.\n\nIt's two.\n\nThree."),
+    ("<p>1 > 0</p>tail <b", "1 > 0\n\ntail"),
+    ("<p>One.<!-- two <p>three", "One."),
+    ("<p>One.</p><script>var a = 1", "One."),
+    ("<div>The best site</div><ul>" + "<li><a href=x>Go</a></li>" * 4 + "</ul><h2>Title</h2><p>" + "Text. " * 30 + "</p><p>End.</p><div>© 2024 Acme</div>", "Title\n\n" + ("Text. " * 30).strip() + "\n\nEnd."),
+    ("<article><p>" + "Text. " * 30 + "</p><ul>" + "<li><a href=x>Source</a></li>" * 3 + "</ul><p>End.</p></article>", ("Text. " * 30).strip() + "\n\nSource" * 3 + "\n\nEnd."),
+])
+def test_main_text_of_made_up_pages(page, want):
+    assert main_text(page) == want
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a href="', "<div class='", "<!", "<script>", '<div class="ad">', "<p>a"])
+def test_broken_markup_takes_linear_time(piece):
+    start = time.perf_counter()
+    main_text(piece * 40_000 + ">")
+    assert time.perf_counter() - start < 10
+
+
 @pytest.mark.parametrize("capacity", [Capacity(), Capacity(64, 3, 2000, (1.0, 0.5, 0.5)), Capacity(64, 3, 2000, (1.0, 0.5, 0.5), "dot-product")])
 def test_best_fit_keeps_every_capacity(capacity):
     lengths = np.random.default_rng(3).integers(1, capacity.piece_tokens + 1, 500)
