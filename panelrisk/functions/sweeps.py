@@ -57,3 +57,17 @@ def block_counts(keys: list[str], rows: pd.DataFrame) -> pd.DataFrame:
     point = side < 0
     found = weight[~point] * weight_below(x[point], y[point], weight[point], x[~point], y[~point])
     return pd.DataFrame([[*rows[keys].iloc[0], *(int(found[side[~point] == k].sum()) for k in (0, 1))]], columns=[*keys, "lower", "upper"])
+
+
+def rising_shares(keys: list[str], cells: pd.DataFrame) -> pd.DataFrame:
+    """Neighbours of one group, by score ``top``, pooled until the share of ``pos`` rises from each step to the next."""
+    steps: list[tuple[float, int, int]] = []
+    for top, pos, neg in sorted(zip(*(cells[c].tolist() for c in ("top", "pos", "neg")), strict=True)):
+        while steps and steps[-1][1] * neg >= pos * steps[-1][2]:  # whole numbers: equal shares pool too
+            _, p, n = steps.pop()
+            pos, neg = pos + p, neg + n
+        steps.append((top, pos, neg))
+    out = pd.DataFrame(steps, columns=["top", "pos", "neg"])
+    for at, key in enumerate(keys):
+        out.insert(at, key, cells[key].iloc[0])
+    return out

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk import spec
-from panelrisk.operators.metrics import roc_auc
+from panelrisk.functions.sweeps import rising_shares
+from panelrisk.operators.metrics import roc_auc, roc_auc_of_counts
+from panelrisk.operators.ranks import bucket_count, value_buckets
 
 ID = spec.ID_COLUMN
 
@@ -64,13 +66,32 @@ def isotonic_cross_fit(scored: DataFrame) -> DataFrame:
     return out
 
 
-def calibration_report(calibrated: DataFrame) -> DataFrame:
-    """ROC area of raw and calibrated scores per target."""
-    raw = roc_auc(calibrated.withColumn("score", F.col("raw_score")), ["target"]).select(
-        "target", F.col("roc_auc").alias("raw_roc_auc"))
-    cal = roc_auc(calibrated.withColumn("score", F.col("calibrated_score")), ["target"]).select(
-        "target", F.col("roc_auc").alias("calibrated_roc_auc"))
-    return raw.join(cal, "target", "full")
+def calibration_blocks(scored: DataFrame, score: str = "score", buckets: int | None = None) -> DataFrame:
+    """The steps of each target's isotonic fit: (target, top, pos, neg), with ``top`` the highest score of a step.
+
+    Steps keep whole counts of positive and negative rows, so equal shares of
+    positives always pool into one step, which rounded shares do not.  Ranges
+    of scores are pooled first, each in a task of its own; what is left of
+    them, far fewer steps than scores, is pooled again per target.
+    """
+    positive = F.coalesce(F.col("label") == 1, F.lit(False)).cast("long")
+    cells = scored.groupBy("target", F.col(score).cast("double").alias("top")).agg(
+        F.sum(positive).alias("pos"), F.sum(1 - positive).alias("neg"))
+    buckets = buckets or bucket_count(cells, ["target"])
+    schema = "target string, top double, pos long, neg long"
+    if buckets > 1:
+        cells = value_buckets(cells, ["target"], "top", buckets).groupBy("target", "_bucket").applyInPandas(
+            lambda part: rising_shares(["target"], part), schema)
+    return cells.groupBy("target").applyInPandas(lambda part: rising_shares(["target"], part), schema)
+
+
+def calibration_report(scored: DataFrame, score: str = "score") -> DataFrame:
+    """Per target the rows, and the ROC area of ``score`` before and after an isotonic fit; 0.5 if a class is absent."""
+    raw = roc_auc(scored, ["target"], score)
+    fitted = roc_auc_of_counts(calibration_blocks(scored, score), ["target"], "top")
+    area = F.coalesce("roc_auc", F.lit(0.5))
+    return raw.select("target", (F.col("n_positive") + F.col("n_negative")).alias("n_patients"), area.alias("raw_roc_auc")).join(
+        fitted.select("target", area.alias("calibrated_roc_auc")), "target")
 
 
 def _union(parts, like: DataFrame) -> DataFrame:

@@ -39,8 +39,13 @@ def _score_cells(df: DataFrame, keys, score="score", label="label") -> DataFrame
 
 def roc_auc(df: DataFrame, keys, score="score", label="label") -> DataFrame:
     """Mann-Whitney ROC area per group, ties counted one half; null for one class."""
+    return roc_auc_of_counts(_score_cells(df, list(keys), score, label), keys, score)
+
+
+def roc_auc_of_counts(cells: DataFrame, keys, score="score") -> DataFrame:
+    """ROC area from the numbers of positive (``pos``) and negative (``neg``) rows at each score."""
     keys = list(keys)
-    pre = prefix_sums(_score_cells(df, keys, score, label), keys, score, ["pos", "neg"])
+    pre = prefix_sums(cells, keys, score, ["pos", "neg"])
     out = pre.groupBy(*keys).agg(
         F.sum("pos").alias("n_positive"),
         F.sum("neg").alias("n_negative"),

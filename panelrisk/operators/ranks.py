@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelrisk.sources.tables import materialize
+
 # Distinct values one window task may hold; larger groups are cut into
 # value buckets of about this size.
 ROWS_PER_BUCKET = 200_000
@@ -27,7 +29,8 @@ def bucket_count(df: DataFrame, keys, rows_per_bucket: int = ROWS_PER_BUCKET) ->
     return int(min(MAX_BUCKETS, max(1, -(-largest // rows_per_bucket))))
 
 
-def _bucketed(cells: DataFrame, keys, value: str, buckets: int) -> DataFrame:
+def value_buckets(cells: DataFrame, keys, value: str, buckets: int) -> DataFrame:
+    """``cells`` with ``_bucket``, the number of the value range a row falls into within its group."""
     if buckets <= 1:
         return cells.withColumn("_bucket", F.lit(0))
     probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
@@ -63,7 +66,7 @@ def prefix_sums(cells: DataFrame, keys, value: str, weights, buckets: int | None
         w = Window.partitionBy(*keys).orderBy(order_value).rowsBetween(Window.unboundedPreceding, -1)
         return agg.select(*keys, value, *weights,
                           *[F.coalesce(F.sum(x).over(w), F.lit(0)).alias(f"below_{x}") for x in weights])
-    b = _bucketed(agg, keys, order_value, buckets)
+    b = value_buckets(agg, keys, order_value, buckets)
     totals = b.groupBy(*keys, "_bucket").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
     offs_w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -105,9 +108,9 @@ def group_sizes(df: DataFrame, keys) -> DataFrame:
 def row_positions(df: DataFrame, keys, value: str, tiebreak: str, buckets: int | None = None) -> DataFrame:
     """1-based position of each row in (value, tiebreak) order within its group.
 
-    Rows are bucketed by value (approximate quantile splits per group) and
-    numbered inside each (group, bucket) window; bucket offsets come from a
-    small table of bucket counts.  All rows of one value share a bucket.
+    Large groups are cut into ranges of (value, tiebreak) and numbered inside
+    each (group, range) window; offsets come from a small table of range
+    counts.  Rows that share one value spread over as many ranges as they need.
     """
     keys = list(keys)
     if buckets is None:
@@ -115,7 +118,9 @@ def row_positions(df: DataFrame, keys, value: str, tiebreak: str, buckets: int |
     if buckets <= 1:
         w = Window.partitionBy(*keys).orderBy(value, tiebreak)
         return df.withColumn("position", F.row_number().over(w).cast("long"))
-    b = _bucketed(df, keys, value, buckets)
+    ranges = max(buckets, -(-df.count() // ROWS_PER_BUCKET))
+    # the ranges are cut by a sample: kept once, so that both reads below see the same ones
+    b = materialize(df.repartitionByRange(ranges, *keys, value, tiebreak).withColumn("_bucket", F.spark_partition_id()))
     totals = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_t"))
     offs_w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bucket", F.coalesce(F.sum("_t").over(offs_w), F.lit(0)).alias("_o"))

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from panelrisk import spec
 from panelrisk.functions.values import dlit, q, select_sql, sql_on
-from panelrisk.operators.ranks import average_rank, exact_percentiles
+from panelrisk.operators.ranks import average_rank, exact_percentiles, prefix_sums
 
 # Rank accuracy of the approximate percentile sketches: a cut point lies
 # within n / APPROX_ACCURACY ranks of the exact one.
 APPROX_ACCURACY = 10000
+# Levels closer than this are one value when ranks are looked up; means of equal visits can differ by rounding.
+SAME_VALUE = 1e-9
 
 
 def source(name: str) -> str:
@@ -183,20 +185,61 @@ def attach_percentile_ranks(frame: DataFrame, columns, name_of) -> DataFrame:
     with few values (a hot value) is small and is broadcast by adaptive
     execution.
     """
+    n_rows = frame.count()
+    # all columns ranked in one pass over (column, value) cells
+    ranks = average_rank(_cells(frame, columns).filter("value IS NOT NULL"), ["measure"], "value")
+    return _attach_by_value(frame, columns, ranks.select("measure", "value", (F.col("avg_rank") / F.lit(float(n_rows))).alias("rank")), name_of)
+
+
+def value_distribution(frame: DataFrame, columns) -> DataFrame:
+    """How many rows have each value of each column, (measure, value, cnt); a null value counts the rows without one."""
+    return _cells(frame, columns).groupBy("measure", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def attach_learned_ranks(frame: DataFrame, distribution: DataFrame, columns, name_of) -> DataFrame:
+    """Add ``name_of(c)`` = the percentile rank that a value of ``c`` has in a stored distribution.
+
+    ``distribution`` comes from :func:`value_distribution` of the training
+    rows.  A value that occurs there gets its average rank (that of the
+    nearest one within ``SAME_VALUE``), any other the number of lower rows,
+    both divided by the count of all training rows.  The values to look up
+    join the prefix sums over the distribution as points without weight, so
+    neither side is collected and no row depends on other rows of ``frame``.
+    A column without any training value is null.
+    """
+    from panelrisk.sources.tables import materialize
+
+    points = _cells(frame, columns).filter("value IS NOT NULL").distinct().withColumn("cnt", F.lit(0).cast("long"))
+    known = distribution.filter("value IS NOT NULL").select("measure", "value", "cnt")
+    below = prefix_sums(known.unionByName(points), ["measure"], "value", ["cnt"])
+    rank = F.when(F.col("cnt") > 0, F.col("below_cnt") + (F.col("cnt") + 1) / 2).otherwise(F.col("below_cnt"))
+    counted = materialize(below.select("measure", "value", "cnt", rank.cast("double").alias("place")))
+    # equal levels can differ by rounding: look for a training value in the same or a neighbouring cell
+    cell = F.floor(F.col("value") / SAME_VALUE)
+    other = counted.filter("cnt = 0").select("measure", "value", F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"))
+    trained = counted.filter("cnt > 0").select("measure", cell.alias("cell"), F.col("value").alias("same"), F.col("place").alias("near"))
+    gap = F.abs(F.col("value") - F.col("same"))
+    near = other.join(trained, ["measure", "cell"]).filter(gap < SAME_VALUE).groupBy("measure", "value").agg(F.min_by("near", F.struct(gap, "same")).alias("near"))
+    sizes = distribution.groupBy("measure").agg(F.sum("cnt").alias("n"), F.count("value").alias("known")).filter("known > 0")
+    found = counted.join(near, ["measure", "value"], "left").join(F.broadcast(sizes), "measure")  # sizes: one row per column
+    return _attach_by_value(frame, columns, found.select("measure", "value", (F.coalesce("near", "place") / F.col("n")).alias("rank")), name_of)
+
+
+def _cells(frame: DataFrame, columns) -> DataFrame:
+    return frame.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("measure"), F.col(f"`{c}`").cast("double").alias("value")) for c in columns])))
+
+
+def _attach_by_value(frame: DataFrame, columns, ranks: DataFrame, name_of) -> DataFrame:
+    """Join ``ranks`` (measure, value, rank) to the distinct value tuples of ``columns``, and these to the frame once."""
     from panelrisk.sources.tables import materialize
 
     columns = list(columns)
-    n_rows = frame.count()
+    ranks = materialize(ranks)
     keys = [f"_k{i}" for i in range(len(columns))]
     tuples = frame.select(*[F.col(f"`{c}`").alias(k) for c, k in zip(columns, keys)]).distinct()
-    # all columns ranked in one pass over (column index, value) cells, kept once for the joins
-    cells = frame.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_m"), F.col(f"`{c}`").cast("double").alias("_v")) for i, c in enumerate(columns)]))) \
-        .filter(F.col("_v").isNotNull())
-    ranks = materialize(average_rank(cells, ["_m"], "_v").select("_m", "_v", "avg_rank"))
-    for i, (c, k) in enumerate(zip(columns, keys)):
-        r = ranks.filter(F.col("_m") == i).select(
-            F.col("_v").alias(k), (F.col("avg_rank") / F.lit(float(n_rows))).alias(name_of(c)))
+    for c, k in zip(columns, keys):
+        r = ranks.filter(F.col("measure") == c).select(F.col("value").alias(k), F.col("rank").alias(name_of(c)))
         tuples = tuples.join(r, k, "left")
     cond = [frame[f"`{c}`"].eqNullSafe(tuples[k]) for c, k in zip(columns, keys)]
     return frame.join(tuples, cond, "left").drop(*keys)

@@ -15,6 +15,7 @@ from panelrisk import spec
 from panelrisk.operators import clinical as cl
 from panelrisk.operators import ensemble as en
 from panelrisk.operators import error_analysis as ea
+from panelrisk.operators import level_model as lm
 from panelrisk.operators import metrics as me
 from panelrisk.operators import outcome as oc
 from panelrisk.operators import quality as qa
@@ -214,6 +215,18 @@ def robust_scale_scoring(spark: SparkSession, d: str, model_path: str) -> DataFr
                            [spec.TEST_ID_COLUMN])
 
 
+def scoring_level_transforms(spark: SparkSession, d: str, model_path: str | None = None) -> DataFrame:
+    """The scoring export's levels, transformed by statistics of the training export alone.
+
+    The learned statistics are stored in the new folder ``model_path`` or a fresh shared folder and read back from
+    there, as for any later scoring export.
+    """
+    path = model_path or shared_folder(spark, "level-model")
+    lm.learn(persist_table(lm.levels_of(_train(spark, d), [ID, "gender"])), path)
+    scoring = lm.levels_of(read_table(spark, d, "cohort_test"), [spec.TEST_ID_COLUMN, "gender"])
+    return lm.transform(persist_table(scoring), path, spec.TEST_ID_COLUMN)
+
+
 # ------------------------------------------------------------ stacks
 
 def feature_stack_full(spark: SparkSession, d: str) -> DataFrame:
@@ -709,15 +722,14 @@ def isotonic_calibration(spark: SparkSession, d: str, run_id: str = spec.DEFAULT
     from panelrisk.operators.calibration import calibration_report
     from panelrisk.operators.calibration import isotonic_calibration as fit
     calibrated = persist_table(fit(_calibration_rows(spark, d, run_id)))
-    calibration_report(calibrated).write.mode("overwrite").parquet(report_path or shared_folder(spark, "calibration-report"))
+    calibration_report(calibrated, "raw_score").write.mode("overwrite").parquet(report_path or shared_folder(spark, "calibration-report"))
     return calibrated
 
 
 def isotonic_calibration_report(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN) -> DataFrame:
-    """ROC area of a run's raw and calibrated scores per outcome."""
-    path = shared_folder(spark, "calibration-report")
-    isotonic_calibration(spark, d, run_id, path)
-    return spark.read.parquet(path)
+    """Patients and ROC area of a run's raw and calibrated scores per outcome."""
+    from panelrisk.operators.calibration import calibration_report
+    return calibration_report(persist_table(_calibration_rows(spark, d, run_id)))
 
 
 def isotonic_cross_fit(spark: SparkSession, d: str, run_id: str = spec.DEFAULT_RUN) -> DataFrame:

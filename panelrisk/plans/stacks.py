@@ -137,7 +137,7 @@ def resolve(names) -> list[str]:
 
 @dataclass
 class FeatureModel:
-    """Learned scalars of a stack, reusable on the scoring table."""
+    """Learned scalars and value distributions of a stack, reusable on the scoring table."""
 
     fitted: dict = field(default_factory=dict)
 
@@ -264,6 +264,11 @@ def build_features(train: DataFrame, families, keep=None, model: FeatureModel |
         features.update(new)
     if "percentile_rank" in order:
         # the ranks read the projected stack once per ranked column: checkpoint it first
-        frame = tr.attach_percentile_ranks(materialize_table(frame), PCT_RANK_SOURCES, _pct_name)
+        frame = materialize_table(frame)
+        if fit:
+            model.fitted["percentile_rank"] = tr.value_distribution(frame, PCT_RANK_SOURCES)
+            frame = tr.attach_percentile_ranks(frame, PCT_RANK_SOURCES, _pct_name)
+        else:
+            frame = tr.attach_learned_ranks(frame, model.fitted["percentile_rank"], PCT_RANK_SOURCES, _pct_name)
     names = [n for n in features if n not in keep]
     return select_sql(frame, [q(c) for c in keep + names]), names, model
