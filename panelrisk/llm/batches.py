@@ -93,6 +93,14 @@ def map_groups(df: DataFrame, keys: list[str], parts: int, function: Callable[[p
     return df.repartition(parts, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it; Spark ignores case in names."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_bytes(docs: DataFrame, column: str) -> int:
     """The total length of a text column in bytes, from which jobs derive how finely to split their work."""
     return docs.select(F.sum(F.octet_length(column))).first()[0] or 0

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import looked_up, strings, text_parts
+from panelrisk.llm.batches import free_name, looked_up, strings, text_parts
 
 UNKNOWN = "und"
 _BLOCK = 1 << 20
@@ -120,11 +120,12 @@ def identify_language(docs: DataFrame, model: ContextModel, text_column: str = "
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("lang_pred", "score")
     names = docs.columns
+    letters_column = free_name(docs, "letters")
 
     def run(batches):
         for batch in text_parts(batches, text_column):
             best, sure = [], []
-            for text, letters in zip(strings(batch, text_column), batch.column("_letters").to_pylist(), strict=True):
+            for text, letters in zip(strings(batch, text_column), batch.column(letters_column).to_pylist(), strict=True):
                 if not letters or not shared.value.languages:
                     best.append(UNKNOWN)
                     sure.append(0.0)
@@ -141,4 +142,4 @@ def identify_language(docs: DataFrame, model: ContextModel, text_column: str = "
                                              [*names, "lang_pred", "score"])
 
     schema = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    return docs.withColumn("_letters", F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))).mapInArrow(run, schema)
+    return docs.withColumn(letters_column, F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))).mapInArrow(run, schema)

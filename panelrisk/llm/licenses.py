@@ -60,6 +60,11 @@ _CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY
                      "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 
 
+_TAG = "SPDX-License-Identifier:"
+_NAME = r"\(*[A-Za-z0-9][A-Za-z0-9.+-]*[A-Za-z0-9+]\)*"
+_TAG_FORM = rf"{_TAG}[ \t]*{_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAME})*"
+
+
 def common_notices() -> list[tuple[str, str]]:
     """Notices of common licences as ``(SPDX identifier, text)``: sentences, and short forms with their versions.
 
@@ -108,6 +113,9 @@ def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, id_column:
     found there and more (or are matched more completely), and occur as often.  What several licences match equally
     well is reported for each of them.
 
+    Tags such as ``SPDX-License-Identifier: MIT`` are shorter than five words and found by their form, each with the
+    licence it names; a tag that joins several licences gives one row for each.
+
     Null, empty and wordless texts and rows without an id match nothing.  Repeated rows give one result.
     """
     if notices is None:
@@ -117,7 +125,20 @@ def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, id_column:
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = contained(texts, items, threshold, miss=1e-4, window=max(256, 4 * longest), overlap=longest)
     found = found.groupBy("id", "item").agg(F.max(F.col("shared") / F.col("item_size")).alias("containment"), F.min("start").cast("long").alias("first_word"))
-    return _best_matches(texts, items, looked_up(found, "license-notices", 256))
+    return _best_matches(texts, items, looked_up(found, "license-notices", 256)).unionByName(_tags(texts))
+
+
+def _tags(texts: DataFrame) -> DataFrame:
+    """Licences named by SPDX tags, with the place of each one's first tag."""
+    tagged = texts.where(F.col("id").isNotNull() & F.col("text").contains(_TAG))
+    tags = F.array_distinct(F.regexp_extract_all("text", F.lit(_TAG_FORM), F.lit(0)))
+    found = tagged.select("id", "text", F.explode(tags).alias("notice"))
+    before = F.expr("left(text, locate(notice, text) - 1)")
+    names = F.regexp_extract_all(F.substring_index("notice", ":", -1), F.lit(r"(?:WITH\s+\S+)|([A-Za-z0-9][A-Za-z0-9.+-]*)"), F.lit(1))
+    placed = found.select("id", "notice", F.size(split_words(before)).cast("long").alias("first_word"),
+                          F.explode(F.array_distinct(F.filter(names, lambda x: ~x.isin("", "AND", "OR")))).alias("license"))
+    first = placed.groupBy("id", "license").agg(F.min(F.struct("first_word", "notice")).alias("x"))
+    return first.select(F.col("id").alias("doc_id"), "license", "x.notice", F.lit(1.0).alias("containment"), "x.first_word")
 
 
 def _best_matches(texts: DataFrame, items: DataFrame, found: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import looked_up, strings, text_parts, written
+from panelrisk.llm.batches import free_name, looked_up, strings, text_parts, written
 from panelrisk.llm.hashing import has_words, mix, sequence_hashes, string_hashes
 
 ROLLING_LINES = 2
@@ -153,14 +153,15 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     """
     docs = docs.drop("lines_removed")
     names = docs.columns
-    keyed = docs.withColumn("_row", F.xxhash64(F.col(id_column).cast("long"), text_column))
-    cuts = repeated_line_chunks(keyed.select(F.col("_row").alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")), mean_lines)
+    row, found_cuts = free_name(docs, "row"), free_name(docs, "cuts")
+    keyed = docs.withColumn(row, F.xxhash64(F.col(id_column).cast("long"), text_column))
+    cuts = repeated_line_chunks(keyed.select(F.col(row).alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")), mean_lines)
 
     def clean(batches):
         at = names.index(text_column)
         for batch in text_parts(batches, text_column):
             texts, removed = [], []
-            for text, found in zip(strings(batch, text_column), batch.column("_cuts").to_pylist(), strict=True):
+            for text, found in zip(strings(batch, text_column), batch.column(found_cuts).to_pylist(), strict=True):
                 kept, last, lines = [], 0, 0
                 for x in found or ():
                     if x["end"] > last:
@@ -173,6 +174,6 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
             columns[at] = pa.array(texts, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())], [*names, "lines_removed"])
 
-    cuts = looked_up(cuts.select(F.col("row").alias("_row"), F.col("cuts").alias("_cuts")), "line-cuts", 16 + 16 * F.size("_cuts"))
-    joined = keyed.join(cuts, "_row", "left")
-    return joined.select(*names, "_cuts").mapInArrow(clean, docs.withColumn("lines_removed", F.lit(0).cast("long")).schema)
+    cuts = looked_up(cuts.select(F.col("row").alias(row), F.col("cuts").alias(found_cuts)), "line-cuts", 16 + 16 * F.size(found_cuts))
+    joined = keyed.join(cuts, row, "left")
+    return joined.select(*names, found_cuts).mapInArrow(clean, docs.withColumn("lines_removed", F.lit(0).cast("long")).schema)

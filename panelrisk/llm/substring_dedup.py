@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.batches import looked_up, map_groups, numbers, strings, text_bytes, text_parts, written
+from panelrisk.llm.batches import free_name, looked_up, map_groups, numbers, strings, text_bytes, text_parts, written
 from panelrisk.llm.hashing import mix, string_hashes
 
 LENGTH = 200
@@ -211,13 +211,14 @@ def remove_repeated_substrings(docs: DataFrame, id_column: str = "doc_id", text_
     """``docs`` with ``kept`` (the remaining bytes) and ``spans`` (start and end of each removed run) added."""
     docs = docs.drop("kept", "spans")
     names = docs.columns
-    keyed = docs.withColumn("_key", F.xxhash64(text_column))
-    spans = looked_up(repeated_spans(docs, text_column, length).select(F.col("key").alias("_key"), F.col("spans").alias("_spans")), "substring-spans", 16 + 40 * F.size("_spans"))
+    key, found_spans = free_name(docs, "key"), free_name(docs, "found_spans")
+    keyed = docs.withColumn(key, F.xxhash64(text_column))
+    spans = looked_up(repeated_spans(docs, text_column, length).select(F.col("key").alias(key), F.col("spans").alias(found_spans)), "substring-spans", 16 + 40 * F.size(found_spans))
 
     def cut(batches):
         for batch in text_parts(batches, text_column):
             kept, removed = [], []
-            for text, runs in zip(strings(batch, text_column), batch.column("_spans").to_pylist(), strict=True):
+            for text, runs in zip(strings(batch, text_column), batch.column(found_spans).to_pylist(), strict=True):
                 runs = runs or []
                 edges = [0, *(x for run in runs for x in run), len(text or b"")]
                 kept.append(b"".join((text or b"")[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
@@ -226,4 +227,4 @@ def remove_repeated_substrings(docs: DataFrame, id_column: str = "doc_id", text_
                                              [*names, "kept", "spans"])
 
     schema = docs.withColumns({"kept": F.lit(None).cast("binary"), "spans": F.lit(None).cast("array<array<long>>")}).schema
-    return keyed.join(spans, "_key", "left").select(*names, "_spans").mapInArrow(cut, schema)
+    return keyed.join(spans, key, "left").select(*names, found_spans).mapInArrow(cut, schema)

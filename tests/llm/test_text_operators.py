@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelrisk.llm.decontamination import benchmark_overlaps, remove_contaminated
 from panelrisk.llm.html_text import extract_main_text, main_text
@@ -158,6 +159,22 @@ def test_similar_licenses_are_told_apart(spark):
     assert [(text, got[k]) for k, (text, _) in enumerate(want)] == want
 
 
+def test_license_tags_are_found_by_their_form(spark):
+    code = "int main() { return 0; }\n" * 300
+    made = {1: f"# SPDX-License-Identifier: MIT\n{code}", 2: f"{code}// SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0 OR Apache-2.0) */", 3: "SPDX-License-Identifier:", 4: f"{code}* SPDX-License-Identifier: MIT.\nSPDX-License-Identifier: MIT", 5: None}
+    got = {(r["doc_id"], r["license"]): r for r in scan_licenses(spark.createDataFrame([(i, t, "c", 0) for i, t in made.items()], SCHEMA)).collect()}
+    assert set(got) == {(1, "MIT"), (2, "GPL-2.0-only"), (2, "Apache-2.0"), (4, "MIT")}
+    assert got[1, "MIT"]["first_word"] == 0 and got[4, "MIT"]["first_word"] == 4 * 300
+
+
+def test_columns_named_like_internal_ones_are_kept(spark):
+    line = "the same two lines stand in both of these texts, and they are long enough to count\nas a passage that repeats, which is what this test needs to see every step at work here\n"
+    names = ["_row", "_cuts", "_key", "_spans", "_letters", "row", "Cuts", "key", "found_spans", "LETTERS"]
+    docs = spark.createDataFrame([(i, line * 2, *range(len(names))) for i in (1, 2)], ", ".join(["doc_id long", "text string", *(f"`{n}` long" for n in names)]))
+    for result in (remove_repeated_lines(docs), remove_repeated_substrings(docs), identify_language(docs, train(docs.withColumn("lang", F.lit("en"))))):
+        assert [tuple(r[n] for n in names) for r in result.collect()] == [tuple(range(len(names)))] * 2
+
+
 def test_languages_by_held_out_texts(spark):
     rng = random.Random(1)
     make = lambda syllables: " ".join("".join(rng.choice(syllables) for _ in range(rng.randint(1, 4))) for _ in range(40))
