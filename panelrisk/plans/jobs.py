@@ -628,6 +628,21 @@ def visit_feed_ingest(spark: SparkSession, d: str, table_path: str | None = None
     return read_visit_table(spark, f"{base}/table")
 
 
+def fib4_monitoring(spark: SparkSession, d: str, table_path: str | None = None) -> DataFrame:
+    """Each patient's FIB-4 over time from the streamed feed; late and corrected records change earlier rows, too."""
+    from panelrisk.operators.monitoring import fib4_course
+    return fib4_course(visit_feed_ingest(spark, d, table_path))
+
+
+def site_feed_report(spark: SparkSession, d: str, log_path: str | None = None) -> DataFrame:
+    """Monthly quality of each clinic's feed, read as a stream; with the same ``log_path`` only new rows are read."""
+    from panelrisk.streaming.feed_quality import read_receipts, site_report, start_receipts
+
+    base = log_path or shared_folder(spark, "feed-receipts")
+    start_receipts(spark, d, f"{base}/log", f"{base}/checkpoint", table="visit_records.parquet").awaitTermination()
+    return site_report(read_receipts(spark, f"{base}/log"))
+
+
 def visit_feed_summary(spark: SparkSession, d: str) -> DataFrame:
     from panelrisk.operators.feed_summary import feed_summary
     from panelrisk.sources.feed import clean_feed

@@ -46,6 +46,17 @@ def _write_batch(table_path: str):
     return write
 
 
+def read_feed(spark: SparkSession, source_path: str, table: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """The feed as a stream of rows as they were sent."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if table:
+        # a glob with one match lets the stream read a single file as well as a folder
+        source_path = f"{source_path.rstrip('/')}/{table[:-1]}[{table[-1]}]"
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source_path)
+
+
 def start_ingest(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
                  files_per_trigger: int | None = None, available_now: bool = True,
                  table: str | None = None):
@@ -58,14 +69,7 @@ def start_ingest(spark: SparkSession, source_path: str, table_path: str, checkpo
     runs); pass ``False`` for a continuously running query.  Returns the
     ``StreamingQuery``.
     """
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if table:
-        # a glob with one match lets the stream read a single file as well as a folder
-        source_path = f"{source_path.rstrip('/')}/{table[:-1]}[{table[-1]}]"
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(source_path)
-    writer = stream.writeStream.foreachBatch(_write_batch(table_path)).option("checkpointLocation", checkpoint_path)
+    writer = read_feed(spark, source_path, table, files_per_trigger).writeStream.foreachBatch(_write_batch(table_path)).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
