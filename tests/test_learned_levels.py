@@ -110,3 +110,17 @@ def test_linear_model_is_not_drowned_by_missing_values(spark):
     assert len(model.importances) == 3 and model.importances[0] == max(model.importances)
     measured = rows.where(F.col("features")[0].isNotNull() & ~F.isnan(F.col("features")[0]))
     assert _area([(r["score"], r["label"]) for r in model.score(measured).collect()]) > 0.97
+
+
+def test_a_fitted_stack_ranks_other_rows_against_its_training_rows(spark, small_dir):
+    from panelrisk.plans import stacks
+
+    train = spark.read.parquet(os.path.join(small_dir, "cohort_train.parquet"))
+    ranked = [f"{c}_pct_rank" for c in stacks.PCT_RANK_SOURCES]
+    frame, _, model = stacks.build_features(train, ["percentile_rank"], materialize=True)
+    part, _, _ = stacks.build_features(train.where("gender = 1"), ["percentile_rank"], model=model)
+    key = lambda r: tuple(-1.0 if x is None else x for x in r)
+    whole, own = (sorted(map(key, df.where("gender = 1").select(ranked).collect())) for df in (frame, part))
+    assert len(own) == len(whole) > 0
+    for a, b in zip(own, whole, strict=True):
+        assert a == pytest.approx(b, abs=1e-12)
