@@ -24,6 +24,20 @@ def test_missing_values_and_one_class():
     assert np.allclose(boosting.fit(X, np.zeros(600), SMALL).probability(X), 0.5 / 601)
 
 
+@pytest.mark.parametrize("share", [0.1, 0.9])
+def test_histograms_equal_plain_sums_and_skip_the_commonest_bin(share):
+    binned = np.where(RNG.random((500, 5)) < 0.8, 0, RNG.integers(0, 7, (500, 5)))
+    binned[:, 4] = 0  # a feature without any value
+    rows, g, h = np.flatnonzero(RNG.random(500) < share), RNG.normal(size=500), RNG.random(500)
+    widths = np.full(5, 7)
+    histograms = boosting.Histograms(binned, widths)
+    at = (binned + np.arange(0, 35, 7))[rows].ravel()
+    plain = [np.bincount(at, np.repeat(v[rows], 5), 35) for v in (g, h, np.ones(500))]
+    assert np.allclose(histograms.sums(rows, g, h), plain)
+    assert len(histograms.cell) < 0.3 * binned.size
+    assert not boosting.Histograms(binned[:, 4:], widths[4:]).sums(rows, g, h)[:, 1:].any()
+
+
 @pytest.mark.parametrize("setting", ["n_estimators", "learning_rate", "max_depth", "num_leaves", "min_child_samples", "subsample", "colsample_bytree",
                                      "reg_alpha", "reg_lambda", "max_bin", "random_state"])
 def test_every_setting_changes_the_model(setting):
