@@ -38,6 +38,15 @@ def test_histograms_equal_plain_sums_and_skip_the_commonest_bin(share):
     assert not boosting.Histograms(binned[:, 4:], widths[4:]).sums(rows, g, h)[:, 1:].any()
 
 
+@pytest.mark.parametrize("share", [0.1, 0.9])
+def test_curvatures_and_counts_do_not_depend_on_the_order_of_rows(share):
+    binned, h = RNG.integers(0, 7, (5000, 3)), RNG.random(5000) / 4
+    rows, order = np.flatnonzero(RNG.random(5000) < share), RNG.permutation(5000)
+    one = boosting.Histograms(binned, np.full(3, 7)).sums(rows, h, h)
+    other = boosting.Histograms(binned[order], np.full(3, 7)).sums(np.flatnonzero(np.isin(order, rows)), h[order], h[order])
+    assert (one[1:] == other[1:]).all()
+
+
 @pytest.mark.parametrize("setting", ["n_estimators", "learning_rate", "max_depth", "num_leaves", "min_child_samples", "subsample", "colsample_bytree",
                                      "reg_alpha", "reg_lambda", "max_bin", "random_state"])
 def test_every_setting_changes_the_model(setting):
