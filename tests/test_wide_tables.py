@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from panelrisk.operators import error_analysis as ea
 from panelrisk.operators import outcome as oc
+from panelrisk.plans import jobs
 from panelrisk.sources.tables import by_shuffle, materialize, read_table
 
 
@@ -34,3 +35,16 @@ def test_feature_arrays_are_joined_by_a_shuffle(spark, capsys):
 def test_training_rows_need_no_join(spark, small_dir, capsys):
     rows, _ = oc.training_frame(read_table(spark, small_dir, "cohort_train"))
     assert "Join" not in _plan(rows, capsys)
+
+
+def test_error_analysis_reads_the_wide_table_once_for_all_reports(spark, small_dir, tmp_path, monkeypatch):
+    read = {}
+    for name, frame_at in (("case_table", 2), ("subgroup_rates_top", 0), ("box_stats", 0), ("ea_summary", 1)):
+        def seen(*args, name=name, frame_at=frame_at, plain=getattr(ea, name)):
+            read[name] = args[frame_at].inputFiles()
+            return plain(*args)
+        monkeypatch.setattr(ea, name, seen)
+    tables = jobs.error_analysis_run(spark, small_dir, out_path=str(tmp_path)).collect()
+    assert read == dict.fromkeys(("case_table", "subgroup_rates_top", "box_stats", "ea_summary"), [])
+    counts = {t["table_name"]: t["row_count"] for t in tables}
+    assert len(counts) == 15 and counts["score_deciles"] == counts["error_buckets"] > 0
