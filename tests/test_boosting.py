@@ -44,7 +44,13 @@ def test_curvatures_and_counts_do_not_depend_on_the_order_of_rows(share):
     rows, order = np.flatnonzero(RNG.random(5000) < share), RNG.permutation(5000)
     one = boosting.Histograms(binned, np.full(3, 7)).sums(rows, h, h)
     other = boosting.Histograms(binned[order], np.full(3, 7)).sums(np.flatnonzero(np.isin(order, rows)), h[order], h[order])
-    assert (one[1:] == other[1:]).all()
+    assert (one == other).all()
+
+
+def test_of_features_that_split_equally_the_first_is_taken():
+    x = np.hstack([X, 2 * X, X / 4])
+    gains = boosting.fit(x, Y, replace(SMALL, rounds=40, feature_share=1.0)).gains
+    assert gains[:6].any() and not gains[6:].any()
 
 
 @pytest.mark.parametrize("setting", ["n_estimators", "learning_rate", "max_depth", "num_leaves", "min_child_samples", "subsample", "colsample_bytree",
