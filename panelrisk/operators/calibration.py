@@ -18,6 +18,7 @@ from panelrisk import spec
 from panelrisk.functions.sweeps import rising_shares
 from panelrisk.operators.metrics import roc_auc, roc_auc_of_counts
 from panelrisk.operators.ranks import bucket_count, value_buckets
+from panelrisk.sources.tables import materialize
 
 ID = spec.ID_COLUMN
 
@@ -35,6 +36,7 @@ def isotonic_calibration(scored: DataFrame) -> DataFrame:
     One fit per target; the target list is read from the data.
     """
     rows = scored.select("target", ID, F.col("label").cast("int").alias("label"), F.col("score").alias("raw_score"))
+    rows = materialize(rows)  # every fit reads them
     targets = [r[0] for r in rows.select("target").distinct().collect()]
     parts = []
     for t in targets:
@@ -52,6 +54,7 @@ def isotonic_cross_fit(scored: DataFrame) -> DataFrame:
     """
     rows = scored.select("target", ID, "fold", F.col("label").cast("int").alias("label"),
                          F.col("score").alias("raw_score"))
+    rows = materialize(rows)  # every fold's fit and its scoring read them
     pairs = [(r[0], r[1]) for r in rows.select("target", "fold").distinct().collect()]
     parts = []
     for t, f in pairs:

@@ -57,6 +57,14 @@ def test_cross_fit_uses_other_folds_and_nulls_lonely_fold(spark):
     assert got["a"] == 0.0 and got["b"] == 1.0  # fold 0 scored by the fit on fold 1 (clamped ends)
 
 
+def test_calibration_reads_its_input_once_for_all_fits(spark, scratch_dir):
+    path = f"{scratch_dir}/scored"
+    spark.range(40).selectExpr("'death' AS target", "string(id) AS patient_id_anon", "int(id % 5) AS fold", "int(id % 3 = 0) AS label", "id / 40 AS score").write.parquet(path)
+    for fit in (isotonic_calibration, isotonic_cross_fit):
+        calibrated = fit(spark.read.parquet(path))
+        assert calibrated.count() == 40 and not calibrated.inputFiles()
+
+
 def test_prediction_upsert_rerun_changes_nothing(spark, sf_dir, scratch_dir):
     import os
 
