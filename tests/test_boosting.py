@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelrisk.operators import boosting, models
+from panelrisk.plans import experiments
 
 RNG = np.random.default_rng(4)
 X = RNG.normal(size=(600, 6))
@@ -78,3 +80,8 @@ def test_each_patient_is_scored_once_by_a_model_that_did_not_see_them(spark):
     out = models.cross_validate(frame, folds, None, learner, ["k"]).predictions.join(frame, "patient_id_anon").select("score", "label").collect()
     assert len(out) == 300
     assert 0.3 < np.mean([(r["score"] > 0.5) == r["label"] for r in out]) < 0.7
+
+
+def test_independent_jobs_run_together_and_keep_their_order():
+    both = Barrier(2, timeout=60)  # passed only if the second job starts before the first ends
+    assert experiments.at_once(lambda: (both.wait(), "first")[1], lambda: (both.wait(), "second")[1]) == ["first", "second"]
