@@ -15,6 +15,9 @@ array has to exist:
 3. Only the windows of what is left, at the edges of repeats, are refined one
    by one.  The identifier of 2k bytes is made from those of k bytes at two
    offsets, each level reusing the one before.
+
+Between tasks, rows hold the anchors, windows or ranges of many texts, so their
+number does not grow with the buckets that each text has a part in.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ _BLOCK = 1 << 20
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 _ANCHOR = np.dtype([("gram", "<u8"), ("stretch", "<u8"), ("low", "<u4"), ("high", "<u4"), ("text", "<u4")])
 _WINDOW = np.dtype([("window", "<u8"), ("at", "<u4"), ("text", "<u4")])
+_RANGE = np.dtype([("low", "<u4"), ("high", "<u4"), ("kind", "u1"), ("text", "<u4")])  # kind: 1 to be refined, 2 repeats, 3 both
+_PLACE = np.dtype([("at", "<u4"), ("text", "<u4")])
 
 
 def prefix_ids(data: bytes, length: int) -> np.ndarray:
@@ -77,9 +82,9 @@ def anchors(data: bytes, length: int = LENGTH, gram: int = GRAM) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, _ANCHOR)
 
 
-def _pack(rows: np.ndarray, keys: np.ndarray, by: str, fragments: int):
-    """Rows of many texts by fragment: (fragment, rows, keys of the texts they number)."""
-    place = mix(rows[by]) % np.uint64(fragments)
+def _pack(rows: np.ndarray, keys: np.ndarray, by: np.ndarray, fragments: int) -> pa.RecordBatch:
+    """Rows of many texts by fragment, dealt by the hashes ``by``: (fragment, rows, keys of the texts they number)."""
+    place = mix(by) % np.uint64(fragments)
     order = np.argsort(place.astype(np.uint32), kind="stable")
     cuts = np.searchsorted(place[order], np.arange(fragments + 1, dtype=np.uint64))
     fragment, data, names = [], [], []
@@ -102,20 +107,29 @@ def _unpack(table: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(keys)
 
 
-def _by_text(keys: np.ndarray, low: np.ndarray, high: np.ndarray, ask: np.ndarray) -> pa.RecordBatch | None:
-    """One row per text with its ranges of window starts that repeat, and those still to be refined."""
-    if not len(keys):
+def _dealt_by_text(rows: np.ndarray, keys: np.ndarray, fragments: int) -> pa.RecordBatch | None:
+    """What one task found in texts with these ``keys``, packed for the fragments that gather each text's finds."""
+    if not len(rows):
         return None
-    order = np.lexsort((low, keys))
-    keys = keys[order]
-    ranges = np.stack([low[order], high[order], ask[order]], axis=1).astype("<u4")
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    wanted = np.where(ranges[:, 2] % 2 == 1, ranges[:, 1].astype(np.int64) - ranges[:, 0] + 1, 0)
-    return pa.RecordBatch.from_pydict({"key": pa.array(keys[first], pa.int64()), "windows": pa.array(np.add.reduceat(wanted, first)),
-                                       "ranges": pa.array([x.tobytes() for x in np.split(ranges, first[1:])], pa.binary())})
+    texts, rows["text"] = np.unique(keys, return_inverse=True)
+    rows = rows[np.argsort(rows["text"], kind="stable")]
+    return _pack(rows, texts, texts.astype(np.uint64)[rows["text"]], fragments)
+
+
+def _by_text(keys: np.ndarray, low: np.ndarray, high: np.ndarray, kind: np.ndarray) -> pa.RecordBatch:
+    """One row per text, whose rows are neighbours: its ranges of window starts that repeat, and those still to be refined (``asked``)."""
+    cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
+
+    def ranges(chosen: np.ndarray) -> pa.Array:
+        data, ends = np.stack([low[chosen], high[chosen]], axis=1).astype("<u4"), np.r_[0, chosen.cumsum()][cuts]
+        return pa.array([data[a:b].tobytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], pa.binary())
+
+    wanted = np.where(kind % 2 == 1, high.astype(np.int64) - low + 1, 0)
+    return pa.RecordBatch.from_pydict({"key": pa.array(keys[cuts[:-1]], pa.int64()), "windows": pa.array(np.add.reduceat(wanted, cuts[:-1])),
+                                       "asked": ranges(kind % 2 == 1), "ranges": ranges(kind >= 2)})
 
 
-def _refine_grams(table: pa.Table) -> pa.RecordBatch | None:
+def _refine_grams(table: pa.Table, fragments: int) -> pa.RecordBatch | None:
     rows, keys = _unpack(table, _ANCHOR)
     order = np.lexsort((rows["stretch"], rows["gram"]))
     rows, keys = rows[order], keys[order]
@@ -128,24 +142,42 @@ def _refine_grams(table: pa.Table) -> pa.RecordBatch | None:
     repeats = np.repeat(copies > 1, copies)
     ask = mixed & new_stretch  # one of each kind of stretch is compared window by window
     chosen = repeats | ask
-    return _by_text(keys[chosen], rows["low"][chosen], rows["high"][chosen], (ask + 2 * repeats)[chosen])
+    out = np.zeros(np.count_nonzero(chosen), _RANGE)
+    out["low"], out["high"], out["kind"] = rows["low"][chosen], rows["high"][chosen], (ask + 2 * repeats)[chosen]
+    return _dealt_by_text(out, keys[chosen], fragments)
 
 
-def _refine_windows(table: pa.Table) -> pa.RecordBatch | None:
+def _gather_ranges(table: pa.Table) -> pa.RecordBatch:
+    rows, keys = _unpack(table, _RANGE)
+    order = np.lexsort((rows["low"], keys))
+    rows = rows[order]
+    return _by_text(keys[order], rows["low"], rows["high"], rows["kind"])
+
+
+def _refine_windows(table: pa.Table, fragments: int) -> pa.RecordBatch | None:
     rows, keys = _unpack(table, _WINDOW)
     order = np.argsort(rows["window"], kind="stable")
     rows, keys = rows[order], keys[order]
     first = np.flatnonzero(np.r_[True, rows["window"][1:] != rows["window"][:-1]])
     copies = np.diff(first, append=len(rows))
     chosen = np.repeat(copies > 1, copies)
-    at = rows["at"][chosen]
-    return _by_text(keys[chosen], at, at, np.full(len(at), 2))
+    out = np.zeros(np.count_nonzero(chosen), _PLACE)
+    out["at"] = rows["at"][chosen]
+    return _dealt_by_text(out, keys[chosen], fragments)
+
+
+def _gather_windows(table: pa.Table) -> pa.RecordBatch:
+    """The ranges that neighbouring windows of a text form; a text may come from several tasks, its equal places are one."""
+    rows, keys = _unpack(table, _PLACE)
+    order = np.lexsort((rows["at"], keys))
+    at, keys = rows["at"][order].astype(np.int64), keys[order]
+    first = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (at[1:] > at[:-1] + 1)])
+    return _by_text(keys[first], at[first], at[np.append(first[1:] - 1, len(at) - 1)], np.full(len(first), 2))
 
 
 def _covered(ranges: list[bytes], length: int) -> np.ndarray:
     """Maximal runs of removed bytes, as rows of start and end, from ranges of repeated window starts."""
-    r = np.frombuffer(b"".join(ranges), "<u4").reshape(-1, 3).astype(np.int64)
-    r = r[r[:, 2] >= 2]
+    r = np.frombuffer(b"".join(ranges), "<u4").reshape(-1, 2).astype(np.int64)
     r = r[np.argsort(r[:, 0], kind="stable")]
     end = np.maximum.accumulate(r[:, 1] + length) if len(r) else r[:, 1]
     first = np.flatnonzero(np.r_[True, r[1:, 0] > end[:-1]]) if len(r) else np.zeros(0, np.int64)
@@ -167,36 +199,38 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
                 own = anchors(texts[key], length, gram)
                 own["text"] = k
                 found += [own] * min(n, 2)  # two copies show as well as thousands that a text repeats
-            yield _pack(np.concatenate(found), keys, "gram", fragments)
+            found = np.concatenate(found)
+            yield _pack(found, keys, found["gram"], fragments)
 
     packed = "fragment int, rows binary, keys array<long>"
-    ranges = "key long, windows long, ranges binary"
-    first = written(map_groups(rows.mapInArrow(find_anchors, packed), ["fragment"], fragments, _refine_grams, ranges), "substring-anchors")
-    asked = first.where("windows > 0").groupBy("key").agg(F.collect_list("ranges").alias("ranges"))
+    ranges = "key long, windows long, asked binary, ranges binary"
+    first = map_groups(rows.mapInArrow(find_anchors, packed), ["fragment"], fragments, lambda table: _refine_grams(table, fragments), packed)
+    first = written(map_groups(first, ["fragment"], fragments, _gather_ranges, ranges), "substring-anchors")
+    asked = first.where("windows > 0").select("key", "asked")
 
     window_fragments = max(1, math.ceil((first.agg(F.sum("windows")).first()[0] or 0) / FRAGMENT_ROWS))
 
     def find_windows(batches):
         for batch in text_parts(batches, "text", 1 << 20):
             texts, found = {}, []
-            for key, text, parts in zip(batch.column("key").to_pylist(), strings(batch, "text"), batch.column("ranges").to_pylist(), strict=True):
+            for key, text, ranges_asked in zip(batch.column("key").to_pylist(), strings(batch, "text"), batch.column("asked").to_pylist(), strict=True):
                 if key in texts:
                     continue
                 number = texts.setdefault(key, len(texts))
-                wanted = np.frombuffer(b"".join(parts), "<u4").reshape(-1, 3).astype(np.int64)
-                wanted = wanted[wanted[:, 2] % 2 == 1]
+                wanted = np.frombuffer(ranges_asked, "<u4").reshape(-1, 2).astype(np.int64)
                 sizes = wanted[:, 1] - wanted[:, 0] + 1
                 at = np.arange(sizes.sum()) + np.repeat(wanted[:, 0] - np.cumsum(sizes) + sizes, sizes)
                 out = np.zeros(len(at), _WINDOW)
                 out["window"], out["at"], out["text"] = prefix_ids(text, length)[at], at, number
                 found.append(out)
             if found:
-                yield _pack(np.concatenate(found), np.fromiter(texts, np.int64, len(texts)), "window", window_fragments)
+                found = np.concatenate(found)
+                yield _pack(found, np.fromiter(texts, np.int64, len(texts)), found["window"], window_fragments)
 
-    asked = looked_up(asked, "substring-asked", 16 + F.aggregate("ranges", F.lit(0), lambda a, x: a + F.octet_length(x)))
+    asked = looked_up(asked, "substring-asked", 16 + F.octet_length("asked"))
     texts = rows.join(asked, "key").mapInArrow(find_windows, packed)
-    # a text may come from several tasks; equal places of equal texts are one
-    second = map_groups(texts, ["fragment"], window_fragments, _refine_windows, ranges)
+    second = map_groups(texts, ["fragment"], window_fragments, lambda table: _refine_windows(table, window_fragments), packed)
+    second = map_groups(second, ["fragment"], window_fragments, _gather_windows, ranges)
     both = first.select("key", "ranges").unionByName(second.select("key", "ranges")).groupBy("key").agg(F.collect_list("ranges").alias("ranges"))
 
     def merge(batches):

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelrisk.llm import substring_dedup
 from panelrisk.llm.decontamination import benchmark_overlaps, remove_contaminated
 from panelrisk.llm.html_text import extract_main_text, main_text
 from panelrisk.llm.language_id import identify_language, train
@@ -81,6 +82,17 @@ def test_repeated_substrings_match_a_count_of_all_strings(spark, texts):
     assert got == want
 
 
+def test_a_text_with_repeats_in_many_fragments_is_one_row(spark, texts, monkeypatch):
+    docs, tables = spark.createDataFrame(texts, SCHEMA), []
+    write = substring_dedup.written
+    whole = sorted(map(tuple, substring_dedup.repeated_spans(docs).collect()))
+    monkeypatch.setattr(substring_dedup, "written", lambda df, purpose: tables.append(write(df, purpose)) or tables[-1])
+    monkeypatch.setattr(substring_dedup, "FRAGMENT_ROWS", 100)
+    assert sorted(map(tuple, substring_dedup.repeated_spans(docs).collect())) == whole
+    keys = [r["key"] for r in tables[0].select("key").collect()]
+    assert len(keys) == len(set(keys)) > 20
+
+
 def test_line_chunks_do_not_depend_on_neighbouring_texts():
     texts = [b"", b"one line", b"\n\n", b"".join(b"line %d\n" % k for k in range(50)), b"x" * 5000 + b"\ny\nz", b"", b"a\nb\nc\nd\ne\nf", b""]
     together = list(zip(*(x.tolist() for x in line_chunks(texts)), strict=True))
