@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from panelrisk.functions.values import parse_decimal
 from panelrisk.operators.ranks import exact_percentiles
 from panelrisk.sources.feed import FEED_SCHEMA, SENT_MEASURE, VERSION_ORDER
+from panelrisk.sources.tables import materialize
 from panelrisk.streaming.feed_ingest import read_feed
 
 SENT = FEED_SCHEMA.fieldNames()
@@ -33,9 +34,9 @@ def start_receipts(spark: SparkSession, source_path: str, log_path: str, checkpo
 
 
 def read_receipts(spark: SparkSession, log_path: str) -> DataFrame:
-    """Each different row that was sent, and how many ``times``."""
+    """Each different row that was sent, and how many ``times``; rows of one record lie together."""
     log = spark.read.schema(StructType([*FEED_SCHEMA.fields, StructField("times", LongType())])).parquet(log_path)
-    return log.groupBy(*SENT).agg(F.sum("times").alias("times"))
+    return log.repartition("record_id").groupBy(*SENT).agg(F.sum("times").alias("times"))
 
 
 def site_report(receipts: DataFrame) -> DataFrame:
@@ -56,6 +57,7 @@ def site_report(receipts: DataFrame) -> DataFrame:
         ((text != "") & parse_decimal(F.col("valid.value_text")).isNull()).alias("unreadable"),
         ((F.unix_micros("arrived") - F.unix_micros("valid.recorded_at")) / 3.6e9).alias("delay"))
     records = records.withColumn("place", F.to_json(F.struct("site_code", "month")))  # never null, so it can be joined on
+    records = materialize(records)  # the counts and each step of the median read it
     counts = records.groupBy("place", "site_code", "month").agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.col("rows") - F.col("versions")).alias("resent_rows"),
         F.count_if(F.col("versions") > 1).alias("corrected_records"), F.count_if("missing").alias("missing_values"),

@@ -67,3 +67,23 @@ def test_site_report_equals_plain_counts(spark, odd_dir, scratch_dir):
         for r in got:
             delays = want[r["site_code"], r["month"]][5]
             assert r["median_delay_hours"] == (pytest.approx(median(delays)) if delays else None)
+
+
+def test_report_reads_the_receipts_once(spark):
+    from pyspark.sql import functions as F
+
+    from panelrisk.sources.feed import FEED_SCHEMA
+    from panelrisk.streaming.feed_quality import site_report
+
+    # one record made up for the test
+    row = spark.createDataFrame([(1, "p", "s", "alt", 1, "5", "u", None, None)], FEED_SCHEMA).withColumn("times", F.lit(2).cast("long"))
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    report = site_report(row.mapInArrow(counted, row.schema)).collect()
+    assert [(r["site_code"], r["records"], r["resent_rows"]) for r in report] == [("s", 1, 1)]
+    assert reads.value == 1
