@@ -91,6 +91,15 @@ def test_concordance_in_blocks_matches_one_sweep(spark, monkeypatch, block):
     assert {r["g"]: [r[c] for c in counts] for r in me.concordance(df, ["g"]).collect()} == whole
 
 
+def test_concordance_in_blocks_ranks_no_rows(spark, monkeypatch):
+    """Ranks over all rows cost several shuffles; blocks only need cut points."""
+    df = spark.createDataFrame(_rows(5, 200, False), SCHEMA)
+    whole = me.concordance(df, ["g"]).collect()
+    monkeypatch.setattr(me, "CELLS_PER_TASK", 50)
+    monkeypatch.setattr(me, "prefix_sums", None)
+    assert me.concordance(df, ["g"]).collect() == whole
+
+
 def test_average_rank_ties_share_mean_rank(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 2.0), ("a", 5.0), ("b", 3.0)], "k string, v double")
     got = {(r["k"], r["v"]): r["avg_rank"] for r in average_rank(df, ["k"], "v", buckets=2).collect()}
